@@ -38,7 +38,10 @@ SUMMARY_COLUMNS = (
 
 REVENUE_KEYS = ("cleaned_record_uuid", "cleaned_customer_id", "cleaned_plan_type", "cleaned_operator", "cleaned_country")
 
-ZERO_MONEY = F.lit(Decimal("0.00"))
+
+
+def zero_money():
+    return F.lit(Decimal("0.00"))
 
 
 def customer_summary(full: DataFrame) -> DataFrame:
@@ -58,12 +61,12 @@ def revenue_summary(full: DataFrame) -> DataFrame:
     positive amounts; ``arpu`` divides by the distinct customer ids of the group, which, as the
     id is a group key, is the revenue itself or 0.00 for a NULL id.
     """
-    total = F.coalesce(F.sum(F.coalesce(F.col("payment_amount"), ZERO_MONEY)), ZERO_MONEY).cast(MONEY_SUM)
+    total = F.coalesce(F.sum(F.coalesce(F.col("payment_amount"), zero_money())), zero_money()).cast(MONEY_SUM)
     agg = full.groupBy(*REVENUE_KEYS).agg(
         total.alias("total_revenue"),
         F.count_if(F.col("payment_amount") > 0).alias("payments_count"),
     )
-    arpu = F.when(F.col("cleaned_customer_id").isNotNull(), F.col("total_revenue")).otherwise(ZERO_MONEY)
+    arpu = F.when(F.col("cleaned_customer_id").isNotNull(), F.col("total_revenue")).otherwise(zero_money())
     return agg.withColumn("arpu", arpu.cast(MONEY_SUM))
 
 
