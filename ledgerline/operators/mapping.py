@@ -1,13 +1,14 @@
 """Lookup joins that standardise category values.
 
 Both operators are left equi-joins to a small lookup, so every input row survives exactly once
-(lookup keys are unique). The lookup side is broadcast when its size has been checked, which keeps
-the whole cleaning projection in one pipelined stage with no shuffle.
+(lookup keys are unique). While a lookup's size estimate stays under the broadcast threshold the
+planner broadcasts it, which keeps the whole cleaning projection in one pipelined stage with no
+shuffle; past the threshold it falls back to a shuffle join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import capitalize_words
@@ -32,7 +33,3 @@ def correct_country_from_city(df: DataFrame, city: str, country: str, lookup: Da
     joined = df.join(lk, F.col(city) == F.col(key), "left")
     return joined.withColumn(out, F.coalesce(F.col(fixed), F.col(country))).drop(key, fixed)
 
-
-def known_value(v: Column, values: list[str]) -> Column:
-    """True when ``v`` is one of ``values`` (a small literal list)."""
-    return v.isin(values)

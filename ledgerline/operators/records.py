@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.text import clean_plan_type, title
-from ledgerline.operators.mapping import correct_country_from_city, map_dirty_values
+from ledgerline.functions.text import capitalize_words, clean_plan_type, title
+from ledgerline.operators.mapping import correct_country_from_city
 from ledgerline.plans.params import DATA_ORIGIN, RunParams
 from ledgerline.sources.tables import CITY_COUNTRY, Lookups
 
@@ -41,12 +41,25 @@ def standardize_categories(df: DataFrame, lookups: Lookups) -> DataFrame:
 
     Adds ``raw_<column>`` for the six categories, ``mapped_country`` (before the city
     correction), ``cleaned_city``, ``cleaned_operator``, ``cleaned_plan_type``,
-    ``cleaned_device_brand``, ``cleaned_status`` and ``cleaned_country``.
+    ``cleaned_device_brand``, ``cleaned_status`` and ``cleaned_country``. The six lookups are
+    left-joined side by side and the mapped values computed in one projection, which is the
+    plan of six ``map_dirty_values`` calls followed by ``correct_country_from_city``.
     """
     out = title_categories(df)
+    helpers = []
     for c in CATEGORY_COLUMNS:
-        target = "mapped_country" if c == "country" else f"cleaned_{c}"
-        out = map_dirty_values(out, f"raw_{c}", lookups.value_lookup(c), target)
+        key, clean = f"__{c}_key", f"__{c}_clean"
+        lk = lookups.value_lookup(c).select(F.col("dirty_value").alias(key), F.col("clean_value").alias(clean))
+        out = out.join(lk, F.col(f"raw_{c}") == F.col(key), "left")
+        helpers += [key, clean]
+    out = out.withColumns(
+        {
+            ("mapped_country" if c == "country" else f"cleaned_{c}"): capitalize_words(
+                F.coalesce(F.col(f"__{c}_clean"), F.col(f"raw_{c}"))
+            )
+            for c in CATEGORY_COLUMNS
+        }
+    ).drop(*helpers)
     return correct_country_from_city(out, "cleaned_city", "mapped_country", lookups.table(CITY_COUNTRY), "cleaned_country")
 
 

@@ -7,9 +7,10 @@
 * ``column_quality_scorecard``: per source column, missing values and values the cleaning rejected.
 
 Unknown values are counted first (a map-side-combined aggregation), so the comparison with the
-standard values runs over distinct values, not rows. The standard values come from the fixed,
-size-checked lookups and are broadcast; each unknown value meets only its own column's standard
-values (an equi-join on the column name), at most a few dozen per column.
+standard values runs over distinct values, not rows. The standard values come from the fixed
+lookups; each unknown value meets only its own column's standard
+values (an equi-join on the column name), at most a few dozen per column; the planner broadcasts
+that side while its size estimate stays under the broadcast threshold.
 """
 
 from __future__ import annotations
@@ -57,8 +58,7 @@ def unmapped_category_values(raw: DataFrame, lookups: Lookups) -> DataFrame:
     keyed = title_categories(clean_record_key(raw, "record_uuid", KEY))
     values = unpivot_values(keyed.select(*[F.col(f"raw_{c}").alias(c) for c in CATEGORY_COLUMNS]), CATEGORY_COLUMNS)
     counts = values.filter(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.count("*").alias("rows"))
-    known = F.broadcast(known_values(lookups)) if all(lookups.broadcastable.values()) else known_values(lookups)
-    return counts.join(known, ["column_name", "value"], "left_anti")
+    return counts.join(known_values(lookups), ["column_name", "value"], "left_anti")
 
 
 def suggest_mapping_candidates(raw: DataFrame, lookups: Lookups, max_distance: int = 2) -> DataFrame:
@@ -69,7 +69,6 @@ def suggest_mapping_candidates(raw: DataFrame, lookups: Lookups, max_distance: i
     """
     unknown = unmapped_category_values(raw, lookups)
     std = standard_values(lookups).withColumnRenamed("value", "suggestion")
-    std = F.broadcast(std) if all(lookups.broadcastable.values()) else std
     pairs = unknown.join(std, "column_name").withColumn(
         "distance", F.levenshtein(F.col("value"), F.col("suggestion"), max_distance)
     )

@@ -356,3 +356,247 @@ SELECT cleaned_plan_type, cleaned_operator,
   CAST({rounded_ratio_sql('CAST(2 * quantile_cont(c, 0.5) AS HUGEINT)', '2', 0, 'DECIMAL(38,0)')} / 100 AS DECIMAL(28,2)) AS median_revenue
 FROM (SELECT cleaned_plan_type, cleaned_operator, CAST(total_revenue * 100 AS BIGINT) AS c FROM revenue_summary)
 GROUP BY ALL"""
+
+
+# ---------------------------------------------------------------------------------------------
+# Cleaning rules, one view each, over every bronze row (or every row with a usable key).
+
+_KEYED_WHERE = "record_uuid IS NOT NULL AND record_uuid <> '' AND NOT starts_with(record_uuid, 'invalid-uuid')"
+
+CLEAN_TITLE_TEXT = f"""
+SELECT record_uuid, {title_sql('first_name')} AS cleaned_first_name, {title_sql('last_name')} AS cleaned_last_name,
+  {title_sql('country')} AS raw_country, {title_sql('city')} AS raw_city, {title_sql('operator')} AS raw_operator,
+  {title_sql('device_brand')} AS raw_device_brand, {title_sql('status')} AS raw_status
+FROM raw_customers"""
+
+CLEAN_CONTACT_FIELDS = """
+SELECT record_uuid, nullif(trim(email, ' '), '') AS cleaned_email, phone_number AS cleaned_phone_number FROM raw_customers"""
+
+CLEAN_AGE = f"SELECT record_uuid, age, {age_sql('age')} AS cleaned_age FROM raw_customers"
+
+_PLAN_TITLE = title_sql("translate(plan_type, '-_', '')")
+CLEAN_PLAN_TYPE = f"SELECT record_uuid, plan_type, {_PLAN_TITLE} AS raw_plan_type FROM raw_customers"
+
+CLEAN_DEVICE_MODEL = f"""
+SELECT record_uuid,
+  {capitalize_sql(r"regexp_replace(nullif(trim(device_model, ' '), ''), '[^A-Za-z0-9 ]', '', 'g')")} AS cleaned_device_model
+FROM raw_customers"""
+
+CLEAN_NUMERIC_DEFAULT = f"""
+SELECT record_uuid,
+  COALESCE({number_sql('monthly_data_gb')}, 0.0) AS cleaned_monthly_data_gb,
+  COALESCE({number_sql('monthly_bill_usd')}, 0.0) AS cleaned_monthly_bill_usd,
+  COALESCE({number_sql('credit_limit')}, 0.0) AS cleaned_credit_limit,
+  COALESCE({number_sql('data_usage_current_month')}, 0.0) AS cleaned_data_usage_current_month,
+  COALESCE({number_sql('credit_score')}, 0.0) AS cleaned_credit_score
+FROM raw_customers"""
+
+CLEAN_COORDINATES = f"""
+SELECT record_uuid, {number_sql('latitude')} AS cleaned_latitude, {number_sql('longitude')} AS cleaned_longitude FROM raw_customers"""
+
+CLEAN_CUSTOMER_ID = f"SELECT record_uuid, customer_id, {customer_id_sql('customer_id')} AS cleaned_customer_id FROM raw_customers"
+
+CLEAN_DATE = f"""
+SELECT record_uuid, {clean_date_sql('registration_date')} AS cleaned_registration_date,
+  {clean_date_sql('last_payment_date')} AS cleaned_last_payment_date
+FROM raw_customers"""
+
+CLEAN_RECORD_KEY = f"SELECT record_uuid AS cleaned_record_uuid FROM raw_customers WHERE {_KEYED_WHERE}"
+
+ADD_AUDIT_COLUMNS = f"""
+SELECT record_uuid AS cleaned_record_uuid, {RUN_TS} AS ingestion_timestamp, 'bronze.raw_customers' AS data_origin
+FROM raw_customers WHERE {_KEYED_WHERE}"""
+
+MAP_DIRTY_VALUES = _with(STANDARDIZED_CTE) + """
+SELECT record_uuid, mapped_country, cleaned_city, cleaned_operator, cleaned_plan_type, cleaned_device_brand, cleaned_status
+FROM standardized"""
+
+CORRECT_COUNTRY_FROM_CITY = _with(STANDARDIZED_CTE) + "\nSELECT record_uuid, cleaned_city, cleaned_country FROM corrected"
+
+JSON_ARRAY_FILTER = f"""
+SELECT record_uuid AS cleaned_record_uuid, {is_array_sql('payment_history')} AS payment_history_is_array,
+  {is_array_sql('contracted_services')} AS contracted_services_is_array
+FROM raw_customers WHERE {_KEYED_WHERE}"""
+
+_KEYED_SILVER = f"""
+silver AS (SELECT record_uuid AS cleaned_record_uuid, payment_history, contracted_services, row_number() OVER () AS row_id
+           FROM raw_customers WHERE {_KEYED_WHERE})"""
+
+# Numbers are compared by value: trailing fraction zeros are dropped, as the variant reader does.
+_AMOUNT_BY_VALUE = (
+    r"CASE WHEN amount_is_number AND contains(amount_text, '.') "
+    r"THEN regexp_replace(regexp_replace(amount_text, '0+$', ''), '\.$', '') ELSE amount_text END"
+)
+
+JSON_EXPLODE_OBJECTS = _with(_KEYED_SILVER, PAYMENT_ELEMENTS_CTE) + f"""
+SELECT cleaned_record_uuid, element_index, date_text, status_text, {_AMOUNT_BY_VALUE} AS amount_text FROM payment_elements"""
+
+CLEAN_PAYMENT_AMOUNT = _with(_KEYED_SILVER, PAYMENT_ELEMENTS_CTE) + f"""
+SELECT cleaned_record_uuid, element_index, {amount_sql('amount_text', 'amount_is_number')} AS payment_amount FROM payment_elements"""
+
+JSON_EXPLODE_TEXT = _with(_KEYED_SILVER, SERVICES_CTE) + """
+SELECT cleaned_record_uuid, element_index, service FROM service_elements WHERE service IS NOT NULL"""
+
+# ---------------------------------------------------------------------------------------------
+# Profiling statements.
+
+PROFILE_ROW_COUNT = _with(STANDARDIZED_CTE, SILVER_CTE) + """
+SELECT 'raw_customers' AS table_name, CAST(COUNT(*) AS BIGINT) AS total_rows FROM raw_customers
+UNION ALL SELECT 'silver_cleaned_customers', CAST(COUNT(*) AS BIGINT) FROM silver"""
+
+PROFILE_KEY_COMPLETENESS = _with(STANDARDIZED_CTE, SILVER_CTE) + """
+SELECT 'raw_customers' AS table_name, CAST(COUNT(*) AS BIGINT) AS total_rows,
+  CAST(COUNT(DISTINCT customer_id) AS BIGINT) AS unique_customer_ids, CAST(COUNT(customer_id) AS BIGINT) AS non_null_customer_ids,
+  CAST(COUNT(DISTINCT record_uuid) AS BIGINT) AS unique_record_uuids, CAST(COUNT(record_uuid) AS BIGINT) AS non_null_record_uuids
+FROM raw_customers
+UNION ALL
+SELECT 'silver_cleaned_customers', CAST(COUNT(*) AS BIGINT), CAST(COUNT(DISTINCT cleaned_customer_id) AS BIGINT),
+  CAST(COUNT(cleaned_customer_id) AS BIGINT), CAST(COUNT(DISTINCT cleaned_record_uuid) AS BIGINT),
+  CAST(COUNT(cleaned_record_uuid) AS BIGINT)
+FROM silver"""
+
+PROFILE_DUPLICATE_KEYS = """
+SELECT 'record_uuid' AS key_column, record_uuid AS key_value, CAST(COUNT(*) AS BIGINT) AS count
+FROM raw_customers GROUP BY record_uuid HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'customer_id', customer_id, CAST(COUNT(*) AS BIGINT) FROM raw_customers GROUP BY customer_id HAVING COUNT(*) > 1"""
+
+PROFILE_NORMALIZED_FREQUENCIES = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {capitalize_sql(f'trim({c}, chr(32))')} AS value, CAST(COUNT(*) AS BIGINT) AS count "
+    f"FROM raw_customers GROUP BY 2"
+    for c in ("operator", "country", "city", "plan_type", "status")
+)
+
+PROFILE_VALUE_FREQUENCIES = _with(STANDARDIZED_CTE, SILVER_CTE) + "\n" + "\nUNION ALL\n".join(
+    [
+        "SELECT 'raw_customers' AS table_name, 'device_brand' AS column_name, device_brand AS value, "
+        "CAST(COUNT(*) AS BIGINT) AS count FROM raw_customers GROUP BY device_brand"
+    ]
+    + [
+        f"SELECT 'silver_cleaned_customers', '{c}', {c}, CAST(COUNT(*) AS BIGINT) FROM silver GROUP BY {c}"
+        for c in (
+            "cleaned_operator",
+            "cleaned_country",
+            "cleaned_city",
+            "cleaned_plan_type",
+            "cleaned_device_brand",
+            "cleaned_status",
+        )
+    ]
+)
+
+PROFILE_CITY_COUNTRY_CONFLICTS = _with(STANDARDIZED_CTE, SILVER_CTE) + """,
+pairs AS (
+  SELECT 'raw_customers' AS table_name, lower(trim(city, ' ')) AS city_lc, lower(trim(country, ' ')) AS country_lc
+  FROM raw_customers
+  UNION ALL
+  SELECT 'silver_cleaned_customers', lower(cleaned_city), lower(cleaned_country) FROM silver
+),
+counted AS (
+  SELECT table_name, city_lc, country_lc, CAST(COUNT(*) AS BIGINT) AS count
+  FROM pairs WHERE city_lc IS NOT NULL GROUP BY ALL
+)
+SELECT table_name, city_lc, country_lc, count FROM counted c
+WHERE (SELECT COUNT(*) FROM counted d WHERE d.table_name = c.table_name AND d.city_lc = c.city_lc) >= 2
+ORDER BY table_name, city_lc, count DESC"""
+
+PROFILE_MALFORMED_DATES = """
+SELECT record_uuid, registration_date FROM raw_customers
+WHERE registration_date IS NULL OR trim(registration_date, ' ') = '' OR registration_date = '--'
+   OR NOT (length(registration_date) = 10 AND substr(registration_date, 5, 1) = '-' AND substr(registration_date, 8, 1) = '-')"""
+
+PROFILE_MISSING_DATES = _with(STANDARDIZED_CTE, SILVER_CTE) + """
+SELECT cleaned_record_uuid, cleaned_registration_date FROM silver WHERE cleaned_registration_date IS NULL"""
+
+PROFILE_FUTURE_DATES = f"""
+SELECT record_uuid, registration_date FROM raw_customers WHERE {iso_date_sql('registration_date')} > {AS_OF}"""
+
+PROFILE_NON_INTEGER_AGES = """
+SELECT record_uuid, age FROM raw_customers WHERE age IS NOT NULL AND NOT regexp_full_match(age, '[0-9]+')"""
+
+PROFILE_ARRAY_LIKE_TEXT = """
+SELECT record_uuid, payment_history, contracted_services FROM raw_customers
+WHERE starts_with(payment_history, '[') OR starts_with(contracted_services, '[')"""
+
+# ---------------------------------------------------------------------------------------------
+# Data-quality checks.
+
+_RAW_COLUMN_NAMES = (
+    "record_uuid customer_id first_name last_name email phone_number age country city operator plan_type "
+    "device_brand device_model status monthly_data_gb monthly_bill_usd registration_date last_payment_date "
+    "credit_limit data_usage_current_month latitude longitude credit_score contracted_services payment_history"
+).split()
+
+CHECK_NOT_NULL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST(COUNT(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS failures FROM raw_customers"
+    for c in _RAW_COLUMN_NAMES
+)
+
+CHECK_UNIQUE = _with(STANDARDIZED_CTE, SILVER_CTE) + "\n" + "\nUNION ALL\n".join(
+    [
+        "SELECT 'silver_cleaned_customers' AS table_name, 'cleaned_record_uuid' AS column_name, cleaned_record_uuid AS value, "
+        "CAST(COUNT(*) AS BIGINT) AS count FROM silver WHERE cleaned_record_uuid IS NOT NULL GROUP BY 3 HAVING COUNT(*) > 1"
+    ]
+    + [
+        f"SELECT '{t}', '{k}', {k}, CAST(COUNT(*) AS BIGINT) FROM {t} WHERE {k} IS NOT NULL GROUP BY 3 HAVING COUNT(*) > 1"
+        for t, k in (
+            ("country_mapping", "dirty_value"),
+            ("city_mapping", "dirty_value"),
+            ("operator_mapping", "dirty_value"),
+            ("plan_type_mapping", "dirty_value"),
+            ("device_brand_mapping", "dirty_value"),
+            ("status_mapping", "dirty_value"),
+            ("city_country_mapping", "city"),
+        )
+    ]
+)
+
+
+def _key_check(table: str, source: str, column: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, '{column}' AS column_name,
+  CAST(COUNT(*) FILTER (WHERE {column} IS NULL) AS BIGINT) AS null_keys,
+  CAST((SELECT COUNT(*) FROM (SELECT {column} FROM {source} WHERE {column} IS NOT NULL GROUP BY 1 HAVING COUNT(*) > 1)) AS BIGINT)
+    AS duplicate_keys,
+  COUNT(*) FILTER (WHERE {column} IS NULL) = 0
+    AND (SELECT COUNT(*) FROM (SELECT {column} FROM {source} WHERE {column} IS NOT NULL GROUP BY 1 HAVING COUNT(*) > 1)) = 0
+    AS passed
+FROM {source}"""
+
+
+CHECK_PRIMARY_KEY = _with(STANDARDIZED_CTE, SILVER_CTE) + _key_check("raw_customers", "raw_customers", "record_uuid") + (
+    "\nUNION ALL" + _key_check("silver_cleaned_customers", "silver", "cleaned_record_uuid")
+)
+
+_SUITE = (
+    ("silver_cleaned_customers", "silver", "cleaned_record_uuid"),
+    ("silver_exploded_payment_history", "payments", "cleaned_record_uuid"),
+    ("silver_exploded_payment_history", "payments", "payment_date"),
+    ("silver_exploded_payment_history", "payments", "payment_amount"),
+    ("silver_services_list", "services", "cleaned_record_uuid"),
+    ("silver_services_list", "services", "services_list"),
+    ("gold_customer_summary", "customer_summary", "cleaned_record_uuid"),
+    ("gold_services_summary", "services_summary", "cleaned_record_uuid"),
+    ("gold_revenue_summary", "revenue_summary", "cleaned_record_uuid"),
+    ("gold_revenue_summary", "revenue_summary", "total_revenue"),
+    ("gold_payment_behavior", "payment_behavior", "cleaned_record_uuid"),
+    ("gold_acquisition_trends", "acquisition_trends", "cleaned_operator"),
+    ("gold_acquisition_trends", "acquisition_trends", "new_customers"),
+    ("gold_acquisition_trends", "acquisition_trends", "registration_month"),
+    ("gold_customer_distribution_location", "customer_distribution_location", "cleaned_country"),
+    ("gold_customer_distribution_location", "customer_distribution_location", "cleaned_city"),
+    ("gold_customer_distribution_location", "customer_distribution_location", "customer_count"),
+)
+
+CHECK_SUITE_REPORT = _GOLD_PREFIX + "\n" + "\nUNION ALL\n".join(
+    [
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, 'not_null' AS rule, "
+        f"CAST(COUNT(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS failures, COUNT(*) FILTER (WHERE {c} IS NULL) = 0 AS passed "
+        f"FROM {cte}"
+        for t, cte, c in _SUITE
+    ]
+    + [
+        "SELECT 'silver_cleaned_customers', 'cleaned_record_uuid', 'unique', CAST(COUNT(*) AS BIGINT), COUNT(*) = 0 "
+        "FROM (SELECT cleaned_record_uuid FROM silver WHERE cleaned_record_uuid IS NOT NULL GROUP BY 1 HAVING COUNT(*) > 1)"
+    ]
+)

@@ -67,11 +67,9 @@ def refresh_silver(store: TableStore, silver: Silver) -> DataFrame:
         )
     store.write(silver.cleaned, "silver", "silver_cleaned_customers")
     stored = store.read("silver", "silver_cleaned_customers").repartition(KEY)
-    payments = payment_rows(stored, silver.params)
-    services = service_lists(stored)
-    store.write(payments, "silver", "silver_exploded_payment_history")
-    store.write(services, "silver", "silver_services_list")
-    store.write(customers_full(stored, payments, services), "silver", "silver_customers_full")
+    store.write(payment_rows(stored, silver.params), "silver", "silver_exploded_payment_history")
+    store.write(service_lists(stored), "silver", "silver_services_list")
+    store.write(customers_full(stored, silver.params), "silver", "silver_customers_full")
     return _counts(store, "silver", SILVER_TABLES)
 
 

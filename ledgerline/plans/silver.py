@@ -4,8 +4,8 @@ Plan shape: the bronze rows with a usable key are hash-partitioned once by the r
 silver table is then derived from that one partitioning. Cleaning and the lookup joins (broadcast)
 run pipelined after the shuffle, so the per-row JSON and regex work is spread over all
 partitions. The payment rows are generated from the same partitions, the per-key service lists
-group without another exchange, and the record-to-payment join is a sort-merge join whose two
-sides are already co-partitioned. Record keys are near-unique (a few copies at most), so the
+group without another exchange, and the record-to-payment join is evaluated inside the key
+partitions by a window over the key, without a join. Record keys are near-unique (a few copies at most), so the
 partitioning cannot be skewed by a hot key; the hot corporate account shares a customer id, not
 a record key.
 """
@@ -15,7 +15,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import clean_date
@@ -27,6 +27,7 @@ from ledgerline.functions.numbers import (
     clean_payment_amount,
 )
 from ledgerline.functions.text import clean_device_model, clean_email, title
+from ledgerline.functions.json import field_is_number, field_text, json_array
 from ledgerline.operators.nested import explode_payment_objects, service_list
 from ledgerline.operators.records import add_audit_columns, clean_record_key, standardize_categories
 from ledgerline.plans.params import RunParams
@@ -92,21 +93,32 @@ def clean_scalar_columns(df: DataFrame, params: RunParams) -> DataFrame:
     return df.withColumns(cols)
 
 
+def keyed_records(raw: DataFrame, partition: bool = True) -> DataFrame:
+    """Bronze rows with a usable key, the key renamed, hash-partitioned by it when ``partition``."""
+    keyed = clean_record_key(raw, "record_uuid", KEY)
+    return keyed.repartition(KEY) if partition else keyed
+
+
+def clean_keyed(keyed: DataFrame, lookups: Lookups, params: RunParams) -> DataFrame:
+    """The 23 silver columns of bronze rows whose key is already filtered and renamed."""
+    cleaned = standardize_categories(clean_scalar_columns(keyed, params), lookups)
+    return add_audit_columns(cleaned, params).select(*SILVER_COLUMNS)
+
+
 def cleaned_records(raw: DataFrame, lookups: Lookups, params: RunParams, partition: bool = True) -> DataFrame:
     """The cleaned customer-record table: one typed row per bronze row with a usable key.
 
     Repeated keys and repeated rows stay (no de-duplication). With ``partition`` the rows are
     hash-partitioned by the record key before cleaning.
     """
-    keyed = clean_record_key(raw, "record_uuid", KEY)
-    if partition:
-        keyed = keyed.repartition(KEY)
-    cleaned = standardize_categories(clean_scalar_columns(keyed, params), lookups)
-    return add_audit_columns(cleaned, params).select(*SILVER_COLUMNS)
+    return clean_keyed(keyed_records(raw, partition), lookups, params)
 
 
 def payment_rows(records: DataFrame, params: RunParams, keep_index: bool = False) -> DataFrame:
-    """One cleaned row per payment-history element: date, title-cased status and money amount."""
+    """One cleaned row per payment-history element: date, title-cased status and money amount.
+
+    ``records`` needs only the record key and the stored ``payment_history`` text.
+    """
     exploded = explode_payment_objects(records, "payment_history", keep=(KEY,))
     cols = [
         F.col(KEY),
@@ -119,44 +131,87 @@ def payment_rows(records: DataFrame, params: RunParams, keep_index: bool = False
     return exploded.select(*cols)
 
 
+def _joined_service_lists(lists: Column) -> Column:
+    """Per-row service lists of one key joined in text order, NULL when there are none."""
+    return F.when(F.size(lists) > 0, F.array_join(F.array_sort(lists), ", "))
+
+
 def service_lists(records: DataFrame) -> DataFrame:
     """One row per record key with at least one usable service: the ', '-joined list.
 
     A key held by several rows joins the lists of all its rows, taken in text order so the
-    result does not depend on how rows arrive.
+    result does not depend on how rows arrive. ``records`` needs only the key and the stored
+    ``contracted_services`` text.
     """
     per_row = records.select(KEY, service_list("contracted_services").alias("services_list")).filter(
         F.col("services_list").isNotNull()
     )
-    return per_row.groupBy(KEY).agg(F.array_join(F.array_sort(F.collect_list("services_list")), ", ").alias("services_list"))
+    return per_row.groupBy(KEY).agg(_joined_service_lists(F.collect_list("services_list")).alias("services_list"))
+
 
+def customers_full(records: DataFrame, params: RunParams) -> DataFrame:
+    """Every record row with every payment of its key (one row per payment, or one NULL-payment
+    row), and its key's service list.
 
-def customers_full(records: DataFrame, payments: DataFrame, services: DataFrame) -> DataFrame:
-    """Records left-joined to their payments (1:N) and their service list (1:0..1) on the key."""
-    joined = records.join(payments, KEY, "left").join(services, KEY, "left")
-    return joined.select(*SILVER_COLUMNS, *PAYMENT_COLUMNS, "services_list")
+    This is the left join of the records to their payments and service lists on the record key,
+    computed without joining: within the key partitioning, a window over the key gathers the
+    key's payment histories and service lists (a handful of rows per key), and each row then
+    generates its payment rows. No payment row is shuffled or sorted.
+    """
+    by_key = Window.partitionBy(KEY)
+    gathered = records.withColumns(
+        {
+            "__histories": F.collect_list("payment_history").over(by_key),
+            "__services": F.collect_list(service_list("contracted_services")).over(by_key),
+        }
+    )
+    elements = F.flatten(
+        F.transform("__histories", lambda h: F.coalesce(json_array(h), F.array().cast("array<variant>")))
+    )
+    exploded = gathered.select(
+        *SILVER_COLUMNS,
+        _joined_service_lists(F.col("__services")).alias("services_list"),
+        F.explode_outer(elements).alias("__e"),
+    )
+    e = F.col("__e")
+    return exploded.select(
+        *SILVER_COLUMNS,
+        clean_date(field_text(e, "date"), params.as_of).alias("payment_date"),
+        title(field_text(e, "status")).alias("payment_status"),
+        F.when(e.isNotNull(), clean_payment_amount(field_text(e, "amount"), field_is_number(e, "amount"))).alias(
+            "payment_amount"
+        ),
+        "services_list",
+    )
 
 
 @dataclass
 class Silver:
-    """The silver tables of one run, built lazily from bronze rows and the lookups."""
+    """The silver tables of one run, built lazily from bronze rows and the lookups.
+
+    All four derive from one hash partitioning of the keyed bronze rows by record key.
+    """
 
     raw: DataFrame
     lookups: Lookups
     params: RunParams
 
+    @cached_property
+    def keyed(self) -> DataFrame:
+        return keyed_records(self.raw)
+
     @cached_property
     def cleaned(self) -> DataFrame:
-        return cleaned_records(self.raw, self.lookups, self.params)
+        return clean_keyed(self.keyed, self.lookups, self.params)
 
     @cached_property
     def payments(self) -> DataFrame:
-        return payment_rows(self.cleaned, self.params)
+        return payment_rows(self.keyed, self.params)
 
     @cached_property
     def services(self) -> DataFrame:
-        return service_lists(self.cleaned)
+        return service_lists(self.keyed)
 
     @cached_property
     def full(self) -> DataFrame:
-        return customers_full(self.cleaned, self.payments, self.services)
+        return customers_full(self.cleaned, self.params)

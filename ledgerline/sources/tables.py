@@ -1,14 +1,12 @@
 """Reading the pipeline's input tables from a folder of Parquet files.
 
 A dataset folder holds ``raw_customers.parquet`` (the bronze records, every column text) and one
-Parquet file per value lookup. Lookups are small, fixed reference tables; ``load_lookups`` checks
-their size once with a single aggregate job, so only a lookup proven to be small is broadcast and
-a lookup that has grown past the bound is joined with an ordinary shuffle join instead.
+Parquet file per value lookup. Lookups are small, fixed reference tables.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,34 +59,40 @@ LOOKUP_NAMES = tuple(name for name, _ in VALUE_LOOKUPS) + (CITY_COUNTRY,)
 LOOKUP_COLUMNS = {name: ("dirty_value", "clean_value") for name, _ in VALUE_LOOKUPS}
 LOOKUP_COLUMNS[CITY_COUNTRY] = ("city", "correct_country")
 
-# A lookup with more rows than this is not broadcast.
-MAX_BROADCAST_LOOKUP_ROWS = 1_000_000
-
-
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """One Parquet table of a dataset folder."""
-    return spark.read.parquet(table_path(base, name))
+def read_table(spark: SparkSession, base: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+    """One Parquet table of a dataset folder; a known schema skips reading the file footers for it."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(table_path(base, name))
 
 
 def read_raw(spark: SparkSession, base: str) -> DataFrame:
     """The bronze records, all 25 columns as text."""
-    return read_table(spark, base, "raw_customers").select(*[F.col(c).cast("string") for c in RAW_COLUMNS])
+    return read_table(spark, base, "raw_customers", RAW_SCHEMA)
+
+
+def lookup_schema(name: str) -> T.StructType:
+    key, value = LOOKUP_COLUMNS[name]
+    return T.StructType([T.StructField(key, T.StringType()), T.StructField(value, T.StringType())])
 
 
 @dataclass
 class Lookups:
-    """The seven lookups, each a two-column string DataFrame, and which may be broadcast."""
+    """The seven lookups, each a two-column string DataFrame.
+
+    No broadcast hint is forced: the planner broadcasts a lookup only when its size estimate
+    (from the files' sizes) is under ``spark.sql.autoBroadcastJoinThreshold``, and adaptive
+    execution re-checks the actual size at run time. A lookup that has grown past the threshold
+    is joined with a shuffle join instead, so the bound is checked on every run for free.
+    """
 
     tables: dict[str, DataFrame]
-    broadcastable: dict[str, bool] = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
-        df = self.tables[name]
-        return F.broadcast(df) if self.broadcastable.get(name, False) else df
+        return self.tables[name]
 
     def value_lookup(self, column: str) -> DataFrame:
         """The (dirty_value, clean_value) lookup of a bronze category column."""
@@ -98,25 +102,15 @@ class Lookups:
         raise KeyError(column)
 
 
-def check_lookup_sizes(lookups: dict[str, DataFrame], max_rows: int = MAX_BROADCAST_LOOKUP_ROWS) -> dict[str, bool]:
-    """Count every lookup's rows in one job; a lookup may be broadcast when within ``max_rows``."""
-    parts = [df.select(F.lit(name).alias("lookup_name")) for name, df in lookups.items()]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionAll(p)
-    counts = {r["lookup_name"]: r["n"] for r in union.groupBy("lookup_name").agg(F.count("*").alias("n")).collect()}
-    return {name: counts.get(name, 0) <= max_rows for name in lookups}
-
-
-def lookups_from_frames(frames: dict[str, DataFrame], max_rows: int = MAX_BROADCAST_LOOKUP_ROWS) -> Lookups:
+def lookups_from_frames(frames: dict[str, DataFrame]) -> Lookups:
     """Wrap lookup DataFrames, keeping only their key and value columns as text."""
     tables = {}
     for name in LOOKUP_NAMES:
         key, value = LOOKUP_COLUMNS[name]
         tables[name] = frames[name].select(F.col(key).cast("string").alias(key), F.col(value).cast("string").alias(value))
-    return Lookups(tables, check_lookup_sizes(tables, max_rows))
+    return Lookups(tables)
 
 
-def load_lookups(spark: SparkSession, base: str, max_rows: int = MAX_BROADCAST_LOOKUP_ROWS) -> Lookups:
-    """The seven lookups of a dataset folder, size-checked for broadcasting."""
-    return lookups_from_frames({name: read_table(spark, base, name) for name in LOOKUP_NAMES}, max_rows)
+def load_lookups(spark: SparkSession, base: str) -> Lookups:
+    """The seven lookups of a dataset folder."""
+    return Lookups({name: read_table(spark, base, name, lookup_schema(name)) for name in LOOKUP_NAMES})
