@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.json import element_text, field_is_number, field_text, json_array
-from ledgerline.functions.text import title, trim_spaces
+from ledgerline.functions.text import blank_to_null, capitalize_words, trim_spaces
 
 
 def explode_payment_objects(df: DataFrame, column: str = "payment_history", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -32,31 +32,45 @@ def explode_payment_objects(df: DataFrame, column: str = "payment_history", keep
     )
 
 
-def service_name(element_text_col: Column) -> Column:
-    """A service element's text without double quotes and backslashes, title-cased; NULL if blank."""
-    return title(F.translate(element_text_col, '"\\', ""))
+def service_text(element_text_col: Column) -> Column:
+    """A service element's text without double quotes and backslashes, trimmed of spaces."""
+    return trim_spaces(F.translate(element_text_col, '"\\', ""))
+
+
+def service_name(text: Column) -> Column:
+    """A stripped service text capitalised, or NULL when nothing is left."""
+    return capitalize_words(blank_to_null(text))
 
 
 def explode_service_names(df: DataFrame, column: str = "contracted_services", keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per usable element of the column's JSON array: ``element_index`` and ``service``."""
     exploded = df.select(*keep, F.posexplode(json_array(column)).alias("element_index", "element"))
-    named = exploded.select(
+    texts = exploded.select(
         *keep,
         F.col("element_index").cast("int").alias("element_index"),
-        service_name(element_text(F.col("element"))).alias("service"),
+        service_text(element_text(F.col("element"))).alias("__text"),
     )
+    named = texts.select(*keep, "element_index", service_name(F.col("__text")).alias("service"))
     return named.filter(F.col("service").isNotNull())
 
 
-def service_list(column: Column | str) -> Column:
-    """The row's usable services joined with ', ' in array order, or NULL when none is left.
+def service_names(column: Column | str) -> Column:
+    """The row's usable service names in array order, as an array (empty when none).
 
-    The same rule as ``explode_service_names`` followed by ``join_strings_by_key`` for one row,
-    evaluated without leaving the row.
+    Each element is read and stripped once in an inner ``transform``; the outer one capitalises
+    the already-stripped texts, so no element is decoded twice.
     """
     col = F.col(column) if isinstance(column, str) else column
-    names = F.filter(F.transform(json_array(col), lambda e: service_name(element_text(e))), lambda s: s.isNotNull())
-    return F.when(F.size(names) > 0, F.array_join(names, ", "))
+    texts = F.transform(json_array(col), lambda e: service_text(element_text(e)))
+    return F.filter(F.transform(texts, lambda t: service_name(t)), lambda s: s.isNotNull())
+
+
+def joined_or_null(names: Column, sep: str = ", ") -> Column:
+    """The array's elements joined with ``sep``, NULL when the array is empty.
+
+    Pass a column computed in an earlier projection, so the array is built only once.
+    """
+    return F.when(F.size(names) > 0, F.array_join(names, sep))
 
 
 def join_strings_by_key(df: DataFrame, key: str, position: str, value: str, out: str, sep: str = ", ") -> DataFrame:

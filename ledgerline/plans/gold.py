@@ -4,6 +4,11 @@ Two of them, the customer and services summaries, keep the joined silver table's
 purpose: a record with n payments appears n times. Questions that sum or average over them are
 therefore weighted by payments; distinct counts are not affected.
 
+Those two are built (by generating a row per payment) only when they are asked for. Every other
+table and every business question reads the cleaned record rows with per-key weights instead:
+a sum over the payment-grain summaries is a weighted sum over record rows, so no payment-grain
+rows are ever generated or shuffled for them.
+
 Aggregations by record key reuse the silver partitioning (no exchange). The month/operator and
 country/city counts are distinct counts of record keys; the rows feeding them are de-duplicated
 inside the key partitioning first, so only small partial counts cross the network.
@@ -20,7 +25,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import year_month
 from ledgerline.functions.numbers import MONEY_SUM
-from ledgerline.plans.silver import KEY, Silver
+from ledgerline.plans.params import RunParams
+from ledgerline.plans.silver import KEY, Silver, payment_summary_columns
 
 SUMMARY_COLUMNS = (
     "cleaned_record_uuid",
@@ -39,7 +45,6 @@ SUMMARY_COLUMNS = (
 REVENUE_KEYS = ("cleaned_record_uuid", "cleaned_customer_id", "cleaned_plan_type", "cleaned_operator", "cleaned_country")
 
 
-
 def zero_money():
     return F.lit(Decimal("0.00"))
 
@@ -54,30 +59,48 @@ def services_summary(full: DataFrame) -> DataFrame:
     return full.filter(F.col("services_list").isNotNull()).select(KEY, "cleaned_customer_id", "services_list")
 
 
-def revenue_summary(full: DataFrame) -> DataFrame:
+def revenue_summary(weighted: DataFrame) -> DataFrame:
     """Revenue per record with its plan, operator and country.
 
     ``total_revenue`` sums every payment amount whatever its status; ``payments_count`` counts
     positive amounts; ``arpu`` divides by the distinct customer ids of the group, which, as the
     id is a group key, is the revenue itself or 0.00 for a NULL id.
+
+    The groups are those of the joined silver table, where each of a group's record rows is
+    paired with all payments of its key. The sums are therefore taken from the weighted record
+    rows: rows in the group times the key's amount total (and positive-payment count), without
+    generating a row per payment. The record key is a group key, so this groups inside the key
+    partitioning with no exchange.
     """
-    total = F.coalesce(F.sum(F.coalesce(F.col("payment_amount"), zero_money())), zero_money()).cast(MONEY_SUM)
-    agg = full.groupBy(*REVENUE_KEYS).agg(
+    agg = weighted.groupBy(*REVENUE_KEYS).agg(
+        F.count("*").alias("__n"),
+        F.max("key_revenue").alias("__revenue"),
+        F.max("key_positive").alias("__positive"),
+    )
+    total = (F.col("__n") * F.col("__revenue")).cast(MONEY_SUM)
+    arpu = F.when(F.col("cleaned_customer_id").isNotNull(), total).otherwise(zero_money()).cast(MONEY_SUM)
+    return agg.select(
+        *REVENUE_KEYS,
         total.alias("total_revenue"),
-        F.count_if(F.col("payment_amount") > 0).alias("payments_count"),
+        (F.col("__n") * F.col("__positive")).cast("long").alias("payments_count"),
+        arpu.alias("arpu"),
     )
-    arpu = F.when(F.col("cleaned_customer_id").isNotNull(), F.col("total_revenue")).otherwise(zero_money())
-    return agg.withColumn("arpu", arpu.cast(MONEY_SUM))
 
 
-def payment_behavior(payments: DataFrame) -> DataFrame:
-    """Pending and problem (late or failed) payment counts and the amount total per record key."""
-    status = F.lower(F.col("payment_status"))
-    return payments.groupBy(KEY).agg(
-        F.count_if(status == "pending").alias("pending_payments"),
-        F.count_if(status.isin("late", "failed")).alias("problem_payments"),
-        F.sum("payment_amount").cast(MONEY_SUM).alias("total_paid"),
+def payment_behavior(records: DataFrame, params: RunParams) -> DataFrame:
+    """Pending and problem (late or failed) payment counts and the amount total per record key.
+
+    Each row's payment history is summarised inside the row; rows are then summed per key in
+    the key partitioning, and keys without any payment are left out.
+    """
+    per_row = payment_summary_columns(records.select(KEY, "payment_history"), "payment_history", params)
+    per_key = per_row.groupBy(KEY).agg(
+        F.sum("payments").alias("__payments"),
+        F.sum("pending_payments").alias("pending_payments"),
+        F.sum("problem_payments").alias("problem_payments"),
+        F.sum("total_paid").cast(MONEY_SUM).alias("total_paid"),
     )
+    return per_key.filter(F.col("__payments") > 0).drop("__payments")
 
 
 def acquisition_trends(records: DataFrame) -> DataFrame:
@@ -115,11 +138,16 @@ class Gold:
 
     @cached_property
     def revenue_summary(self) -> DataFrame:
-        return revenue_summary(self.silver.full)
+        return revenue_summary(self.silver.weighted)
 
     @cached_property
     def payment_behavior(self) -> DataFrame:
-        return payment_behavior(self.silver.payments)
+        return payment_behavior(self.silver.keyed, self.silver.params)
+
+    @cached_property
+    def weighted(self) -> DataFrame:
+        """Record rows with their weight in the payment-grain summaries (see ``weighted_records``)."""
+        return self.silver.weighted
 
     @cached_property
     def acquisition_trends(self) -> DataFrame:

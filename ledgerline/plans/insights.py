@@ -1,9 +1,15 @@
 """The 23 business statements over the gold tables.
 
-Rounded ratios are computed exactly (integer arithmetic, halves away from zero). Statements over
-the customer and services summaries keep those tables' payment grain, so sums and means there are
-weighted by each record's number of payments, as the summaries define. Top-k statements break
-ties explicitly so the kept rows are deterministic.
+Rounded ratios are computed exactly (integer arithmetic, halves away from zero). Top-k statements
+break ties explicitly so the kept rows are deterministic.
+
+Statements over the customer and services summaries keep those tables' payment grain: a record
+row appears there once per payment of its key, so sums and means are weighted by payments. They
+are evaluated on the weighted record rows (``Gold.weighted``): distinct counts read the record
+rows directly, since repeating a row does not change which values occur; sums and means multiply
+each row by its weight; the summary-to-revenue joins, which pair every summary row of a key with
+every revenue row of that key, become per-row products of the key's row count, weight and revenue.
+No payment-grain rows are generated, joined or shuffled.
 """
 
 from __future__ import annotations
@@ -47,46 +53,53 @@ def revenue_by_country(g: Gold) -> DataFrame:
     return agg.orderBy(F.desc("total_revenue"))
 
 
-def _revenue_joined_to_summary(g: Gold) -> DataFrame:
-    summary = g.customer_summary.select(
-        F.col(KEY).alias("__k"),
+def _summary_revenue_rows(g: Gold) -> DataFrame:
+    """Each record row's share of the revenue-to-summary join: key rows x weight x key revenue.
+
+    Joining a key's revenue rows (summing to rows x revenue) to its summary rows (rows x weight
+    of them) counts the key's revenue rows x weight times per summary row of the record.
+    """
+    w = g.weighted
+    share = (F.col("key_rows") * F.col("weight") * F.col("key_revenue")).cast("decimal(38,2)")
+    return w.select(
         F.col("cleaned_country").alias("country"),
         F.col("cleaned_operator").alias("operator"),
         F.col("cleaned_age").alias("age"),
+        "key_services",
+        share.alias("total_revenue"),
     )
-    rev = g.revenue_summary.select(KEY, "total_revenue")
-    return rev.join(summary, rev[KEY] == summary["__k"], "left")
 
 
-def _segment_revenue(joined: DataFrame, by, name: str) -> DataFrame:
-    agg = joined.groupBy(by.alias(name)).agg(F.sum("total_revenue").cast(MONEY_SUM).alias("total_revenue"))
+def _segment_revenue(rows: DataFrame, by, name: str) -> DataFrame:
+    agg = rows.groupBy(by.alias(name)).agg(F.sum("total_revenue").cast(MONEY_SUM).alias("total_revenue"))
     return agg.orderBy(F.desc("total_revenue"))
 
 
 def segment_revenue_by_country(g: Gold) -> DataFrame:
     """Revenue per country after the payment-grain join (revenue counted once per summary row)."""
-    return _segment_revenue(_revenue_joined_to_summary(g), F.col("country"), "country")
+    return _segment_revenue(_summary_revenue_rows(g), F.col("country"), "country")
 
 
 def segment_revenue_by_age_group(g: Gold) -> DataFrame:
     """Revenue per age band after the payment-grain join; rows without an age left out."""
-    joined = _revenue_joined_to_summary(g).filter(F.col("age").isNotNull())
-    return _segment_revenue(joined, age_band("age"), "age_group")
+    rows = _summary_revenue_rows(g).filter(F.col("age").isNotNull())
+    return _segment_revenue(rows, age_band("age"), "age_group")
 
 
 def segment_revenue_by_operator(g: Gold) -> DataFrame:
     """Revenue per operator after the payment-grain join."""
-    return _segment_revenue(_revenue_joined_to_summary(g), F.col("operator"), "operator")
+    return _segment_revenue(_summary_revenue_rows(g), F.col("operator"), "operator")
 
 
 def customers_by_country(g: Gold) -> DataFrame:
     """Distinct customer ids per country, largest first."""
-    return _distinct_customers(g.customer_summary, "cleaned_country").orderBy(F.desc("customer_count"))
+    return _distinct_customers(g.silver.cleaned, "cleaned_country").orderBy(F.desc("customer_count"))
 
 
 def _avg_age(g: Gold, *keys: str) -> DataFrame:
-    agg = g.customer_summary.groupBy(*keys).agg(
-        F.sum("cleaned_age").alias("s"), F.count("cleaned_age").alias("n")
+    age = F.col("cleaned_age")
+    agg = g.weighted.groupBy(*keys).agg(
+        F.sum(age * F.col("weight")).alias("s"), F.sum(F.when(age.isNotNull(), F.col("weight"))).alias("n")
     )
     return agg.select(*keys, rounded_mean(F.col("s"), F.col("n"), 1, "decimal(10,1)").alias("avg_age"))
 
@@ -103,7 +116,7 @@ def avg_age_by_country_operator(g: Gold) -> DataFrame:
 
 def customers_by_operator(g: Gold) -> DataFrame:
     """Distinct customer ids per operator."""
-    return _distinct_customers(g.customer_summary, "cleaned_operator")
+    return _distinct_customers(g.silver.cleaned, "cleaned_operator")
 
 
 def credit_segment(score: str = "cleaned_credit_score"):
@@ -113,38 +126,40 @@ def credit_segment(score: str = "cleaned_credit_score"):
 
 def customers_by_credit_segment(g: Gold) -> DataFrame:
     """Distinct customer ids per credit band: Low (< 300), Medium (300-600), High."""
-    df = g.customer_summary.withColumn("credit_score_segment", credit_segment())
+    df = g.silver.cleaned.withColumn("credit_score_segment", credit_segment())
     return _distinct_customers(df, "credit_score_segment")
 
 
 def device_brand_popularity(g: Gold) -> DataFrame:
     """Distinct customer ids per device brand, most popular first."""
-    return _distinct_customers(g.customer_summary, "cleaned_device_brand").orderBy(F.desc("customer_count"))
+    return _distinct_customers(g.silver.cleaned, "cleaned_device_brand").orderBy(F.desc("customer_count"))
 
 
 def device_brand_by_country_operator(g: Gold) -> DataFrame:
     """Distinct customer ids per country, operator and brand, all rows, largest first."""
     return _distinct_customers(
-        g.customer_summary, "cleaned_country", "cleaned_operator", "cleaned_device_brand"
+        g.silver.cleaned, "cleaned_country", "cleaned_operator", "cleaned_device_brand"
     ).orderBy(F.desc("customer_count"))
 
 
 def device_brand_by_plan(g: Gold) -> DataFrame:
     """Distinct customer ids per plan and device brand, largest first."""
-    return _distinct_customers(g.customer_summary, "cleaned_plan_type", "cleaned_device_brand").orderBy(
+    return _distinct_customers(g.silver.cleaned, "cleaned_plan_type", "cleaned_device_brand").orderBy(
         F.desc("customer_count")
     )
 
 
 def service_popularity(g: Gold) -> DataFrame:
     """Distinct customer ids per service named in the service lists, most popular first."""
-    pieces = split_and_unnest(g.services_summary, "services_list", "service", keep=("cleaned_customer_id",))
+    listed = g.weighted.filter(F.col("key_services").isNotNull())
+    pieces = split_and_unnest(listed, "key_services", "service", keep=("cleaned_customer_id",))
     return _distinct_customers(pieces, "service").orderBy(F.desc("customer_count"))
 
 
 def top_service_combinations(g: Gold, k: int = 5) -> DataFrame:
     """The k service lists held by the most distinct customer ids (order inside a list matters)."""
-    counts = _distinct_customers(g.services_summary, "services_list")
+    listed = g.weighted.filter(F.col("key_services").isNotNull()).withColumnRenamed("key_services", "services_list")
+    counts = _distinct_customers(listed, "services_list")
     return counts.orderBy(F.desc("customer_count"), F.asc("services_list")).limit(k)
 
 
@@ -163,12 +178,14 @@ def customers_with_pending_payments(g: Gold) -> DataFrame:
 
 
 def credit_score_vs_problem_payments(g: Gold, k: int = 10) -> DataFrame:
-    """Mean problem payments per exact credit score over the payment-weighted join; k lowest scores."""
-    summary = g.customer_summary.select(F.col(KEY).alias("__k"), "cleaned_credit_score")
-    pb = g.payment_behavior
-    joined = pb.join(summary, pb[KEY] == summary["__k"], "left")
-    agg = joined.groupBy("cleaned_credit_score").agg(
-        F.sum("problem_payments").alias("s"), F.count("*").alias("n")
+    """Mean problem payments per exact credit score over the payment-weighted join; k lowest scores.
+
+    A key with payments contributes its problem count once per summary row, i.e. with each of
+    its record rows' weight.
+    """
+    paying = g.weighted.filter(F.col("key_payments") > 0)
+    agg = paying.groupBy("cleaned_credit_score").agg(
+        F.sum(F.col("key_problems") * F.col("weight")).alias("s"), F.sum("weight").alias("n")
     )
     out = agg.select(
         "cleaned_credit_score", rounded_mean(F.col("s"), F.col("n"), 2, "decimal(20,2)").alias("avg_problem_payments")
@@ -196,7 +213,7 @@ def customer_status_share(g: Gold) -> DataFrame:
 
     The grand total is a window over the whole result, which has at most three rows.
     """
-    kept = g.customer_summary.filter(F.col("cleaned_status").isin(*BUSINESS_STATUSES))
+    kept = g.silver.cleaned.filter(F.col("cleaned_status").isin(*BUSINESS_STATUSES))
     per_status = kept.groupBy("cleaned_status").agg(F.count_distinct(KEY).alias("n"))
     joined = per_status.withColumn("total", F.sum("n").over(Window.partitionBy()))
     return joined.select(
@@ -206,10 +223,10 @@ def customer_status_share(g: Gold) -> DataFrame:
 
 def top_service_combinations_by_revenue(g: Gold, k: int = 10) -> DataFrame:
     """The k service lists with the most revenue over the payment-grain inner join."""
-    services = g.services_summary.select(F.col(KEY).alias("__k"), "services_list")
-    rev = g.revenue_summary.select(KEY, "total_revenue")
-    joined = services.join(rev, services["__k"] == rev[KEY], "inner")
-    agg = joined.groupBy("services_list").agg(F.sum("total_revenue").cast(MONEY_SUM).alias("total_revenue"))
+    rows = _summary_revenue_rows(g).filter(F.col("key_services").isNotNull())
+    agg = rows.groupBy(F.col("key_services").alias("services_list")).agg(
+        F.sum("total_revenue").cast(MONEY_SUM).alias("total_revenue")
+    )
     return agg.orderBy(F.desc("total_revenue"), F.asc("services_list")).limit(k)
 
 

@@ -11,19 +11,14 @@ inside the row with array functions, so no payment rows are generated or shuffle
 
 from __future__ import annotations
 
-from decimal import Decimal
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.dates import clean_date, year_month
-from ledgerline.functions.json import field_is_number, field_text, json_array
-from ledgerline.functions.numbers import MONEY_SUM, clean_payment_amount, rounded_ratio
-from ledgerline.functions.text import title
-from ledgerline.operators.nested import service_list
+from ledgerline.functions.dates import year_month
+from ledgerline.functions.numbers import MONEY_SUM, rounded_ratio
 from ledgerline.plans.insights import age_band
 from ledgerline.plans.params import RunParams
-from ledgerline.plans.silver import KEY, SILVER_COLUMNS
+from ledgerline.plans.silver import KEY, SILVER_COLUMNS, payment_summary_columns, with_row_service_list
 
 CUSTOMER_360_ATTRIBUTES = (
     "cleaned_record_uuid",
@@ -71,39 +66,15 @@ def quarantined(cleaned: DataFrame) -> DataFrame:
     return versions(cleaned).filter(F.col("key_versions") > 1).select(*SILVER_COLUMNS, "copies")
 
 
-def _payment_elements(history: Column) -> Column:
-    return F.coalesce(json_array(history), F.array().cast("array<variant>"))
-
-
-def _status(e: Column) -> Column:
-    return F.lower(title(field_text(e, "status")))
-
-
-def _amount(e: Column) -> Column:
-    return clean_payment_amount(field_text(e, "amount"), field_is_number(e, "amount"))
-
-
-def payment_summary(history: Column, params: RunParams) -> dict[str, Column]:
-    """Payment counts, amount total and latest date of one payment-history text, computed in the row."""
-    elements = _payment_elements(history)
-    zero = F.lit(Decimal("0.00")).cast(MONEY_SUM)
-    return {
-        "payments": F.size(elements).cast("long"),
-        "pending_payments": F.size(F.filter(elements, lambda e: _status(e) == "pending")).cast("long"),
-        "problem_payments": F.size(F.filter(elements, lambda e: _status(e).isin("late", "failed"))).cast("long"),
-        "total_paid": F.aggregate(elements, zero, lambda acc, e: (acc + _amount(e)).cast(MONEY_SUM)),
-        "last_payment": F.array_max(F.transform(elements, lambda e: clean_date(field_text(e, "date"), params.as_of))),
-    }
+PAYMENT_SUMMARY_COLUMNS = ("payments", "pending_payments", "problem_payments", "total_paid", "last_payment")
 
 
 def customer_360(cleaned: DataFrame, params: RunParams) -> DataFrame:
     """One row per kept record key: attributes, its service list and its payment summary."""
-    kept = deduplicated(cleaned)
-    summary = payment_summary(F.col("payment_history"), params)
-    return kept.select(
-        *CUSTOMER_360_ATTRIBUTES,
-        service_list("contracted_services").alias("services_list"),
-        *[c.alias(name) for name, c in summary.items()],
+    kept = with_row_service_list(deduplicated(cleaned))
+    summarized = payment_summary_columns(kept, "payment_history", params)
+    return summarized.select(
+        *CUSTOMER_360_ATTRIBUTES, F.col("__row_services").alias("services_list"), *PAYMENT_SUMMARY_COLUMNS
     )
 
 

@@ -13,6 +13,7 @@ a record key.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from decimal import Decimal
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import clean_date
 from ledgerline.functions.numbers import (
+    MONEY_SUM,
     clean_age,
     clean_coordinate,
     clean_customer_id,
@@ -28,7 +30,7 @@ from ledgerline.functions.numbers import (
 )
 from ledgerline.functions.text import clean_device_model, clean_email, title
 from ledgerline.functions.json import field_is_number, field_text, json_array
-from ledgerline.operators.nested import explode_payment_objects, service_list
+from ledgerline.operators.nested import explode_payment_objects, joined_or_null, service_names
 from ledgerline.operators.records import add_audit_columns, clean_record_key, standardize_categories
 from ledgerline.plans.params import RunParams
 from ledgerline.sources.tables import Lookups
@@ -136,17 +138,42 @@ def _joined_service_lists(lists: Column) -> Column:
     return F.when(F.size(lists) > 0, F.array_join(F.array_sort(lists), ", "))
 
 
+def with_row_service_list(records: DataFrame) -> DataFrame:
+    """Add ``__row_services``: the row's own ', '-joined service list, NULL when it has none."""
+    named = records.withColumn("__names", service_names("contracted_services"))
+    return named.withColumn("__row_services", joined_or_null(F.col("__names"))).drop("__names")
+
+
 def service_lists(records: DataFrame) -> DataFrame:
     """One row per record key with at least one usable service: the ', '-joined list.
 
     A key held by several rows joins the lists of all its rows, taken in text order so the
     result does not depend on how rows arrive. ``records`` needs only the key and the stored
-    ``contracted_services`` text.
+    ``contracted_services`` text. Keys without services are dropped after the aggregation, so
+    the parsing runs once, inside the key partitions.
     """
-    per_row = records.select(KEY, service_list("contracted_services").alias("services_list")).filter(
-        F.col("services_list").isNotNull()
+    per_row = with_row_service_list(records.select(KEY, "contracted_services"))
+    per_key = per_row.groupBy(KEY).agg(F.collect_list("__row_services").alias("__lists"))
+    return per_key.filter(F.size("__lists") > 0).select(KEY, _joined_service_lists(F.col("__lists")).alias("services_list"))
+
+
+def payment_fields(exploded: DataFrame, keep: tuple[str, ...], params: RunParams, element: str = "__e") -> DataFrame:
+    """Cleaned payment columns from one JSON element per row; a NULL element gives NULL payment."""
+    e = F.col(element)
+    texts = exploded.select(
+        *keep,
+        e.isNotNull().alias("__has"),
+        field_text(e, "date").alias("__date"),
+        field_text(e, "status").alias("__status"),
+        field_text(e, "amount").alias("__amount"),
+        field_is_number(e, "amount").alias("__is_number"),
+    )
+    return texts.select(
+        *keep,
+        clean_date("__date", params.as_of).alias("payment_date"),
+        title("__status").alias("payment_status"),
+        F.when(F.col("__has"), clean_payment_amount("__amount", F.col("__is_number"))).alias("payment_amount"),
     )
-    return per_row.groupBy(KEY).agg(_joined_service_lists(F.collect_list("services_list")).alias("services_list"))
 
 
 def customers_full(records: DataFrame, params: RunParams) -> DataFrame:
@@ -159,10 +186,10 @@ def customers_full(records: DataFrame, params: RunParams) -> DataFrame:
     generates its payment rows. No payment row is shuffled or sorted.
     """
     by_key = Window.partitionBy(KEY)
-    gathered = records.withColumns(
+    gathered = with_row_service_list(records).withColumns(
         {
             "__histories": F.collect_list("payment_history").over(by_key),
-            "__services": F.collect_list(service_list("contracted_services")).over(by_key),
+            "__services": F.collect_list("__row_services").over(by_key),
         }
     )
     elements = F.flatten(
@@ -173,16 +200,87 @@ def customers_full(records: DataFrame, params: RunParams) -> DataFrame:
         _joined_service_lists(F.col("__services")).alias("services_list"),
         F.explode_outer(elements).alias("__e"),
     )
-    e = F.col("__e")
-    return exploded.select(
-        *SILVER_COLUMNS,
-        clean_date(field_text(e, "date"), params.as_of).alias("payment_date"),
-        title(field_text(e, "status")).alias("payment_status"),
-        F.when(e.isNotNull(), clean_payment_amount(field_text(e, "amount"), field_is_number(e, "amount"))).alias(
-            "payment_amount"
+    full = payment_fields(exploded, (*SILVER_COLUMNS, "services_list"), params)
+    return full.select(*SILVER_COLUMNS, *PAYMENT_COLUMNS, "services_list")
+
+
+def payment_summary_columns(df: DataFrame, history: str, params: RunParams) -> DataFrame:
+    """Add payments, pending_payments, problem_payments, positive_payments, total_paid and
+    last_payment, computed inside each row from its payment-history text.
+
+    Elements are decoded once into an array of cleaned (date, status, amount) structs in one
+    projection; the counts and sums then read that array.
+    """
+    elements = F.coalesce(json_array(history), F.array().cast("array<variant>"))
+    fields = df.withColumn(
+        "__raw",
+        F.transform(
+            elements,
+            lambda e: F.struct(
+                field_text(e, "date").alias("d"),
+                field_text(e, "status").alias("s"),
+                field_text(e, "amount").alias("a"),
+                field_is_number(e, "amount").alias("n"),
+            ),
         ),
-        "services_list",
     )
+    cleaned = fields.withColumn(
+        "__pay",
+        F.transform(
+            "__raw",
+            lambda r: F.struct(
+                clean_date(r["d"], params.as_of).alias("date"),
+                F.lower(title(r["s"])).alias("status"),
+                clean_payment_amount(r["a"], r["n"]).alias("amount"),
+            ),
+        ),
+    ).drop("__raw")
+    zero = F.lit(Decimal("0.00")).cast(MONEY_SUM)
+    pay = F.col("__pay")
+    return cleaned.withColumns(
+        {
+            "payments": F.size(pay).cast("long"),
+            "pending_payments": F.size(F.filter(pay, lambda p: p["status"] == "pending")).cast("long"),
+            "problem_payments": F.size(F.filter(pay, lambda p: p["status"].isin("late", "failed"))).cast("long"),
+            "positive_payments": F.size(F.filter(pay, lambda p: p["amount"] > 0)).cast("long"),
+            "total_paid": F.aggregate(pay, zero, lambda acc, p: (acc + p["amount"]).cast(MONEY_SUM)),
+            "last_payment": F.array_max(F.transform(pay, lambda p: p["date"])),
+        }
+    ).drop("__pay")
+
+
+
+def weighted_records(records: DataFrame, params: RunParams) -> DataFrame:
+    """Cleaned record rows with the per-key facts that summarise the joined table without building it.
+
+    Adds, per row, its own payment summary and service list, and per record key (a window over
+    the key, inside the key partitioning): ``key_rows`` (rows holding the key), ``key_payments``,
+    ``key_positive``, ``key_pending``, ``key_problems``, ``key_revenue`` (the amount total of all
+    the key's payments), ``key_services`` (the key's service list) and ``weight``, the number of
+    rows each record row has in the joined table: ``max(1, key_payments)``.
+
+    The joined table pairs every row of a key with every payment of that key, so any sum over it
+    is a weighted sum over these rows; aggregations use that instead of generating payment rows.
+    """
+    summarized = payment_summary_columns(with_row_service_list(records), "payment_history", params)
+    by_key = Window.partitionBy(KEY)
+    keyed = summarized.withColumns(
+        {
+            "key_rows": F.count("*").over(by_key),
+            "key_payments": F.sum("payments").over(by_key),
+            "key_positive": F.sum("positive_payments").over(by_key),
+            "key_pending": F.sum("pending_payments").over(by_key),
+            "key_problems": F.sum("problem_payments").over(by_key),
+            "key_revenue": F.sum("total_paid").over(by_key).cast(MONEY_SUM),
+            "__service_lists": F.collect_list("__row_services").over(by_key),
+        }
+    )
+    return keyed.withColumns(
+        {
+            "key_services": _joined_service_lists(F.col("__service_lists")),
+            "weight": F.greatest(F.col("key_payments"), F.lit(1)).cast("long"),
+        }
+    ).drop("__service_lists", "__row_services")
 
 
 @dataclass
@@ -215,3 +313,7 @@ class Silver:
     @cached_property
     def full(self) -> DataFrame:
         return customers_full(self.cleaned, self.params)
+
+    @cached_property
+    def weighted(self) -> DataFrame:
+        return weighted_records(self.cleaned, self.params)
