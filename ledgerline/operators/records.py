@@ -36,6 +36,16 @@ def title_categories(df: DataFrame) -> DataFrame:
     )
 
 
+def unique_keys(lookup: DataFrame, key: str) -> DataFrame:
+    """The lookup with one row per key.
+
+    Lookup keys are unique, so this changes no rows; stating it lets the optimizer drop the
+    left join of a lookup whose mapped column a query does not use, together with the work of
+    preparing its join key.
+    """
+    return lookup.dropDuplicates([key])
+
+
 def standardize_categories(df: DataFrame, lookups: Lookups) -> DataFrame:
     """Title-case, map through the lookups and correct the country from the city.
 
@@ -49,7 +59,9 @@ def standardize_categories(df: DataFrame, lookups: Lookups) -> DataFrame:
     helpers = []
     for c in CATEGORY_COLUMNS:
         key, clean = f"__{c}_key", f"__{c}_clean"
-        lk = lookups.value_lookup(c).select(F.col("dirty_value").alias(key), F.col("clean_value").alias(clean))
+        lk = unique_keys(lookups.value_lookup(c), "dirty_value").select(
+            F.col("dirty_value").alias(key), F.col("clean_value").alias(clean)
+        )
         out = out.join(lk, F.col(f"raw_{c}") == F.col(key), "left")
         helpers += [key, clean]
     out = out.withColumns(
@@ -60,7 +72,8 @@ def standardize_categories(df: DataFrame, lookups: Lookups) -> DataFrame:
             for c in CATEGORY_COLUMNS
         }
     ).drop(*helpers)
-    return correct_country_from_city(out, "cleaned_city", "mapped_country", lookups.table(CITY_COUNTRY), "cleaned_country")
+    cities = unique_keys(lookups.table(CITY_COUNTRY), "city")
+    return correct_country_from_city(out, "cleaned_city", "mapped_country", cities, "cleaned_country")
 
 
 def add_audit_columns(df: DataFrame, params: RunParams) -> DataFrame:
