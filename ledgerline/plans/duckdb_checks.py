@@ -600,3 +600,192 @@ CHECK_SUITE_REPORT = _GOLD_PREFIX + "\n" + "\nUNION ALL\n".join(
         "FROM (SELECT cleaned_record_uuid FROM silver WHERE cleaned_record_uuid IS NOT NULL GROUP BY 1 HAVING COUNT(*) > 1)"
     ]
 )
+
+
+# ---------------------------------------------------------------------------------------------
+# De-duplication, the customer 360 view and record-grain reports.
+
+_SILVER_23 = SILVER_COLUMNS_SQL.replace("s.", "")
+
+VERSIONS_CTES = f"""
+versions AS (
+  SELECT {_SILVER_23}, CAST(COUNT(*) AS BIGINT) AS copies FROM silver GROUP BY ALL
+),
+outcomes AS (
+  SELECT cleaned_record_uuid, CAST(SUM(copies) AS BIGINT) AS copies, CAST(COUNT(*) AS BIGINT) AS versions,
+    CASE WHEN COUNT(*) = 1 THEN 'kept' ELSE 'quarantined' END AS outcome
+  FROM versions GROUP BY cleaned_record_uuid
+),
+kept AS (
+  SELECT v.*, row_number() OVER () AS vid FROM versions v
+  JOIN outcomes o ON o.cleaned_record_uuid = v.cleaned_record_uuid AND o.outcome = 'kept'
+),
+kept_elements AS (
+  SELECT vid, unnest(json_extract(payment_history, '$[*]')) AS e
+  FROM kept WHERE {is_array_sql('payment_history')} AND json_array_length(payment_history) > 0
+),
+kept_payments AS (
+  SELECT vid, CAST(COUNT(*) AS BIGINT) AS payments,
+    CAST(COUNT(*) FILTER (WHERE lower({title_sql("json_extract_string(e, '$.status')")}) = 'pending') AS BIGINT) AS pending_payments,
+    CAST(COUNT(*) FILTER (WHERE lower({title_sql("json_extract_string(e, '$.status')")}) IN ('late', 'failed')) AS BIGINT)
+      AS problem_payments,
+    CAST(SUM({amount_sql("json_extract_string(e, '$.amount')",
+                         "COALESCE(json_type(e, '$.amount') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT'), false)")})
+         AS DECIMAL(28,2)) AS total_paid,
+    MAX({clean_date_sql("json_extract_string(e, '$.date')")}) AS last_payment
+  FROM kept_elements GROUP BY vid
+),
+kept_service_elements AS (
+  SELECT vid, {title_sql("replace(replace(json_extract_string(e, '$'), '\"', ''), '\\', '')")} AS service, i
+  FROM (
+    SELECT vid, unnest(json_extract(contracted_services, '$[*]')) AS e,
+      unnest(generate_series(1, CAST(json_array_length(contracted_services) AS BIGINT))) AS i
+    FROM kept WHERE {is_array_sql('contracted_services')} AND json_array_length(contracted_services) > 0
+  )
+),
+kept_services AS (
+  SELECT vid, string_agg(service, ', ' ORDER BY i) AS services_list FROM kept_service_elements
+  WHERE service IS NOT NULL GROUP BY vid
+),
+customer_360 AS (
+  SELECT k.cleaned_record_uuid, k.cleaned_customer_id, k.cleaned_country, k.cleaned_city, k.cleaned_operator,
+    k.cleaned_plan_type, k.cleaned_status, k.cleaned_age, k.cleaned_credit_score, k.cleaned_device_brand,
+    k.cleaned_registration_date, k.cleaned_monthly_data_gb, k.cleaned_monthly_bill_usd,
+    k.cleaned_data_usage_current_month, k.cleaned_credit_limit, s.services_list,
+    COALESCE(p.payments, 0) AS payments, COALESCE(p.pending_payments, 0) AS pending_payments,
+    COALESCE(p.problem_payments, 0) AS problem_payments,
+    COALESCE(p.total_paid, CAST(0 AS DECIMAL(28,2))) AS total_paid, p.last_payment
+  FROM kept k LEFT JOIN kept_payments p ON p.vid = k.vid LEFT JOIN kept_services s ON s.vid = k.vid
+)"""
+
+_RECORDS_PREFIX = _with(STANDARDIZED_CTE, SILVER_CTE, VERSIONS_CTES)
+
+DEDUPE_QUARANTINE_RECORDS = _RECORDS_PREFIX + "\nSELECT * FROM outcomes"
+
+CUSTOMER_360 = _RECORDS_PREFIX + "\nSELECT * FROM customer_360"
+
+_AGE_BAND = (
+    "CASE WHEN cleaned_age < 18 THEN 'Under 18' WHEN cleaned_age <= 30 THEN '18-30' "
+    "WHEN cleaned_age <= 50 THEN '31-50' ELSE 'Over 50' END"
+)
+
+SEGMENT_REVENUE_RECORD_GRAIN = _RECORDS_PREFIX + f"""
+SELECT 'country' AS segment_type, cleaned_country AS segment_value, CAST(SUM(total_paid) AS DECIMAL(28,2)) AS total_revenue
+FROM customer_360 GROUP BY 2
+UNION ALL
+SELECT 'operator', cleaned_operator, CAST(SUM(total_paid) AS DECIMAL(28,2)) FROM customer_360 GROUP BY 2
+UNION ALL
+SELECT 'age_group', {_AGE_BAND}, CAST(SUM(total_paid) AS DECIMAL(28,2)) FROM customer_360
+WHERE cleaned_age IS NOT NULL GROUP BY 2"""
+
+COHORT_PAYMENT_ISSUE_RATE = _RECORDS_PREFIX + f"""
+SELECT registration_month, records, with_payments, with_issues,
+  {rounded_ratio_sql('100 * with_issues', 'with_payments', 2, 'DECIMAL(5,2)')} AS issue_pct
+FROM (
+  SELECT strftime(cleaned_registration_date, '%Y-%m') AS registration_month, CAST(COUNT(*) AS BIGINT) AS records,
+    CAST(COUNT(*) FILTER (WHERE payments > 0) AS BIGINT) AS with_payments,
+    CAST(COUNT(*) FILTER (WHERE problem_payments > 0) AS BIGINT) AS with_issues
+  FROM customer_360 WHERE cleaned_registration_date IS NOT NULL GROUP BY 1
+)"""
+
+OPERATOR_SHARE_BY_COUNTRY = _RECORDS_PREFIX + f"""
+SELECT cleaned_country, cleaned_operator, records,
+  {rounded_ratio_sql('100 * records', 'SUM(records) OVER (PARTITION BY cleaned_country)', 2, 'DECIMAL(5,2)')} AS share_pct
+FROM (SELECT cleaned_country, cleaned_operator, CAST(COUNT(*) AS BIGINT) AS records FROM customer_360 GROUP BY ALL)"""
+
+REVENUE_BY_PAYMENT_MONTH = _with(STANDARDIZED_CTE, SILVER_CTE, PAYMENT_ELEMENTS_CTE) + """
+SELECT strftime(payment_date, '%Y-%m') AS payment_month, payment_status, CAST(COUNT(*) AS BIGINT) AS payments,
+  CAST(SUM(payment_amount) AS DECIMAL(28,2)) AS amount
+FROM payments WHERE payment_date IS NOT NULL GROUP BY ALL"""
+
+# ---------------------------------------------------------------------------------------------
+# Audits.
+
+_KNOWN_CTE = f"""
+known AS (
+  SELECT 'country' AS column_name, dirty_value AS value FROM country_mapping
+  UNION SELECT 'country', {title_sql('clean_value')} FROM country_mapping
+  UNION SELECT 'country', {title_sql('correct_country')} FROM city_country_mapping
+  UNION SELECT 'city', dirty_value FROM city_mapping
+  UNION SELECT 'city', {title_sql('clean_value')} FROM city_mapping
+  UNION SELECT 'city', {title_sql('city')} FROM city_country_mapping
+  UNION SELECT 'operator', dirty_value FROM operator_mapping
+  UNION SELECT 'operator', {title_sql('clean_value')} FROM operator_mapping
+  UNION SELECT 'plan_type', dirty_value FROM plan_type_mapping
+  UNION SELECT 'plan_type', {title_sql('clean_value')} FROM plan_type_mapping
+  UNION SELECT 'device_brand', dirty_value FROM device_brand_mapping
+  UNION SELECT 'device_brand', {title_sql('clean_value')} FROM device_brand_mapping
+  UNION SELECT 'status', dirty_value FROM status_mapping
+  UNION SELECT 'status', {title_sql('clean_value')} FROM status_mapping
+)"""
+
+UNMAPPED_CATEGORY_VALUES = _with(STANDARDIZED_CTE, _KNOWN_CTE) + f""",
+titled AS (
+  SELECT column_name, value FROM standardized
+  UNPIVOT (value FOR column_name IN (raw_country AS 'country', raw_city AS 'city', raw_operator AS 'operator',
+                                    raw_plan_type AS 'plan_type', raw_device_brand AS 'device_brand', raw_status AS 'status'))
+  WHERE {_KEYED_WHERE}
+)
+SELECT column_name, value, CAST(COUNT(*) AS BIGINT) AS rows FROM titled t
+WHERE value IS NOT NULL AND NOT EXISTS (SELECT 1 FROM known k WHERE k.column_name = t.column_name AND k.value = t.value)
+GROUP BY ALL"""
+
+CITY_COUNTRY_CORRECTIONS = _with(STANDARDIZED_CTE) + f"""
+SELECT record_uuid, cleaned_city, mapped_country, cleaned_country FROM corrected
+WHERE {_KEYED_WHERE} AND cleaned_country IS DISTINCT FROM mapped_country"""
+
+_SCORECARD = (
+    ("customer_id", customer_id_sql("customer_id"), False),
+    ("age", age_sql("age"), False),
+    ("country", "cleaned_country", False),
+    ("city", "cleaned_city", False),
+    ("operator", "cleaned_operator", False),
+    ("plan_type", "cleaned_plan_type", False),
+    ("status", "cleaned_status", False),
+    ("device_brand", "cleaned_device_brand", False),
+    ("device_model", capitalize_sql(r"regexp_replace(nullif(trim(device_model, ' '), ''), '[^A-Za-z0-9 ]', '', 'g')"), False),
+    ("credit_score", number_sql("credit_score"), True),
+    ("monthly_data_gb", number_sql("monthly_data_gb"), True),
+    ("monthly_bill_usd", number_sql("monthly_bill_usd"), True),
+    ("credit_limit", number_sql("credit_limit"), True),
+    ("data_usage_current_month", number_sql("data_usage_current_month"), True),
+    ("latitude", number_sql("latitude"), False),
+    ("longitude", number_sql("longitude"), False),
+    ("registration_date", clean_date_sql("registration_date"), False),
+    ("last_payment_date", clean_date_sql("last_payment_date"), False),
+)
+
+COLUMN_QUALITY_SCORECARD = _with(STANDARDIZED_CTE) + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{src}' AS source_column, CAST(COUNT(*) AS BIGINT) AS rows, "
+    f"CAST(COUNT(*) FILTER (WHERE {src} IS NULL OR trim({src}, ' ') = '') AS BIGINT) AS raw_missing, "
+    f"CAST(COUNT(*) FILTER (WHERE NOT ({src} IS NULL OR trim({src}, ' ') = '') AND ({cleaned}) IS NULL) AS BIGINT) AS rejected "
+    f"FROM corrected WHERE {_KEYED_WHERE}"
+    for src, cleaned, _ in _SCORECARD
+)
+
+# ---------------------------------------------------------------------------------------------
+# Refresh summaries: the row counts the refresh jobs report.
+
+_SILVER_KEY_IS_PRIMARY = (
+    "(SELECT COUNT(*) = COUNT(DISTINCT cleaned_record_uuid) AND COUNT(cleaned_record_uuid) = COUNT(*) FROM silver)"
+)
+
+SILVER_REFRESH = _GOLD_PREFIX + f"""
+SELECT table_name, row_count FROM (
+  SELECT 'silver_cleaned_customers' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM silver
+  UNION ALL SELECT 'silver_exploded_payment_history', CAST(COUNT(*) AS BIGINT) FROM payments
+  UNION ALL SELECT 'silver_services_list', CAST(COUNT(*) AS BIGINT) FROM services
+  UNION ALL SELECT 'silver_customers_full', CAST(COUNT(*) AS BIGINT) FROM full_rows
+) WHERE {_SILVER_KEY_IS_PRIMARY}"""
+
+GOLD_REFRESH = _GOLD_PREFIX + "\n" + "\nUNION ALL\n".join(
+    f"SELECT 'gold_{t}' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM {t}"
+    for t in (
+        "customer_summary",
+        "services_summary",
+        "revenue_summary",
+        "payment_behavior",
+        "acquisition_trends",
+        "customer_distribution_location",
+    )
+)
