@@ -267,7 +267,8 @@ class CustomerJobs:
 
     def check_suite_report(self, spark, base):
         """Run all 18 assertions and store the report; returns the stored report."""
-        return R.store_quality_report(self.store(spark, "check_suite_report"), self.gold(spark, base))
+        store = self.store(spark, "check_suite_report")
+        return R.store_quality_report(store, Gold(R.materialized(store, self.silver(spark, base))))
 
     def check_suite(self, spark, base):
         """The check-suite report without storing it."""
@@ -347,10 +348,12 @@ class CustomerJobs:
             return spark.createDataFrame([], "table_name string, row_count bigint")
 
     def gold_refresh(self, spark, base):
-        return R.refresh_gold(self.store(spark, "gold_refresh"), self.gold(spark, base))
+        store = self.store(spark, "gold_refresh")
+        return R.refresh_gold(store, Gold(R.materialized(store, self.silver(spark, base))))
 
     def insights_report(self, spark, base):
-        return R.store_insights(self.store(spark, "insights_report"), self.gold(spark, base))
+        store = self.store(spark, "insights_report")
+        return R.store_insights(store, Gold(R.materialized(store, self.silver(spark, base))))
 
     # -- file inputs -----------------------------------------------------------------------------
     def ingest_json(self, spark: SparkSession, raw_path: str, multiline: bool = False) -> DataFrame:

@@ -24,7 +24,7 @@ from ledgerline.plans import insights
 from ledgerline.plans.gold import Gold
 from ledgerline.plans.params import RunParams
 from ledgerline.plans.quality_checks import SUITE_RULES, suite_tables
-from ledgerline.plans.silver import KEY, Silver, customers_full, payment_rows, service_lists
+from ledgerline.plans.silver import KEY, SILVER_COLUMNS, Silver, customers_full, payment_rows, service_lists
 from ledgerline.sources.store import TableStore
 
 SILVER_TABLES = (
@@ -85,6 +85,27 @@ class StoredSilver(Silver):
         self.__dict__["full"] = store.read("silver", "silver_customers_full")
 
 
+def materialized(store: TableStore, silver: Silver) -> Silver:
+    """The run's silver layer re-based on one stored table of weighted record rows.
+
+    Jobs that store many tables from the same silver rows (gold refresh, the insight report, the
+    check suite) write the weighted record rows once to the store and derive everything from
+    that table: cleaning and JSON parsing run once per job instead of once per output, and the
+    lineage of every output starts at a stored table.
+    """
+    store.write(silver.weighted, "silver", "silver_weighted_records")
+    stored = store.read("silver", "silver_weighted_records").repartition(KEY)
+    base = Silver(silver.raw, silver.lookups, silver.params)
+    base.__dict__.update(
+        {
+            "weighted": stored,
+            "cleaned": stored.select(*SILVER_COLUMNS),
+            "keyed": stored.select(KEY, "payment_history", "contracted_services"),
+        }
+    )
+    return base
+
+
 def refresh_gold(store: TableStore, gold: Gold) -> DataFrame:
     """Replace the six gold tables built from ``gold``'s silver tables."""
     for name in GOLD_TABLES:
