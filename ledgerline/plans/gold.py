@@ -9,7 +9,7 @@ table and every business question reads the cleaned record rows with per-key wei
 a sum over the payment-grain summaries is a weighted sum over record rows, so no payment-grain
 rows are ever generated or shuffled for them.
 
-Aggregations by record key reuse the silver partitioning (no exchange). The month/operator and
+Aggregations by record key run on version rows (copies collapsed map-side) partitioned by key. The month/operator and
 country/city counts are distinct counts of record keys; the rows feeding them are de-duplicated
 inside the key partitioning first, so only small partial counts cross the network.
 """
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.dates import year_month
 from ledgerline.functions.numbers import MONEY_SUM
 from ledgerline.plans.params import RunParams
-from ledgerline.plans.silver import KEY, Silver, payment_summary_columns
+from ledgerline.plans.silver import KEY, Silver, payment_summary_columns, version_counts
 
 SUMMARY_COLUMNS = (
     "cleaned_record_uuid",
@@ -73,7 +73,7 @@ def revenue_summary(weighted: DataFrame) -> DataFrame:
     partitioning with no exchange.
     """
     agg = weighted.groupBy(*REVENUE_KEYS).agg(
-        F.count("*").alias("__n"),
+        F.sum("copies").alias("__n"),
         F.max("key_revenue").alias("__revenue"),
         F.max("key_positive").alias("__positive"),
     )
@@ -90,15 +90,18 @@ def revenue_summary(weighted: DataFrame) -> DataFrame:
 def payment_behavior(records: DataFrame, params: RunParams) -> DataFrame:
     """Pending and problem (late or failed) payment counts and the amount total per record key.
 
-    Each row's payment history is summarised inside the row; rows are then summed per key in
-    the key partitioning, and keys without any payment are left out.
+    Rows agreeing on key and payment history are collapsed first; each distinct history is
+    summarised inside the row and multiplied by its copies, then summed per key (combining
+    map-side). Keys without any payment are left out.
     """
-    per_row = payment_summary_columns(records.select(KEY, "payment_history"), "payment_history", params)
+    versions = version_counts(records, (KEY, "payment_history"))
+    per_row = payment_summary_columns(versions, "payment_history", params)
+    c = F.col("copies")
     per_key = per_row.groupBy(KEY).agg(
-        F.sum("payments").alias("__payments"),
-        F.sum("pending_payments").alias("pending_payments"),
-        F.sum("problem_payments").alias("problem_payments"),
-        F.sum("total_paid").cast(MONEY_SUM).alias("total_paid"),
+        F.sum(F.col("payments") * c).alias("__payments"),
+        F.sum(F.col("pending_payments") * c).alias("pending_payments"),
+        F.sum(F.col("problem_payments") * c).alias("problem_payments"),
+        F.sum(F.col("total_paid") * c).cast(MONEY_SUM).alias("total_paid"),
     )
     return per_key.filter(F.col("__payments") > 0).drop("__payments")
 

@@ -54,13 +54,14 @@ def revenue_by_country(g: Gold) -> DataFrame:
 
 
 def _summary_revenue_rows(g: Gold) -> DataFrame:
-    """Each record row's share of the revenue-to-summary join: key rows x weight x key revenue.
+    """Each record row's share of the revenue-to-summary join: key rows x weight x key revenue
+    (times the version's copies).
 
     Joining a key's revenue rows (summing to rows x revenue) to its summary rows (rows x weight
     of them) counts the key's revenue rows x weight times per summary row of the record.
     """
     w = g.weighted
-    share = (F.col("key_rows") * F.col("weight") * F.col("key_revenue")).cast("decimal(38,2)")
+    share = (F.col("key_rows") * F.col("weight") * F.col("copies") * F.col("key_revenue")).cast("decimal(38,2)")
     return w.select(
         F.col("cleaned_country").alias("country"),
         F.col("cleaned_operator").alias("operator"),
@@ -99,7 +100,8 @@ def customers_by_country(g: Gold) -> DataFrame:
 def _avg_age(g: Gold, *keys: str) -> DataFrame:
     age = F.col("cleaned_age")
     agg = g.weighted.groupBy(*keys).agg(
-        F.sum(age * F.col("weight")).alias("s"), F.sum(F.when(age.isNotNull(), F.col("weight"))).alias("n")
+        F.sum(age * F.col("weight") * F.col("copies")).alias("s"),
+        F.sum(F.when(age.isNotNull(), F.col("weight") * F.col("copies"))).alias("n"),
     )
     return agg.select(*keys, rounded_mean(F.col("s"), F.col("n"), 1, "decimal(10,1)").alias("avg_age"))
 
@@ -185,7 +187,8 @@ def credit_score_vs_problem_payments(g: Gold, k: int = 10) -> DataFrame:
     """
     paying = g.weighted.filter(F.col("key_payments") > 0)
     agg = paying.groupBy("cleaned_credit_score").agg(
-        F.sum(F.col("key_problems") * F.col("weight")).alias("s"), F.sum("weight").alias("n")
+        F.sum(F.col("key_problems") * F.col("weight") * F.col("copies")).alias("s"),
+        F.sum(F.col("weight") * F.col("copies")).alias("n"),
     )
     out = agg.select(
         "cleaned_credit_score", rounded_mean(F.col("s"), F.col("n"), 2, "decimal(20,2)").alias("avg_problem_payments")

@@ -4,9 +4,9 @@ The silver table keeps every bronze row, so a record key can carry exact copies
 versions. ``dedupe_outcomes`` collapses copies and sets aside conflicting keys; ``customer_360``
 then gives one row per uniquely identified record with its services and payment summary.
 
-All per-key work runs inside the silver partitioning by record key: the version aggregation and
-the per-key window need no exchange, and the payment summary of a single version is computed
-inside the row with array functions, so no payment rows are generated or shuffled.
+Copies are collapsed first (a map-side-combined aggregation over all columns), so per-key work
+sees a key's few versions however many copies it has; the payment summary of a single version is
+computed inside the row with array functions, so no payment rows are generated or shuffled.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from ledgerline.functions.dates import year_month
 from ledgerline.functions.numbers import MONEY_SUM, rounded_ratio
 from ledgerline.plans.insights import age_band
 from ledgerline.plans.params import RunParams
-from ledgerline.plans.silver import KEY, SILVER_COLUMNS, payment_summary_columns, with_row_service_list
+from ledgerline.plans.silver import KEY, SILVER_COLUMNS, payment_summary_columns, version_counts, with_row_service_list
 
 CUSTOMER_360_ATTRIBUTES = (
     "cleaned_record_uuid",
@@ -42,7 +42,7 @@ CUSTOMER_360_ATTRIBUTES = (
 def versions(cleaned: DataFrame) -> DataFrame:
     """Distinct versions (all 23 columns equal, NULL equal to NULL) with ``copies`` per version and
     ``key_copies`` / ``key_versions`` per record key."""
-    per_version = cleaned.groupBy(*SILVER_COLUMNS).agg(F.count("*").alias("copies"))
+    per_version = version_counts(cleaned)
     by_key = Window.partitionBy(KEY)
     return per_version.withColumns(
         {"key_copies": F.sum("copies").over(by_key), "key_versions": F.count("*").over(by_key)}
@@ -51,8 +51,7 @@ def versions(cleaned: DataFrame) -> DataFrame:
 
 def dedupe_outcomes(cleaned: DataFrame) -> DataFrame:
     """One row per record key: copies, distinct versions and 'kept' or 'quarantined'."""
-    v = versions(cleaned)
-    per_key = v.groupBy(KEY).agg(F.sum("copies").alias("copies"), F.count("*").alias("versions"))
+    per_key = version_counts(cleaned).groupBy(KEY).agg(F.sum("copies").alias("copies"), F.count("*").alias("versions"))
     return per_key.withColumn("outcome", F.when(F.col("versions") == 1, "kept").otherwise("quarantined"))
 
 

@@ -24,7 +24,7 @@ from ledgerline.plans import insights
 from ledgerline.plans.gold import Gold
 from ledgerline.plans.params import RunParams
 from ledgerline.plans.quality_checks import SUITE_RULES, suite_tables
-from ledgerline.plans.silver import KEY, SILVER_COLUMNS, Silver, customers_full, payment_rows, service_lists
+from ledgerline.plans.silver import KEY, SILVER_COLUMNS, Silver, customers_full, payment_rows, service_lists, version_counts
 from ledgerline.sources.store import TableStore
 
 SILVER_TABLES = (
@@ -66,10 +66,10 @@ def refresh_silver(store: TableStore, silver: Silver) -> DataFrame:
             f"{check['duplicate_keys']} repeated keys; silver tables left unchanged"
         )
     store.write(silver.cleaned, "silver", "silver_cleaned_customers")
-    stored = store.read("silver", "silver_cleaned_customers").repartition(KEY)
+    stored = store.read("silver", "silver_cleaned_customers")
     store.write(payment_rows(stored, silver.params), "silver", "silver_exploded_payment_history")
     store.write(service_lists(stored), "silver", "silver_services_list")
-    store.write(customers_full(stored, silver.params), "silver", "silver_customers_full")
+    store.write(customers_full(version_counts(stored), silver.params), "silver", "silver_customers_full")
     return _counts(store, "silver", SILVER_TABLES)
 
 
@@ -86,23 +86,19 @@ class StoredSilver(Silver):
 
 
 def materialized(store: TableStore, silver: Silver) -> Silver:
-    """The run's silver layer re-based on one stored table of weighted record rows.
+    """The run's silver layer re-based on stored tables.
 
     Jobs that store many tables from the same silver rows (gold refresh, the insight report, the
-    check suite) write the weighted record rows once to the store and derive everything from
-    that table: cleaning and JSON parsing run once per job instead of once per output, and the
-    lineage of every output starts at a stored table.
+    check suite) write the cleaned records and the weighted record rows once and derive every
+    output from those stored tables: cleaning and JSON parsing run once per job instead of once
+    per output, and the lineage of every output starts at a stored table.
     """
-    store.write(silver.weighted, "silver", "silver_weighted_records")
-    stored = store.read("silver", "silver_weighted_records").repartition(KEY)
+    store.write(silver.cleaned, "silver", "silver_cleaned_customers")
+    cleaned = store.read("silver", "silver_cleaned_customers")
     base = Silver(silver.raw, silver.lookups, silver.params)
-    base.__dict__.update(
-        {
-            "weighted": stored,
-            "cleaned": stored.select(*SILVER_COLUMNS),
-            "keyed": stored.select(KEY, "payment_history", "contracted_services"),
-        }
-    )
+    base.__dict__.update({"cleaned": cleaned, "keyed": cleaned.select(KEY, "payment_history", "contracted_services")})
+    store.write(base.weighted, "silver", "silver_weighted_records")
+    base.__dict__["weighted"] = store.read("silver", "silver_weighted_records")
     return base
 
 

@@ -1,13 +1,11 @@
 """The four silver tables.
 
-Plan shape: the bronze rows with a usable key are hash-partitioned once by the record key; every
-silver table is then derived from that one partitioning. Cleaning and the lookup joins (broadcast)
-run pipelined after the shuffle, so the per-row JSON and regex work is spread over all
-partitions. The payment rows are generated from the same partitions, the per-key service lists
-group without another exchange, and the record-to-payment join is evaluated inside the key
-partitions by a window over the key, without a join. Record keys are near-unique (a few copies at most), so the
-partitioning cannot be skewed by a hot key; the hot corporate account shares a customer id, not
-a record key.
+Plan shape: cleaning, the lookup joins (broadcast) and the payment rows are computed in the scan's
+partitions, with no exchange. Per-key tables start from version rows: the silver rows are
+collapsed into distinct versions with a copy count, an aggregation that combines map-side, so a
+group of copies however large crosses the network as one row per task. Only those version rows
+are exchanged by record key, where a window over the key sees a key's few versions; the
+record-to-payment join is evaluated there without a join.
 """
 
 from __future__ import annotations
@@ -65,6 +63,9 @@ SILVER_COLUMNS = (
 
 PAYMENT_COLUMNS = ("payment_date", "payment_status", "payment_amount")
 
+# Columns the weighted record rows carry: the summary attributes and the two nested texts.
+WEIGHTED_COLUMNS = SILVER_COLUMNS[:11] + ("contracted_services", "payment_history")
+
 # Numeric columns read with a 0.0 default: (bronze column, silver column).
 NUMERIC_DEFAULTS = (
     ("monthly_data_gb", "cleaned_monthly_data_gb"),
@@ -95,10 +96,25 @@ def clean_scalar_columns(df: DataFrame, params: RunParams) -> DataFrame:
     return df.withColumns(cols)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster by record key when the input has fewer partitions than cores.
+
+    A large input is already split into many scan tasks and is left as it is; a small input
+    stored as one file (one row group) would otherwise be cleaned by a single task. Hashing the
+    key keeps the spread deterministic and lets the per-key aggregations reuse it.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores, KEY) if df.rdd.getNumPartitions() < cores else df
+
+
 def keyed_records(raw: DataFrame, partition: bool = True) -> DataFrame:
-    """Bronze rows with a usable key, the key renamed, hash-partitioned by it when ``partition``."""
+    """Bronze rows with a usable key, the key renamed; with ``partition`` small inputs are spread.
+
+    Rows are not partitioned by the key: a key or a group of copies may be hot, so per-key work
+    starts from ``version_counts``, which collapses copies before any exchange by key.
+    """
     keyed = clean_record_key(raw, "record_uuid", KEY)
-    return keyed.repartition(KEY) if partition else keyed
+    return spread(keyed) if partition else keyed
 
 
 def clean_keyed(keyed: DataFrame, lookups: Lookups, params: RunParams) -> DataFrame:
@@ -110,8 +126,8 @@ def clean_keyed(keyed: DataFrame, lookups: Lookups, params: RunParams) -> DataFr
 def cleaned_records(raw: DataFrame, lookups: Lookups, params: RunParams, partition: bool = True) -> DataFrame:
     """The cleaned customer-record table: one typed row per bronze row with a usable key.
 
-    Repeated keys and repeated rows stay (no de-duplication). With ``partition`` the rows are
-    hash-partitioned by the record key before cleaning.
+    Repeated keys and repeated rows stay (no de-duplication). With ``partition`` a small input is
+    spread over the cluster before cleaning.
     """
     return clean_keyed(keyed_records(raw, partition), lookups, params)
 
@@ -144,17 +160,35 @@ def with_row_service_list(records: DataFrame) -> DataFrame:
     return named.withColumn("__row_services", joined_or_null(F.col("__names"))).drop("__names")
 
 
+def version_counts(rows: DataFrame, columns: tuple[str, ...] = SILVER_COLUMNS) -> DataFrame:
+    """Distinct combinations of ``columns`` (NULL equal to NULL) with their ``copies``.
+
+    The aggregation combines map-side, so a group of copies, however large, leaves each task as
+    one row; per-key work downstream runs on these version rows, each standing for ``copies``
+    rows. Pass only the columns a table needs: rows that agree on them are interchangeable.
+    """
+    return rows.groupBy(*columns).agg(F.count("*").alias("copies"))
+
+
+def _lists_with_copies(lists: Column) -> Column:
+    """Expand collected (list, copies) pairs into the multiset of per-row service lists."""
+    return F.flatten(F.transform(lists, lambda p: F.array_repeat(p["list"], p["copies"].cast("int"))))
+
+
 def service_lists(records: DataFrame) -> DataFrame:
     """One row per record key with at least one usable service: the ', '-joined list.
 
     A key held by several rows joins the lists of all its rows, taken in text order so the
     result does not depend on how rows arrive. ``records`` needs only the key and the stored
-    ``contracted_services`` text. Keys without services are dropped after the aggregation, so
-    the parsing runs once, inside the key partitions.
+    ``contracted_services`` text; rows agreeing on both are collapsed first.
     """
-    per_row = with_row_service_list(records.select(KEY, "contracted_services"))
-    per_key = per_row.groupBy(KEY).agg(F.collect_list("__row_services").alias("__lists"))
-    return per_key.filter(F.size("__lists") > 0).select(KEY, _joined_service_lists(F.col("__lists")).alias("services_list"))
+    versions = version_counts(records, (KEY, "contracted_services"))
+    per_row = with_row_service_list(versions)
+    listed = per_row.filter(F.col("__row_services").isNotNull())
+    per_key = listed.groupBy(KEY).agg(
+        F.collect_list(F.struct(F.col("__row_services").alias("list"), F.col("copies").alias("copies"))).alias("__lists")
+    )
+    return per_key.select(KEY, _joined_service_lists(_lists_with_copies(F.col("__lists"))).alias("services_list"))
 
 
 def payment_fields(exploded: DataFrame, keep: tuple[str, ...], params: RunParams, element: str = "__e") -> DataFrame:
@@ -176,30 +210,43 @@ def payment_fields(exploded: DataFrame, keep: tuple[str, ...], params: RunParams
     )
 
 
-def customers_full(records: DataFrame, params: RunParams) -> DataFrame:
+def customers_full(versions: DataFrame, params: RunParams) -> DataFrame:
     """Every record row with every payment of its key (one row per payment, or one NULL-payment
     row), and its key's service list.
 
     This is the left join of the records to their payments and service lists on the record key,
-    computed without joining: within the key partitioning, a window over the key gathers the
-    key's payment histories and service lists (a handful of rows per key), and each row then
-    generates its payment rows. No payment row is shuffled or sorted.
+    computed without joining: a window over the key gathers the key's versions' payment
+    histories and service lists with their copy counts (a handful of versions per key), each
+    version generates the payments of its key, and the result is repeated once per copy.
     """
     by_key = Window.partitionBy(KEY)
-    gathered = with_row_service_list(records).withColumns(
+    gathered = with_row_service_list(versions).withColumns(
         {
-            "__histories": F.collect_list("payment_history").over(by_key),
-            "__services": F.collect_list("__row_services").over(by_key),
+            "__histories": F.collect_list(
+                F.struct(F.col("payment_history").alias("h"), F.col("copies").alias("copies"))
+            ).over(by_key),
+            "__services": F.collect_list(
+                F.when(
+                    F.col("__row_services").isNotNull(),
+                    F.struct(F.col("__row_services").alias("list"), F.col("copies").alias("copies")),
+                )
+            ).over(by_key),
         }
     )
     elements = F.flatten(
-        F.transform("__histories", lambda h: F.coalesce(json_array(h), F.array().cast("array<variant>")))
+        F.transform(
+            "__histories",
+            lambda p: F.flatten(
+                F.array_repeat(F.coalesce(json_array(p["h"]), F.array().cast("array<variant>")), p["copies"].cast("int"))
+            ),
+        )
     )
     exploded = gathered.select(
         *SILVER_COLUMNS,
-        _joined_service_lists(F.col("__services")).alias("services_list"),
-        F.explode_outer(elements).alias("__e"),
-    )
+        _joined_service_lists(_lists_with_copies(F.col("__services"))).alias("services_list"),
+        F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))).alias("__copy"),
+        elements.alias("__elements"),
+    ).select(*SILVER_COLUMNS, "services_list", F.explode_outer("__elements").alias("__e"))
     full = payment_fields(exploded, (*SILVER_COLUMNS, "services_list"), params)
     return full.select(*SILVER_COLUMNS, *PAYMENT_COLUMNS, "services_list")
 
@@ -250,34 +297,43 @@ def payment_summary_columns(df: DataFrame, history: str, params: RunParams) -> D
 
 
 
-def weighted_records(records: DataFrame, params: RunParams) -> DataFrame:
-    """Cleaned record rows with the per-key facts that summarise the joined table without building it.
+def weighted_records(versions: DataFrame, params: RunParams) -> DataFrame:
+    """Version rows with the per-key facts that summarise the joined table without building it.
 
-    Adds, per row, its own payment summary and service list, and per record key (a window over
-    the key, inside the key partitioning): ``key_rows`` (rows holding the key), ``key_payments``,
+    ``versions`` are distinct silver rows, or distinct combinations of the columns a caller
+    needs (``WEIGHTED_COLUMNS`` at least), with ``copies`` (see ``version_counts``). Adds, per
+    version, its own payment summary, and per record key (a window over the key, which sees the
+    key's few versions, not its copies): ``key_rows`` (rows holding the key), ``key_payments``,
     ``key_positive``, ``key_pending``, ``key_problems``, ``key_revenue`` (the amount total of all
     the key's payments), ``key_services`` (the key's service list) and ``weight``, the number of
     rows each record row has in the joined table: ``max(1, key_payments)``.
 
     The joined table pairs every row of a key with every payment of that key, so any sum over it
-    is a weighted sum over these rows; aggregations use that instead of generating payment rows.
+    is a sum over these version rows weighted by ``weight * copies``; aggregations use that
+    instead of generating payment rows.
     """
-    summarized = payment_summary_columns(with_row_service_list(records), "payment_history", params)
+    summarized = payment_summary_columns(with_row_service_list(versions), "payment_history", params)
     by_key = Window.partitionBy(KEY)
+    copies = F.col("copies")
     keyed = summarized.withColumns(
         {
-            "key_rows": F.count("*").over(by_key),
-            "key_payments": F.sum("payments").over(by_key),
-            "key_positive": F.sum("positive_payments").over(by_key),
-            "key_pending": F.sum("pending_payments").over(by_key),
-            "key_problems": F.sum("problem_payments").over(by_key),
-            "key_revenue": F.sum("total_paid").over(by_key).cast(MONEY_SUM),
-            "__service_lists": F.collect_list("__row_services").over(by_key),
+            "key_rows": F.sum(copies).over(by_key),
+            "key_payments": F.sum(F.col("payments") * copies).over(by_key),
+            "key_positive": F.sum(F.col("positive_payments") * copies).over(by_key),
+            "key_pending": F.sum(F.col("pending_payments") * copies).over(by_key),
+            "key_problems": F.sum(F.col("problem_payments") * copies).over(by_key),
+            "key_revenue": F.sum(F.col("total_paid") * copies).over(by_key).cast(MONEY_SUM),
+            "__service_lists": F.collect_list(
+                F.when(
+                    F.col("__row_services").isNotNull(),
+                    F.struct(F.col("__row_services").alias("list"), copies.alias("copies")),
+                )
+            ).over(by_key),
         }
     )
     return keyed.withColumns(
         {
-            "key_services": _joined_service_lists(F.col("__service_lists")),
+            "key_services": _joined_service_lists(_lists_with_copies(F.col("__service_lists"))),
             "weight": F.greatest(F.col("key_payments"), F.lit(1)).cast("long"),
         }
     ).drop("__service_lists", "__row_services")
@@ -287,7 +343,9 @@ def weighted_records(records: DataFrame, params: RunParams) -> DataFrame:
 class Silver:
     """The silver tables of one run, built lazily from bronze rows and the lookups.
 
-    All four derive from one hash partitioning of the keyed bronze rows by record key.
+    Row-level tables (cleaned records, payment rows) are computed in the scan's partitions with
+    no exchange; per-key tables start from the version rows, which collapse copies map-side
+    before the only exchange by record key.
     """
 
     raw: DataFrame
@@ -306,14 +364,18 @@ class Silver:
     def payments(self) -> DataFrame:
         return payment_rows(self.keyed, self.params)
 
+    @cached_property
+    def versions(self) -> DataFrame:
+        return version_counts(self.cleaned)
+
     @cached_property
     def services(self) -> DataFrame:
         return service_lists(self.keyed)
 
     @cached_property
     def full(self) -> DataFrame:
-        return customers_full(self.cleaned, self.params)
+        return customers_full(self.versions, self.params)
 
     @cached_property
     def weighted(self) -> DataFrame:
-        return weighted_records(self.cleaned, self.params)
+        return weighted_records(version_counts(self.cleaned, WEIGHTED_COLUMNS), self.params)

@@ -39,7 +39,8 @@ UNIQUE_ROWS = [
 
 def test_joined_table_rows_equal_weights(spark, data_dir, params):
     s = Silver(spark.read.parquet(f"{data_dir}/odd/raw_customers.parquet"), load_lookups(spark, f"{data_dir}/odd"), params)
-    assert s.full.count() == s.weighted.agg(F.sum("weight")).first()[0]
+    assert s.full.count() == s.weighted.agg(F.sum(F.col("weight") * F.col("copies"))).first()[0]
+    assert s.cleaned.count() == s.weighted.agg(F.sum("copies")).first()[0]
 
 
 def test_revenue_totals_agree_on_unique_keys(spark, data_dir, params):
