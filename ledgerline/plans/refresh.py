@@ -24,7 +24,7 @@ from ledgerline.plans import insights
 from ledgerline.plans.gold import Gold
 from ledgerline.plans.params import RunParams
 from ledgerline.plans.quality_checks import SUITE_RULES, suite_tables
-from ledgerline.plans.silver import KEY, SILVER_COLUMNS, Silver, customers_full, payment_rows, service_lists, version_counts
+from ledgerline.plans.silver import KEY, Silver, customers_full, payment_rows, service_lists, version_counts
 from ledgerline.sources.store import TableStore
 
 SILVER_TABLES = (
