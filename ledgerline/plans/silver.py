@@ -3,9 +3,10 @@
 Plan shape: cleaning, the lookup joins (broadcast) and the payment rows are computed in the scan's
 partitions, with no exchange. Per-key tables start from version rows: the silver rows are
 collapsed into distinct versions with a copy count, an aggregation that combines map-side, so a
-group of copies however large crosses the network as one row per task. Only those version rows
-are exchanged by record key, where a window over the key sees a key's few versions; the
-record-to-payment join is evaluated there without a join.
+group of copies however large crosses the network as one row per task. Per-key facts are
+aggregations by key joined back to the version rows, so a key holding many rows is split by
+adaptive skew-join handling instead of landing in one task; the record-to-payment join is
+evaluated without joining payment rows.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from dataclasses import dataclass
 from decimal import Decimal
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import clean_date
@@ -210,29 +211,38 @@ def payment_fields(exploded: DataFrame, keep: tuple[str, ...], params: RunParams
     )
 
 
+def _key_service_lists(rows: DataFrame) -> DataFrame:
+    """(key, __lists): each key's distinct per-row service lists with their copy counts.
+
+    Identical lists of a key are summed before they are collected, so the collected array is
+    bounded by the key's distinct lists, not by its rows.
+    """
+    listed = rows.filter(F.col("__row_services").isNotNull())
+    per_list = listed.groupBy(KEY, "__row_services").agg(F.sum("copies").alias("__copies"))
+    return per_list.groupBy(KEY).agg(
+        F.collect_list(F.struct(F.col("__row_services").alias("list"), F.col("__copies").alias("copies"))).alias(
+            "__lists"
+        )
+    )
+
+
 def customers_full(versions: DataFrame, params: RunParams) -> DataFrame:
     """Every record row with every payment of its key (one row per payment, or one NULL-payment
     row), and its key's service list.
 
-    This is the left join of the records to their payments and service lists on the record key,
-    computed without joining: a window over the key gathers the key's versions' payment
-    histories and service lists with their copy counts (a handful of versions per key), each
-    version generates the payments of its key, and the result is repeated once per copy.
+    This is the left join of the records to their payments and service lists on the record key.
+    Each key's distinct payment histories and service lists are aggregated by key with their copy
+    counts (bounded by the key's distinct texts, not its rows) and joined back to the version
+    rows; each version then generates its key's payments and is repeated once per copy.
     """
-    by_key = Window.partitionBy(KEY)
-    gathered = with_row_service_list(versions).withColumns(
-        {
-            "__histories": F.collect_list(
-                F.struct(F.col("payment_history").alias("h"), F.col("copies").alias("copies"))
-            ).over(by_key),
-            "__services": F.collect_list(
-                F.when(
-                    F.col("__row_services").isNotNull(),
-                    F.struct(F.col("__row_services").alias("list"), F.col("copies").alias("copies")),
-                )
-            ).over(by_key),
-        }
+    rows = with_row_service_list(versions)
+    per_history = rows.groupBy(KEY, "payment_history").agg(F.sum("copies").alias("__copies"))
+    histories = per_history.groupBy(KEY).agg(
+        F.collect_list(F.struct(F.col("payment_history").alias("h"), F.col("__copies").alias("copies"))).alias(
+            "__histories"
+        )
     )
+    gathered = rows.join(histories, KEY).join(_key_service_lists(rows), KEY, "left")
     elements = F.flatten(
         F.transform(
             "__histories",
@@ -241,9 +251,10 @@ def customers_full(versions: DataFrame, params: RunParams) -> DataFrame:
             ),
         )
     )
+    lists = F.coalesce(_lists_with_copies(F.col("__lists")), F.array())
     exploded = gathered.select(
         *SILVER_COLUMNS,
-        _joined_service_lists(_lists_with_copies(F.col("__services"))).alias("services_list"),
+        _joined_service_lists(lists).alias("services_list"),
         F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))).alias("__copy"),
         elements.alias("__elements"),
     ).select(*SILVER_COLUMNS, "services_list", F.explode_outer("__elements").alias("__e"))
@@ -302,41 +313,38 @@ def weighted_records(versions: DataFrame, params: RunParams) -> DataFrame:
 
     ``versions`` are distinct silver rows, or distinct combinations of the columns a caller
     needs (``WEIGHTED_COLUMNS`` at least), with ``copies`` (see ``version_counts``). Adds, per
-    version, its own payment summary, and per record key (a window over the key, which sees the
-    key's few versions, not its copies): ``key_rows`` (rows holding the key), ``key_payments``,
-    ``key_positive``, ``key_pending``, ``key_problems``, ``key_revenue`` (the amount total of all
-    the key's payments), ``key_services`` (the key's service list) and ``weight``, the number of
-    rows each record row has in the joined table: ``max(1, key_payments)``.
+    version, its own payment summary, and per record key: ``key_rows`` (rows holding the key),
+    ``key_payments``, ``key_positive``, ``key_pending``, ``key_problems``, ``key_revenue`` (the
+    amount total of all the key's payments), ``key_services`` (the key's service list) and
+    ``weight``, the number of rows each record row has in the joined table:
+    ``max(1, key_payments)``.
+
+    The per-key facts are aggregations by key (combined map-side) joined back to the version
+    rows; a key holding a large share of the rows is split by adaptive skew-join handling
+    rather than sent to one task, as a window over the key would be.
 
     The joined table pairs every row of a key with every payment of that key, so any sum over it
     is a sum over these version rows weighted by ``weight * copies``; aggregations use that
     instead of generating payment rows.
     """
     summarized = payment_summary_columns(with_row_service_list(versions), "payment_history", params)
-    by_key = Window.partitionBy(KEY)
     copies = F.col("copies")
-    keyed = summarized.withColumns(
-        {
-            "key_rows": F.sum(copies).over(by_key),
-            "key_payments": F.sum(F.col("payments") * copies).over(by_key),
-            "key_positive": F.sum(F.col("positive_payments") * copies).over(by_key),
-            "key_pending": F.sum(F.col("pending_payments") * copies).over(by_key),
-            "key_problems": F.sum(F.col("problem_payments") * copies).over(by_key),
-            "key_revenue": F.sum(F.col("total_paid") * copies).over(by_key).cast(MONEY_SUM),
-            "__service_lists": F.collect_list(
-                F.when(
-                    F.col("__row_services").isNotNull(),
-                    F.struct(F.col("__row_services").alias("list"), copies.alias("copies")),
-                )
-            ).over(by_key),
-        }
+    per_key = summarized.groupBy(KEY).agg(
+        F.sum(copies).alias("key_rows"),
+        F.sum(F.col("payments") * copies).alias("key_payments"),
+        F.sum(F.col("positive_payments") * copies).alias("key_positive"),
+        F.sum(F.col("pending_payments") * copies).alias("key_pending"),
+        F.sum(F.col("problem_payments") * copies).alias("key_problems"),
+        F.sum(F.col("total_paid") * copies).cast(MONEY_SUM).alias("key_revenue"),
     )
-    return keyed.withColumns(
+    lists = _key_service_lists(summarized)
+    joined = summarized.join(per_key, KEY).join(lists, KEY, "left")
+    return joined.withColumns(
         {
-            "key_services": _joined_service_lists(_lists_with_copies(F.col("__service_lists"))),
+            "key_services": _joined_service_lists(F.coalesce(_lists_with_copies(F.col("__lists")), F.array())),
             "weight": F.greatest(F.col("key_payments"), F.lit(1)).cast("long"),
         }
-    ).drop("__service_lists", "__row_services")
+    ).drop("__lists", "__row_services")
 
 
 @dataclass
