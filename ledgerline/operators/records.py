@@ -41,9 +41,10 @@ def unique_keys(lookup: DataFrame, key: str) -> DataFrame:
 
     Lookup keys are unique, so this changes no rows; stating it lets the optimizer drop the
     left join of a lookup whose mapped column a query does not use, together with the work of
-    preparing its join key.
+    preparing its join key. Lookups are small fixed reference tables, so the de-duplication runs
+    in one partition, without an exchange.
     """
-    return lookup.dropDuplicates([key])
+    return lookup.coalesce(1).dropDuplicates([key])
 
 
 def standardize_categories(df: DataFrame, lookups: Lookups) -> DataFrame:

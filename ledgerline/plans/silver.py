@@ -64,8 +64,8 @@ SILVER_COLUMNS = (
 
 PAYMENT_COLUMNS = ("payment_date", "payment_status", "payment_amount")
 
-# Columns the weighted record rows carry: the summary attributes and the two nested texts.
-WEIGHTED_COLUMNS = SILVER_COLUMNS[:11] + ("contracted_services", "payment_history")
+# Columns the weighted record rows carry: the customer summary's attributes.
+WEIGHTED_COLUMNS = SILVER_COLUMNS[:11]
 
 # Numeric columns read with a 0.0 default: (bronze column, silver column).
 NUMERIC_DEFAULTS = (
@@ -308,43 +308,55 @@ def payment_summary_columns(df: DataFrame, history: str, params: RunParams) -> D
 
 
 
-def weighted_records(versions: DataFrame, params: RunParams) -> DataFrame:
-    """Version rows with the per-key facts that summarise the joined table without building it.
+def key_payment_facts(records: DataFrame, params: RunParams) -> DataFrame:
+    """Per record key: rows holding it and the counts and amount total of all its payments.
 
-    ``versions`` are distinct silver rows, or distinct combinations of the columns a caller
-    needs (``WEIGHTED_COLUMNS`` at least), with ``copies`` (see ``version_counts``). Adds, per
-    version, its own payment summary, and per record key: ``key_rows`` (rows holding the key),
+    ``key_rows``, ``key_payments``, ``key_positive``, ``key_pending``, ``key_problems`` and
+    ``key_revenue``; keys without payments have zeros. Both aggregations combine map-side, so a
+    hot key costs one partial row per task.
+    """
+    rows = records.groupBy(KEY).agg(F.count("*").alias("key_rows"))
+    status = F.lower(F.col("payment_status"))
+    payments = payment_rows(records.select(KEY, "payment_history"), params).groupBy(KEY).agg(
+        F.count("*").alias("key_payments"),
+        F.count_if(F.col("payment_amount") > 0).alias("key_positive"),
+        F.count_if(status == "pending").alias("key_pending"),
+        F.count_if(status.isin("late", "failed")).alias("key_problems"),
+        F.sum("payment_amount").cast(MONEY_SUM).alias("key_revenue"),
+    )
+    zero = {c: 0 for c in ("key_payments", "key_positive", "key_pending", "key_problems")}
+    joined = rows.join(payments, KEY, "left").fillna(zero)
+    return joined.withColumn("key_revenue", F.coalesce(F.col("key_revenue"), F.lit(Decimal("0.00")).cast(MONEY_SUM)))
+
+
+def weighted_records(records: DataFrame, params: RunParams, columns: tuple[str, ...] = WEIGHTED_COLUMNS) -> DataFrame:
+    """Distinct record rows with the per-key facts that summarise the joined table without building it.
+
+    The rows are the distinct combinations of ``columns`` with their ``copies`` (see
+    ``version_counts``). Per record key they carry ``key_rows`` (rows holding the key),
     ``key_payments``, ``key_positive``, ``key_pending``, ``key_problems``, ``key_revenue`` (the
     amount total of all the key's payments), ``key_services`` (the key's service list) and
     ``weight``, the number of rows each record row has in the joined table:
     ``max(1, key_payments)``.
 
-    The per-key facts are aggregations by key (combined map-side) joined back to the version
-    rows; a key holding a large share of the rows is split by adaptive skew-join handling
-    rather than sent to one task, as a window over the key would be.
+    The per-key facts are aggregations by key (payments are generated from each row's history
+    and counted, combining map-side) joined back to the version rows; a key holding a large
+    share of the rows is split by adaptive skew-join handling rather than sent to one task.
 
     The joined table pairs every row of a key with every payment of that key, so any sum over it
-    is a sum over these version rows weighted by ``weight * copies``; aggregations use that
-    instead of generating payment rows.
+    is a sum over these rows weighted by ``weight * copies``; aggregations use that instead of
+    generating payment rows.
     """
-    summarized = payment_summary_columns(with_row_service_list(versions), "payment_history", params)
-    copies = F.col("copies")
-    per_key = summarized.groupBy(KEY).agg(
-        F.sum(copies).alias("key_rows"),
-        F.sum(F.col("payments") * copies).alias("key_payments"),
-        F.sum(F.col("positive_payments") * copies).alias("key_positive"),
-        F.sum(F.col("pending_payments") * copies).alias("key_pending"),
-        F.sum(F.col("problem_payments") * copies).alias("key_problems"),
-        F.sum(F.col("total_paid") * copies).cast(MONEY_SUM).alias("key_revenue"),
-    )
-    lists = _key_service_lists(summarized)
-    joined = summarized.join(per_key, KEY).join(lists, KEY, "left")
+    versions = version_counts(records, columns)
+    facts = key_payment_facts(records, params)
+    lists = _key_service_lists(with_row_service_list(version_counts(records, (KEY, "contracted_services"))))
+    joined = versions.join(facts, KEY).join(lists, KEY, "left")
     return joined.withColumns(
         {
             "key_services": _joined_service_lists(F.coalesce(_lists_with_copies(F.col("__lists")), F.array())),
             "weight": F.greatest(F.col("key_payments"), F.lit(1)).cast("long"),
         }
-    ).drop("__lists", "__row_services")
+    ).drop("__lists")
 
 
 @dataclass
@@ -386,4 +398,4 @@ class Silver:
 
     @cached_property
     def weighted(self) -> DataFrame:
-        return weighted_records(version_counts(self.cleaned, WEIGHTED_COLUMNS), self.params)
+        return weighted_records(self.cleaned, self.params)
