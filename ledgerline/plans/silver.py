@@ -102,10 +102,15 @@ def spread(df: DataFrame) -> DataFrame:
 
     A large input is already split into many scan tasks and is left as it is; a small input
     stored as one file (one row group) would otherwise be cleaned by a single task. Hashing the
-    key keeps the spread deterministic and lets the per-key aggregations reuse it.
+    key keeps the spread deterministic and lets the per-key aggregations reuse it. Sessions that
+    do not expose partition counts (remote clients) keep the input as it is.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, KEY) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores, KEY) if partitions < cores else df
 
 
 def keyed_records(raw: DataFrame, partition: bool = True) -> DataFrame:
