@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import quality_rules, simhash
+from ledgerline.llm import quality_rules, simhash, substrings
 from ledgerline.sources.tables import read_table
 
 
@@ -24,3 +24,9 @@ def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     """Every document's SimHash fingerprint and the smallest document id of its near-duplicate group."""
     found = simhash.near_duplicates(spark, read_table(spark, base, "documents").select("doc_id", "text"), carry=["doc_id"])
     return found.select("document.doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def repeated_passages_removed(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's words, how many lie in passages of an earlier document, and the digest of the rest."""
+    cut = substrings.without_repeats(read_table(spark, base, "documents").select("doc_id", "text"), carry=["doc_id"])
+    return cut.select("document.doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
