@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import quality_rules, simhash, substrings
+from ledgerline.llm import mixing, packing, quality_rules, simhash, substrings
 from ledgerline.sources.tables import read_table
 
 
@@ -30,3 +30,15 @@ def repeated_passages_removed(spark: SparkSession, base: str) -> DataFrame:
     """Every document's words, how many lie in passages of an earlier document, and the digest of the rest."""
     cut = substrings.without_repeats(read_table(spark, base, "documents").select("doc_id", "text"), carry=["doc_id"])
     return cut.select("document.doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def mixed_sources(spark: SparkSession, base: str) -> DataFrame:
+    """How many words a mix with source weights 5, 2, 1 takes of every document, and its source's target."""
+    mixed = mixing.mix(spark, read_table(spark, base, "documents"), carry=["doc_id"])
+    return mixed.select("document.doc_id", "size", "source_size", "target", "taken")
+
+
+def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 2,048 tokens, with a checksum of its ids."""
+    packed = packing.pack(read_table(spark, base, "documents").select("doc_id", "text"))
+    return packed.select("document.doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -27,3 +27,8 @@ def documents_of(rows: DataFrame, **replaced: Column) -> DataFrame:
     """The carried documents as a table again, with some columns replaced."""
     fields = rows.schema["document"].dataType.names
     return rows.select(*((replaced[c] if c in replaced else F.col("document").getField(c)).alias(c) for c in fields))
+
+
+def broadcast_if_small(table: DataFrame, most: int = 100_000) -> DataFrame:
+    """``table`` marked for broadcasting if it has at most ``most`` rows; otherwise Spark chooses the join."""
+    return F.broadcast(table) if table.limit(most + 1).count() <= most else table

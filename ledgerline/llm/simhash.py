@@ -178,20 +178,23 @@ def whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarra
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, shingle: int = 4, distance: int = 4, carry: list[str] | None = None) -> DataFrame:
-    """``document``, ``fingerprint`` (signed long) and ``component_id`` for every row of ``docs``.
+    """``document``, ``fingerprint`` (signed long), ``component`` and ``component_id`` for every row of ``docs``.
 
     A component holds the documents that links of at most ``distance`` differing bits connect,
-    directly or through others; its id is its smallest doc_id. Texts without words, null ones
+    directly or through others; ``component`` is one of its fingerprints and never null,
+    ``component_id`` its smallest doc_id. Texts without words, null ones
     too, have fingerprint zero and link like others. Repeated rows stay, each with its result. A
     component whose ids are all null has a null id.
     """
     checkpoint_root(spark)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = fingerprints(docs, shingle, carry).checkpoint()
+    rows = fingerprints(docs, shingle, ["doc_id"]).checkpoint()
     distinct = rows.groupBy(F.col("fingerprint").alias("node")).agg(F.min("document.doc_id").alias("first_id")).checkpoint()
     links = linked(distinct.select("node"), distance, partitions).checkpoint()
     joined = connected_components(spark, links.select("node"), links)
     named = distinct.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     ids = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    by_node = named.join(ids, "component").select(F.col("node").alias("fingerprint"), "component_id").checkpoint()
-    return rows.join(by_node, "fingerprint").select("document", "fingerprint", "component_id")
+    by_node = named.join(ids, "component").select(F.col("node").alias("fingerprint"), "component", "component_id").checkpoint()
+    if carry != ["doc_id"]:  # texts are hashed again rather than stored
+        rows = fingerprints(docs, shingle, carry)
+    return rows.join(by_node, "fingerprint").select("document", "fingerprint", "component", "component_id")
