@@ -5,10 +5,10 @@ Each function takes the session and a folder of Parquet tables and returns its f
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import mixing, packing, quality_rules, simhash, substrings
+from ledgerline.llm import languages, mixing, nearest_vectors, packing, quality_rules, quality_votes, simhash, substrings, toxicity
 from ledgerline.sources.tables import read_table
 
 
@@ -42,3 +42,34 @@ def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     """Where every piece of every document lies in training sequences of 2,048 tokens, with a checksum of its ids."""
     packed = packing.pack(read_table(spark, base, "documents").select("doc_id", "text"))
     return packed.select("document.doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def in_fold(folds: int, fold: int) -> Column:
+    """Whether a document belongs to a fold, by the checksum of its id; a null id belongs to none."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
+
+
+def toxic_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's probability of being toxic, learned from two thirds of the labels."""
+    docs, labels = read_table(spark, base, "documents"), read_table(spark, base, "labels")
+    scored = toxicity.score(docs, toxicity.fit(docs, labels.filter(~in_fold(3, 1))), ["doc_id"])
+    return scored.select("document.doc_id", "score").select("doc_id", in_fold(3, 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's language, learned from three quarters of the documents."""
+    docs = read_table(spark, base, "documents")
+    found = languages.identify(docs, languages.fit(docs.filter(~in_fold(4, 2))), ["doc_id"])
+    return found.select("document.doc_id", "lang_pred", "score", "rejected").select("doc_id", in_fold(4, 2).alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def voted_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's quality as its most similar labelled documents vote, from two thirds of the labels."""
+    docs, labels = read_table(spark, base, "documents"), read_table(spark, base, "labels")
+    scored = quality_votes.score(docs, quality_votes.fit(docs, labels.filter(~in_fold(3, 1))), carry=["doc_id"])
+    return scored.select("document.doc_id", "score").select("doc_id", in_fold(3, 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    return nearest_vectors.search(spark, read_table(spark, base, "embeddings"))
