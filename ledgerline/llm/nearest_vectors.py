@@ -102,7 +102,7 @@ def search(spark: SparkSession, vectors: DataFrame, every: int = 100, count: int
     checkpoint_root(spark)
     value = F.col("embedding")
     sound = F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(value, lambda x: x != 0)
-    usable = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), value.cast("array<double>").alias("embedding")).filter(F.col("vec_id").isNotNull() & F.coalesce(sound, F.lit(False)))
+    usable = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), value.alias("embedding")).filter(F.col("vec_id").isNotNull() & F.coalesce(sound, F.lit(False)))
     lengths = usable.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
     if lengths is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
@@ -138,7 +138,7 @@ def search(spark: SparkSession, vectors: DataFrame, every: int = 100, count: int
                 found.append((int(ids[at]), *closest(own[at], own[near][same], ids[near][same], int(ids[at]), count)))
             yield from found_rows(found).to_batches()
 
-    ordered = usable.mapInArrow(keyed, "curve int, key long, vec_id long, embedding array<double>").repartitionByRange(cells * CURVES, "curve", "key").sortWithinPartitions("curve", "key", "vec_id")
+    ordered = usable.mapInArrow(keyed, f"curve int, key long, vec_id long, embedding {usable.schema['embedding'].dataType.simpleString()}").repartitionByRange(cells * CURVES, "curve", "key").sortWithinPartitions("curve", "key", "vec_id")
     stored = ordered.withColumn("cell", F.spark_partition_id()).checkpoint()
     first = nearest(stored.select("curve", "vec_id", "embedding").mapInArrow(beside, FOUND), count).checkpoint()
 
@@ -147,8 +147,8 @@ def search(spark: SparkSession, vectors: DataFrame, every: int = 100, count: int
     asked = one_curve.filter(F.col("vec_id") % every == 0).select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query")).dropDuplicates(["query_id"]).join(reach, "query_id", "left")
     asked = asked.withColumn("reach", F.coalesce("reach", F.lit(float("inf"))))
     blocks = math.ceil(max(1, asked.count()) / QUERY_BLOCK)
-    used = [r["cell"] for r in one_curve.select("cell").distinct().collect()]
-    asked = asked.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks))).withColumn("cell", F.explode(F.array(*(F.lit(c) for c in used))))
+    last = one_curve.agg(F.max("cell")).first()[0]  # the first curve's ranges come first
+    asked = asked.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks))).withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(last))))
     searched = one_curve.select("cell", "vec_id", "embedding").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
 
     def in_cell(cell: pa.Table, queries: pa.Table) -> pa.Table:

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import languages, mixing, nearest_vectors, packing, quality_rules, quality_votes, simhash, substrings, toxicity
+from ledgerline.llm import languages, main_text, mixing, nearest_vectors, packing, quality_rules, quality_votes, simhash, substrings, toxicity
 from ledgerline.sources.tables import read_table
 
 
@@ -73,3 +73,9 @@ def voted_quality(spark: SparkSession, base: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one."""
     return nearest_vectors.search(spark, read_table(spark, base, "embeddings"))
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Every web page's main text and its length in characters."""
+    found = main_text.main_text(read_table(spark, base, "pages").select("page_id", "url", "html"))
+    return found.select("document.page_id", "document.url", "text", F.length("text").cast("long").alias("n_chars"))
