@@ -27,6 +27,10 @@ PAGES = (
     """<body><p>LINKS</p><div class="page"><div class="alert warning"><p>LONG</p></div><div class="text" data-main><h1>SHORT</h1><div>LONG</div><div>LONG LONG</div><div>SHORT</div><div>LONG</div><nav data-other>LINKS</nav><div class="ad" data-other><div>LONG</div></div></div>
     <div class="ads"><div>LONG</div></div><div class="replies comments"><div>LONG</div><div>SHORT</div></div><div class="footer">SHORT</div></div></body>""",
     """<body><div class="header">LINKS</div><div data-main><h1>SHORT</h1><p>LONG LONG</p><p>LONG</p><p>LONG LONG LONG</p><p>SHORT</p></div><form><label>SHORT</label><p>LONG</p></form><footer>SHORT</footer></body>""",
+    """<body><header>LINKS</header><article data-main><h1>SHORT</h1><p>SHORT</p><p>SHORT</p></article><footer>SHORT</footer></body>""",
+    """<body><nav>LINKS</nav><main><article class="post" data-main><h1>SHORT</h1><p>SHORT</p><div class="ad" data-other>SHORT</div><p>LONG</p><nav data-other>LINKS</nav></article></main><aside>SHORT</aside><footer>LINKS</footer></body>""",
+    """<body><div class="menu">LINKS</div><div class="article content" data-main><p>SHORT</p><p>SHORT</p><aside data-other>SHORT</aside></div><div class="comments"><p>SHORT</p><p>LONG</p></div><div class="ad">SHORT</div></body>""",
+    """<body><article data-main><h1>SHORT</h1><p>LONG</p><p>SHORT</p><div class="comments" data-other><p>SHORT</p><p>LONG</p></div></article><aside>LONG</aside></body>""",
     """<body data-main><h1>SHORT</h1><p>LONG</p><p>LONG LONG</p><p>LONG</p><p>SHORT</p></body>""",
 )
 

@@ -1,8 +1,9 @@
 """The main text of web pages by a tree-structured graphical model.
 
 Every block element of a page and every run of text between blocks is a node that is main or not.
-A node's own evidence is its tag, the words in its class, id and role, and for text its length and
-share of link text. Potentials between parent and child say how often main follows main. One pass
+A node's own evidence is the words in its class, id and role, and for text its length and share of
+link text. Potentials between parent and child say how often a child with that tag is main below a
+parent that is, and below one that is not. One pass
 of sum-product messages up the tree and one down give each node's marginal probability, so a short
 line counts as main in the middle of an article and not in a menu. Evidence and potentials are
 counted on labelled pages.
@@ -92,7 +93,7 @@ def tree(page: str) -> list[Node]:
                 if nodes[path[depth]].tag in within:
                     break
             words = {w for m in NAMES.finditer(match[4]) for w in PART.findall((m[1] or m[2] or m[3] or "").lower())} if "=" in match[4] else ()
-            nodes.append(Node(path[-1], tag, [f"<{tag}>", *sorted(words)], main="data-main" in match[4] or (nodes[path[-1]].main and "data-other" not in match[4])))
+            nodes.append(Node(path[-1], tag, sorted(words), main="data-main" in match[4] or (nodes[path[-1]].main and "data-other" not in match[4])))
             if tag != "hr":
                 path.append(len(nodes) - 1)
     if at < len(page):
@@ -114,20 +115,23 @@ def evidence(node: Node, text: str) -> list[str]:
 
 @dataclass
 class Model:
-    """Log ratios of evidence for main text, and the chance of main below a parent that is not (0) or is (1)."""
+    """Log ratios of evidence for main text, and by tag the chance of main below a parent that is not (0) or is (1).
+
+    The chances under "" are those of tags that no labelled page has.
+    """
 
     ratios: dict[str, float]
-    below: tuple[float, float]
+    below: dict[str, tuple[float, float]]
 
     def marginals(self, nodes: list[Node], texts: list[str]) -> list[float]:
         """Each node's probability of being main, by messages up to the root and down again."""
         count = len(nodes)
-        rise0, rise1 = self.below
+        rises = [self.below.get(n.tag) or self.below[""] for n in nodes]
         own = [np.exp(min(30.0, max(-30.0, sum(self.ratios.get(e, 0.0) for e in evidence(n, t))))) for n, t in zip(nodes, texts, strict=True)]
         held = [(1 / (1 + x), x / (1 + x)) for x in own]  # evidence at and below a node, for not main and main
         sent = [(1.0, 1.0)] * count
         for i in range(count - 1, 0, -1):
-            no, yes = held[i]
+            (no, yes), (rise0, rise1) = held[i], rises[i]
             up = ((1 - rise0) * no + rise0 * yes, (1 - rise1) * no + rise1 * yes)
             total = up[0] + up[1]
             sent[i] = (up[0] / total, up[1] / total)
@@ -136,7 +140,7 @@ class Model:
             held[parent] = (no / (no + yes), yes / (no + yes))
         found = [(1.0, 0.0)] * count  # the page around everything is not main
         for i in range(1, count):
-            no, yes = found[nodes[i].parent]
+            (no, yes), (rise0, rise1) = found[nodes[i].parent], rises[i]
             no, yes = no / sent[i][0], yes / sent[i][1]
             no, yes = (no * (1 - rise0) + yes * (1 - rise1)) * held[i][0], (no * rise0 + yes * rise1) * held[i][1]
             found[i] = (no / (no + yes), yes / (no + yes))
@@ -151,12 +155,18 @@ def train(labelled: list[str]) -> Model:
         for node in nodes[1:]:
             seen[node.main].update(evidence(node, block_text(node)))
             kinds[node.main, node.tag == "#text"] += 1
-            steps[nodes[node.parent].main, node.main] += 1
+            for tag in ("", node.tag):
+                steps[tag, nodes[node.parent].main, node.main] += 1
     ratios = {}
     for item in sorted(set(seen[0]) | set(seen[1])):
         text = item.startswith("#")
         ratios[item] = float(np.log((seen[1][item] + 0.5) / (kinds[True, text] + 1)) - np.log((seen[0][item] + 0.5) / (kinds[False, text] + 1)))
-    return Model(ratios, tuple((steps[parent, True] + 0.1) / (steps[parent, True] + steps[parent, False] + 0.2) for parent in (False, True)))
+    usual = [(steps["", parent, True] + 0.1) / (steps["", parent, True] + steps["", parent, False] + 0.2) for parent in (False, True)]
+    below = {
+        tag: tuple((steps[tag, parent, True] + usual[parent]) / (steps[tag, parent, True] + steps[tag, parent, False] + 1) for parent in (False, True))
+        for tag in sorted({tag for tag, _, _ in steps})
+    }
+    return Model(ratios, below)
 
 
 def extract(page: str, model: Model) -> str:
