@@ -53,12 +53,12 @@ def fit(docs: DataFrame, sample: int = 4_000, centroids: int = 4) -> Centroids:
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = [v.astype("<f4").tobytes() for _, _, block in frequencies(batch.column("text").to_pylist(), SIZES, BITS, letters=True) for v in block]
+            vectors = [v.astype("<f2").tobytes() for _, _, block in frequencies(batch.column("text").to_pylist(), SIZES, BITS, letters=True) for v in block]
             yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(vectors, pa.binary())], ["lang", "vector"])
 
     chosen = known.join(broadcast_if_small(counts), F.col("lang") == F.col("own")).filter(wanted).select("text", "lang")
     rows = sorted(tuple(r) for r in chosen.mapInArrow(measured, "lang string, vector binary").toPandas().itertuples(index=False))
-    raw = np.stack([np.frombuffer(v, "<f4") for _, v in rows]) if rows else np.zeros((0, 1 << BITS), np.float32)
+    raw = np.stack([np.frombuffer(v, "<f2") for _, v in rows]).astype(np.float32) if rows else np.zeros((0, 1 << BITS), np.float32)
     rarity = (np.log((len(raw) + 1) / ((raw > 0).sum(0) + 1)) + 1).astype(np.float32)
     vectors, names = unit(raw * rarity), np.array([name for name, _ in rows], object)
     languages, centres = [], [np.zeros((0, 1 << BITS), np.float32)]

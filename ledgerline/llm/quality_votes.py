@@ -59,14 +59,14 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 4_000) -> Voters:
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = [v.astype("<f4").tobytes() for _, _, block in frequencies(batch.column("text").to_pylist(), SIZES, BITS, lower=False) for v in block]
+            vectors = [v.astype("<f2").tobytes() for _, _, block in frequencies(batch.column("text").to_pylist(), SIZES, BITS, lower=False) for v in block]
             yield pa.RecordBatch.from_arrays([batch.column("label").cast(pa.int32()), pa.array(vectors, pa.binary())], ["label", "vector"])
 
     chosen = labelled_sample(docs, labels, "quality", sample).select("text", "label")
     rows = sorted(tuple(r) for r in chosen.mapInArrow(measured, "label int, vector binary").toPandas().itertuples(index=False))
     if not rows:
         return Voters(np.ones(1 << BITS, np.float32), np.zeros((1 << BITS, 1), np.float32), np.zeros((0, 3), np.float32), np.zeros(0))
-    raw = np.stack([np.frombuffer(v, "<f4") for _, v in rows])
+    raw = np.stack([np.frombuffer(v, "<f2") for _, v in rows]).astype(np.float32)
     rarity = (np.log((len(raw) + 1) / ((raw > 0).sum(0) + 1)) + 1).astype(np.float32)
     directions = main_directions(unit(raw * rarity), DIRECTIONS)
     return Voters(rarity, directions, latent(raw, rarity, directions), np.array([y for y, _ in rows], float))

@@ -52,7 +52,7 @@ def in_fold(folds: int, fold: int) -> Column:
 def toxic_documents(spark: SparkSession, base: str) -> DataFrame:
     """Every document's probability of being toxic, learned from two thirds of the labels."""
     docs, labels = read_table(spark, base, "documents"), read_table(spark, base, "labels")
-    scored = toxicity.score(docs, toxicity.fit(docs, labels.filter(~in_fold(3, 1))), ["doc_id"])
+    scored = toxicity.score(docs, toxicity.fit(spark, docs, labels.filter(~in_fold(3, 1))), ["doc_id"])
     return scored.select("document.doc_id", "score").select("doc_id", in_fold(3, 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 

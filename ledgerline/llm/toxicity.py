@@ -11,10 +11,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.llm.ngrams import grams, labelled_sample
 from ledgerline.llm.rows import schema_with, with_documents
+from ledgerline.sources.store import checkpoint_root
 
 SIZES = (4, 6)
 BITS = 18
@@ -35,49 +37,68 @@ def present(texts: list[str | None]) -> Iterator[np.ndarray]:
             yield own[last[own] == places[: len(own)]]  # each feature counts where it stands last
 
 
-def train(documents: list[np.ndarray], labels: np.ndarray, steps: int = 400, penalty: float = 5e-4) -> tuple[np.ndarray, float]:
-    """A weight for every feature, and the intercept."""
-    weights, toxic = np.zeros(1 << BITS), float(labels.sum())
-    share = (toxic + 1) / (len(labels) + 2)
-    if not 0 < toxic < len(labels):
-        return weights, float(np.log(share / (1 - share)))
-    owner = np.repeat(labels, [len(d) for d in documents])
-    features = np.concatenate(documents)
-    yes, no = (np.bincount(features[owner == y], minlength=1 << BITS) for y in (1, 0))
-    a, b = (yes + 0.5) / (toxic + 1), (no + 0.5) / (len(labels) - toxic + 1)
+def telling_features(yes: np.ndarray, no: np.ndarray, toxic: int, others: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``FEATURES`` features whose shares of toxic and other documents lie furthest apart, and their log ratios."""
+    a, b = (yes + 0.5) / (toxic + 1), (no + 0.5) / (others + 1)
     ratio = np.log(a / b)
-    telling = toxic * (a - b) * ratio  # how far the two kinds' shares lie apart
-    chosen = np.sort(np.argsort(-telling, kind="stable")[:FEATURES])
-    place = np.full(1 << BITS, -1)
-    place[chosen] = np.arange(len(chosen))
-    x = np.zeros((len(documents), len(chosen)), np.float32)
-    for row, own in enumerate(documents):
-        own = place[own]
-        x[row, own[own >= 0]] = 1
-    x *= ratio[chosen].astype(np.float32)
-    w = previous = np.zeros(len(chosen), np.float32)
-    intercept = np.log(share / (1 - share))
-    rate = 4 / (np.linalg.norm(x[:: max(1, len(x) // 2000)], 2) ** 2 / len(x[:: max(1, len(x) // 2000)]) * 1.2 + penalty)
+    chosen = np.sort(np.argsort(-(a - b) * ratio, kind="stable")[:FEATURES])
+    return chosen, ratio[chosen].astype(np.float32)
+
+
+def train(x: np.ndarray, labels: np.ndarray, steps: int = 400, penalty: float = 5e-4) -> tuple[np.ndarray, float]:
+    """Logistic regression by accelerated gradient descent: a weight for each column, and the intercept."""
+    w = previous = np.zeros(x.shape[1], np.float32)
+    intercept = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
+    top = np.ones(x.shape[1], np.float32)
+    for _ in range(20):  # the largest curvature bounds the step
+        top = x.T @ (x @ (top / np.linalg.norm(top)))
+    rate = 4 / (1.2 * np.linalg.norm(top) / len(x) + penalty)
     for step in range(steps):
         ahead = w + (step / (step + 3)) * (w - previous)
         error = 1 / (1 + np.exp(-np.clip(x @ ahead + intercept, -30, 30))) - labels
         previous, w = w, ahead - rate * (x.T @ error.astype(np.float32) / len(x) + penalty * ahead)
-        intercept -= error.mean()
-    weights[chosen] = w * ratio[chosen]
-    return weights, float(intercept)
+        intercept -= float(error.mean())
+    return w, intercept
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample: int = 8_000) -> tuple[np.ndarray, float]:
-    """A model from at most ``sample`` documents that ``labels`` (doc_id, toxic) covers."""
+def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, sample: int = 8_000) -> tuple[np.ndarray, float]:
+    """A weight for every feature and the intercept, from at most ``sample`` documents that ``labels`` (doc_id, toxic) covers.
+
+    The tasks that hold the sample count how many documents of each kind have a feature; only the
+    features chosen by these counts come back for each document.
+    """
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((2, 1 << BITS), np.int32)
+        for batch in batches:
+            for own, label in zip(present(batch.column("text").to_pylist()), batch.column("label").to_pylist(), strict=True):
+                counts[int(label > 0), own] += 1
+        yield pa.RecordBatch.from_arrays([pa.array([c.tobytes() for c in counts], pa.binary()), pa.array([0, 1], pa.int32())], ["counts", "label"])
+
+    checkpoint_root(spark)
+    texts = labelled_sample(docs, labels, "toxic", sample).select("text", "label").repartition(8).checkpoint()
+    no, yes = np.zeros(1 << BITS, np.int64), np.zeros(1 << BITS, np.int64)
+    for row in texts.mapInArrow(counted, "counts binary, label int").toLocalIterator():
+        counts = np.frombuffer(row["counts"], np.int32)
+        yes, no = (yes + counts, no) if row["label"] else (yes, no + counts)
+    sizes = {bool(row["toxic"]): row["count"] for row in texts.groupBy((F.col("label") > 0).alias("toxic")).count().collect()}
+    toxic, others = sizes.get(True, 0), sizes.get(False, 0)
+    weights = np.zeros(1 << BITS, np.float32)
+    if not toxic or not others:
+        return weights, float(np.log((toxic + 1) / (others + 1)))
+    chosen, ratio = telling_features(yes, no, toxic, others)
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.sort(x).astype("<u4").tobytes() for x in present(batch.column("text").to_pylist())]
+            found = [np.packbits(np.isin(chosen, own)).tobytes() for own in present(batch.column("text").to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column("label").cast(pa.int32()), pa.array(found, pa.binary())], ["label", "features"])
 
-    chosen = labelled_sample(docs, labels, "toxic", sample).select("text", "label")
-    rows = sorted(tuple(r) for r in chosen.mapInArrow(measured, "label int, features binary").toPandas().itertuples(index=False))
-    return train([np.frombuffer(f, "<u4") for _, f in rows], np.array([y for y, _ in rows], float))
+    rows = sorted((int(r["label"] > 0), bytes(r["features"])) for r in texts.mapInArrow(measured, "label int, features binary").collect())
+    x = np.stack([np.unpackbits(np.frombuffer(f, np.uint8), count=len(chosen)) for _, f in rows]).astype(np.float32)
+    x *= ratio
+    w, intercept = train(x, np.array([y for y, _ in rows], float))
+    weights[chosen] = w * ratio
+    return weights, intercept
 
 
 def score(docs: DataFrame, model: tuple[np.ndarray, float], carry: list[str] | None = None) -> DataFrame:
@@ -86,7 +107,7 @@ def score(docs: DataFrame, model: tuple[np.ndarray, float], carry: list[str] | N
     Null and empty texts have no n-grams but one of spaces and score as the share of toxic
     documents does; repeated rows score alike; an empty table gives an empty table.
     """
-    weights, intercept = model[0].astype(np.float32), model[1]
+    weights, intercept = model
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
