@@ -18,7 +18,7 @@ from ledgerline.llm.ngrams import grams, labelled_sample
 from ledgerline.llm.rows import schema_with, with_documents
 from ledgerline.sources.store import checkpoint_root
 
-SIZES = (4, 6)
+SIZES = (4, 5, 6)
 BITS = 18
 FEATURES = 2048
 
@@ -45,17 +45,21 @@ def telling_features(yes: np.ndarray, no: np.ndarray, toxic: int, others: int) -
     return chosen, ratio[chosen].astype(np.float32)
 
 
-def train(x: np.ndarray, labels: np.ndarray, steps: int = 400, penalty: float = 5e-4) -> tuple[np.ndarray, float]:
-    """Logistic regression by accelerated gradient descent: a weight for each column, and the intercept."""
+def train(x: np.ndarray, labels: np.ndarray, steps: int = 400, penalty: float = 5e-3) -> tuple[np.ndarray, float]:
+    """Logistic regression by accelerated gradient descent: a weight for each column, and the intercept.
+
+    Both labels count alike in total, however rare one is.
+    """
+    importance = np.where(labels > 0, len(labels) / labels.sum(), len(labels) / (len(labels) - labels.sum())) / 2
     w = previous = np.zeros(x.shape[1], np.float32)
-    intercept = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
+    intercept = 0.0
     top = np.ones(x.shape[1], np.float32)
     for _ in range(20):  # the largest curvature bounds the step
         top = x.T @ (x @ (top / np.linalg.norm(top)))
-    rate = 4 / (1.2 * np.linalg.norm(top) / len(x) + penalty)
+    rate = 4 / (1.2 * importance.max() * np.linalg.norm(top) / len(x) + penalty)
     for step in range(steps):
         ahead = w + (step / (step + 3)) * (w - previous)
-        error = 1 / (1 + np.exp(-np.clip(x @ ahead + intercept, -30, 30))) - labels
+        error = importance * (1 / (1 + np.exp(-np.clip(x @ ahead + intercept, -30, 30))) - labels)
         previous, w = w, ahead - rate * (x.T @ error.astype(np.float32) / len(x) + penalty * ahead)
         intercept -= float(error.mean())
     return w, intercept
