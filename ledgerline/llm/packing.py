@@ -23,7 +23,7 @@ from ledgerline.llm.rows import schema_with, with_documents
 
 WINDOW = 2048
 END = 1
-SHARD_BYTES = 12 << 20
+SHARD_BYTES = 8 << 20
 QUERY_TERMS = 16
 K1, B = 1.2, 0.75
 #: How the vocabulary splits text before merging bytes.

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.rows import schema_with, with_documents
 from ledgerline.llm.words import WORD_FACTOR, Words, ranges_hash, runs
 
-CHUNK_BYTES = 12 << 20
+CHUNK_BYTES = 6 << 20
 LAST = np.iinfo(np.int64).max
 #: Probes are compared by the upper 46 bits of their hash; the extension uses all 64.
 PROBE_SHIFT = np.uint64(18)
