@@ -48,11 +48,11 @@ def grams(texts: list[str | None], sizes: tuple[int, ...], bits: int, lower: boo
 
 def frequencies(texts: list[str | None], sizes: tuple[int, ...], bits: int, lower: bool = True, letters: bool = False) -> Iterator[tuple[int, int, np.ndarray]]:
     """(first text, end text, texts x features) with the square root of each n-gram's count, 128 texts at a time."""
-    for low, _, rows, features in grams(texts, sizes, bits, lower, letters):
+    for low, high, rows, features in grams(texts, sizes, bits, lower, letters):
         order = np.argsort(rows, kind="stable") if len(sizes) > 1 else slice(None)
         rows, features = rows[order], features[order]
-        for begin in range(0, int(rows[-1]) + 1 if len(rows) else 0, 128):
-            end = min(begin + 128, int(rows[-1]) + 1)
+        for begin in range(0, high - low, 128):
+            end = min(begin + 128, high - low)
             part = slice(*np.searchsorted(rows, [begin, end]))
             counts = np.bincount(((rows[part] - begin) << bits) | features[part], minlength=(end - begin) << bits)
             yield low + begin, low + end, np.sqrt(counts.reshape(end - begin, 1 << bits).astype(np.float32))
