@@ -65,8 +65,7 @@ def clean_payment_amount(amount_text: Column | str, is_json_number: Column | Non
     accepted = t.rlike(UNSIGNED_DECIMAL)
     if is_json_number is not None:
         accepted = accepted | (is_json_number & (t.try_cast("double") >= 0))
-    exact = t.try_cast("decimal(38,10)")
-    money = F.when(accepted, exact.try_cast(MONEY))
+    money = F.when(accepted, t.try_cast(MONEY))
     return F.coalesce(money, F.lit(Decimal("0.00")).cast(MONEY))
 
 

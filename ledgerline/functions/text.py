@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A piece boundary sits right after every character that is not a letter or a digit, so each
-# piece is a word followed by at most one separator, or a lone separator.
-_AFTER_NON_ALNUM = r"(?<=[^\p{L}\p{Nd}])"
+# Whole words, each with the separator after it, and separators without a word before them.
+_PIECES = r"[\p{L}\p{Nd}]+[^\p{L}\p{Nd}]?|[^\p{L}\p{Nd}]"
 # Text made only of letters, digits and spaces: Spark's initcap gives the same words.
 _WORDS_AND_SPACES = r"\A[\p{L}\p{Nd} ]*\z"
 
@@ -37,11 +36,11 @@ def capitalize_words(c: Column | str) -> Column:
     """Upper-case the first character of every letter/digit run and lower-case the rest.
 
     No trimming and no blank test: ``''`` stays ``''`` and NULL stays NULL. Text made only of
-    letters, digits and spaces takes the code-generated ``initcap``; other text is split after
-    each separator and every piece capitalised with array functions.
+    letters, digits and spaces takes the code-generated ``initcap``; other text is cut into
+    words and separators, and every piece capitalised with array functions.
     """
     c = _col(c)
-    pieces = F.split(c, _AFTER_NON_ALNUM, -1)
+    pieces = F.regexp_extract_all(c, F.lit(_PIECES), F.lit(0))
     general = F.array_join(
         F.transform(pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30)))),
         "",

@@ -7,8 +7,8 @@ repeat until no label changes, so components are complete however large they are
 
 Scale notes: every step is an equi-join or a min-aggregation. Min combines map-side, so a link
 shared by a third of all nodes still ships one partial minimum per partition. The join of edges
-to that link's label is skewed towards the hot link; adaptive execution splits the skewed
-partition of the edge side (the label side holds one row per link). Each round's labels are
+to that link's label is skewed towards the hot link; the labels are stored first, so that adaptive
+execution can split the skewed partition of the edge side (it splits no join above an aggregate). Each round's labels are
 checkpointed to the cluster's checkpoint folder, which cuts the growing lineage.
 """
 
@@ -30,7 +30,7 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
     edges = edges.select("node", "link").distinct().checkpoint()
     labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
     while True:
-        per_link = edges.join(labels, "node").groupBy("link").agg(F.min("label").alias("link_label"))
+        per_link = edges.join(labels, "node").groupBy("link").agg(F.min("label").alias("link_label")).checkpoint()
         per_node = edges.join(per_link, "link").groupBy("node").agg(F.min("link_label").alias("reached"))
         step = labels.join(per_node, "node", "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("reached"), F.col("label"))).alias("label")

@@ -61,7 +61,7 @@ def age_sql(x: str) -> str:
 
 def amount_sql(t: str, is_num: str) -> str:
     ok = rf"(regexp_full_match({t}, '[0-9]+(\.[0-9]+)?') OR ({is_num} AND TRY_CAST({t} AS DOUBLE) >= 0))"
-    return f"COALESCE(CASE WHEN {ok} THEN TRY_CAST(TRY_CAST({t} AS DECIMAL(38,10)) AS DECIMAL(18,2)) END, CAST(0 AS DECIMAL(18,2)))"
+    return f"COALESCE(CASE WHEN {ok} THEN TRY_CAST({t} AS DECIMAL(18,2)) END, CAST(0 AS DECIMAL(18,2)))"
 
 
 def is_array_sql(x: str) -> str:

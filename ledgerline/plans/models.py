@@ -163,7 +163,7 @@ def customer_segments(c360: DataFrame, k: int = 5) -> DataFrame:
     while True:
         means = assigned.groupBy("segment").agg(*[F.avg(n).alias(n) for n in names]).collect()
         by_seg = {r["segment"]: [r[n] for n in names] for r in means}
-        centroids = [by_seg.get(i, centroids[i]) for i in range(k)]
+        centroids = [by_seg.get(i, centroids[i]) for i in range(len(centroids))]
         moved = assigned.withColumn("next", _nearest(feats, centroids)).checkpoint()
         if moved.filter(F.col("next") != F.col("segment")).limit(1).count() == 0:
             return moved.select(KEY, F.col("segment").cast("int").alias("segment"))

@@ -80,6 +80,7 @@ class StoredSilver(Silver):
         self.store = store
         self.params = params
         self.__dict__["cleaned"] = store.read("silver", "silver_cleaned_customers")
+        self.__dict__["keyed"] = self.cleaned.select(KEY, "payment_history", "contracted_services")
         self.__dict__["payments"] = store.read("silver", "silver_exploded_payment_history")
         self.__dict__["services"] = store.read("silver", "silver_services_list")
         self.__dict__["full"] = store.read("silver", "silver_customers_full")
@@ -93,12 +94,12 @@ def materialized(store: TableStore, silver: Silver) -> Silver:
     output from those stored tables: cleaning and JSON parsing run once per job instead of once
     per output, and the lineage of every output starts at a stored table.
     """
-    store.write(silver.cleaned, "silver", "silver_cleaned_customers")
-    cleaned = store.read("silver", "silver_cleaned_customers")
+    store.write(silver.cleaned, "working", "cleaned_records")
+    cleaned = store.read("working", "cleaned_records")
     base = Silver(silver.raw, silver.lookups, silver.params)
     base.__dict__.update({"cleaned": cleaned, "keyed": cleaned.select(KEY, "payment_history", "contracted_services")})
-    store.write(base.weighted, "silver", "silver_weighted_records")
-    base.__dict__["weighted"] = store.read("silver", "silver_weighted_records")
+    store.write(base.weighted, "working", "weighted_records")
+    base.__dict__["weighted"] = store.read("working", "weighted_records")
     return base
 
 

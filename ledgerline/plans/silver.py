@@ -97,30 +97,13 @@ def clean_scalar_columns(df: DataFrame, params: RunParams) -> DataFrame:
     return df.withColumns(cols)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster by record key when the input has fewer partitions than cores.
+def keyed_records(raw: DataFrame) -> DataFrame:
+    """Bronze rows with a usable key, the key renamed.
 
-    A large input is already split into many scan tasks and is left as it is; a small input
-    stored as one file (one row group) would otherwise be cleaned by a single task. Hashing the
-    key keeps the spread deterministic and lets the per-key aggregations reuse it. Sessions that
-    do not expose partition counts (remote clients) keep the input as it is.
+    Rows stay in the scan's partitions at every input size: a key or a group of copies may be hot,
+    so per-key work starts from ``version_counts``, which collapses copies before any exchange.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(cores, KEY) if partitions < cores else df
-
-
-def keyed_records(raw: DataFrame, partition: bool = True) -> DataFrame:
-    """Bronze rows with a usable key, the key renamed; with ``partition`` small inputs are spread.
-
-    Rows are not partitioned by the key: a key or a group of copies may be hot, so per-key work
-    starts from ``version_counts``, which collapses copies before any exchange by key.
-    """
-    keyed = clean_record_key(raw, "record_uuid", KEY)
-    return spread(keyed) if partition else keyed
+    return clean_record_key(raw, "record_uuid", KEY)
 
 
 def clean_keyed(keyed: DataFrame, lookups: Lookups, params: RunParams) -> DataFrame:
@@ -129,13 +112,12 @@ def clean_keyed(keyed: DataFrame, lookups: Lookups, params: RunParams) -> DataFr
     return add_audit_columns(cleaned, params).select(*SILVER_COLUMNS)
 
 
-def cleaned_records(raw: DataFrame, lookups: Lookups, params: RunParams, partition: bool = True) -> DataFrame:
+def cleaned_records(raw: DataFrame, lookups: Lookups, params: RunParams) -> DataFrame:
     """The cleaned customer-record table: one typed row per bronze row with a usable key.
 
-    Repeated keys and repeated rows stay (no de-duplication). With ``partition`` a small input is
-    spread over the cluster before cleaning.
+    Repeated keys and repeated rows stay (no de-duplication).
     """
-    return clean_keyed(keyed_records(raw, partition), lookups, params)
+    return clean_keyed(keyed_records(raw), lookups, params)
 
 
 def payment_rows(records: DataFrame, params: RunParams, keep_index: bool = False) -> DataFrame:

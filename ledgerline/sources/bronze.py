@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.functions.json import enable_last_duplicate_key_wins
 from ledgerline.sources.tables import LOOKUP_COLUMNS, LOOKUP_NAMES, RAW_COLUMNS
 
 NESTED_COLUMNS = ("contracted_services", "payment_history")
@@ -28,8 +29,13 @@ def bronze_columns(df: DataFrame) -> DataFrame:
 
 
 def read_bronze_json(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """Raw customer objects from JSON files under ``path``: one row per object, nothing cleaned."""
-    reader = spark.read.schema(BRONZE_JSON_SCHEMA).option("mode", "PERMISSIVE").option("multiLine", multiline)
+    """Raw customer objects from JSON files under ``path``: one row per object, nothing cleaned.
+
+    A record that cannot be read as JSON stops the job instead of being stored as a NULL row. Of a
+    field that an object repeats, the last value counts.
+    """
+    enable_last_duplicate_key_wins(spark)
+    reader = spark.read.schema(BRONZE_JSON_SCHEMA).option("mode", "FAILFAST").option("multiLine", multiline)
     return bronze_columns(reader.json(path))
 
 
@@ -42,6 +48,7 @@ def read_lookup_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
         .option("header", True)
         .option("encoding", "UTF-8")
         .option("enforceSchema", False)
+        .option("escape", '"')
         .csv(path)
     )
 

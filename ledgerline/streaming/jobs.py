@@ -15,6 +15,7 @@ code runs continuously with a processing-time trigger.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,7 +45,9 @@ class UpsertLog:
         schema = T.StructType(self.schema.fields + [T.StructField("batch", T.LongType())])
         try:
             changes = self.spark.read.schema(schema).parquet(self.path)
-        except Exception:
+        except AnalysisException as e:  # before the first batch; any other failure must stop the batch
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], schema)
         return changes if before is None else changes.filter(F.col("batch") < before)
 
@@ -64,9 +67,13 @@ def _run(query_writer, checkpoint: str) -> None:
 
 
 def stream_bronze_ingest(spark: SparkSession, landing: str, bronze: str, checkpoint: str, max_files: int = 100) -> DataFrame:
-    """Append every JSON file landing under ``landing`` to the Parquet bronze table at ``bronze``."""
+    """Append every JSON file landing under ``landing`` to the Parquet bronze table at ``bronze``.
+
+    A file that cannot be read as JSON stops the stream instead of being stored as NULL rows.
+    """
+    enable_last_duplicate_key_wins(spark)
     stream = (
-        spark.readStream.schema(BRONZE_JSON_SCHEMA).option("maxFilesPerTrigger", max_files).json(landing)
+        spark.readStream.schema(BRONZE_JSON_SCHEMA).option("mode", "FAILFAST").option("maxFilesPerTrigger", max_files).json(landing)
     )
     _run(bronze_columns(stream).writeStream.format("parquet").option("path", bronze).outputMode("append"), checkpoint)
     return spark.read.parquet(bronze)
@@ -106,7 +113,7 @@ def stream_acquisition_counts(
     enable_last_duplicate_key_wins(spark)
     keys = ("registration_month", "cleaned_operator")
     log = UpsertLog(spark, table, keys, ACQUISITION_SCHEMA)
-    cleaned = cleaned_records(raw, lookups, params, partition=False)
+    cleaned = cleaned_records(raw, lookups, params)
     triples = cleaned.filter(F.col("cleaned_registration_date").isNotNull()).select(
         year_month("cleaned_registration_date").alias("registration_month"), "cleaned_operator", KEY
     )
@@ -145,7 +152,7 @@ def stream_payment_behavior(
     """
     enable_last_duplicate_key_wins(spark)
     log = UpsertLog(spark, table, (KEY,), PAYMENT_BEHAVIOR_SCHEMA)
-    payments = payment_rows(cleaned_records(raw, lookups, params, partition=False), params)
+    payments = payment_rows(cleaned_records(raw, lookups, params), params)
     status = F.lower(F.col("payment_status"))
     totals = payments.groupBy(KEY).agg(
         F.count_if(status == "pending").alias("pending_payments"),
@@ -169,7 +176,7 @@ def stream_latest_versions(
     table holds exactly one row, the newest version, per record key.
     """
     enable_last_duplicate_key_wins(spark)
-    cleaned = cleaned_records(raw, lookups, params, partition=False)
+    cleaned = cleaned_records(raw, lookups, params)
     sample = cleaned.schema
     schema = T.StructType([sample[c] for c in SILVER_COLUMNS])
     log = UpsertLog(spark, table, (KEY,), schema)
