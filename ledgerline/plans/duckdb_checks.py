@@ -789,3 +789,7 @@ GOLD_REFRESH = _GOLD_PREFIX + "\n" + "\nUNION ALL\n".join(
         "customer_distribution_location",
     )
 )
+
+
+# The first delivery has unique keys, so its tables stay when the second one is refused.
+SILVER_REFRESH_IN_TURN = SILVER_REFRESH.rsplit("WHERE", 1)[0].replace("raw_customers", "raw_customers_keyed")

@@ -25,7 +25,7 @@ from ledgerline.plans.run import load_gold, load_silver
 from ledgerline.plans.silver import Silver
 from ledgerline.sources import bronze as B
 from ledgerline.sources.store import TableStore, scratch_folder
-from ledgerline.sources.tables import LOOKUP_COLUMNS, LOOKUP_NAMES, load_lookups, read_raw
+from ledgerline.sources.tables import LOOKUP_COLUMNS, LOOKUP_NAMES, RAW_SCHEMA, load_lookups, read_raw, read_table
 from ledgerline.streaming import jobs as S
 
 
@@ -349,6 +349,21 @@ class CustomerJobs:
         except KeyCheckFailed:
             return spark.createDataFrame([], "table_name string, row_count bigint")
 
+    def silver_refresh_in_turn(self, spark, base, deliveries=("raw_customers_keyed", "raw_customers")):
+        """Refresh the silver tables from one delivery after another; a refused one changes nothing.
+
+        Returns the tables as they are stored in the end, no rows if every delivery was refused.
+        """
+        enable_last_duplicate_key_wins(spark)
+        store, lookups = self.store(spark, "silver_refresh"), load_lookups(spark, base)
+        stored = spark.createDataFrame([], "table_name string, row_count bigint")
+        for name in deliveries:
+            try:
+                stored = R.refresh_silver(store, Silver(read_table(spark, base, name, RAW_SCHEMA), lookups, self.params))
+            except KeyCheckFailed:
+                continue
+        return stored
+
     def gold_refresh(self, spark, base):
         store = self.store(spark, "gold_refresh")
         return R.refresh_gold(store, Gold(R.materialized(store, self.silver(spark, base))))

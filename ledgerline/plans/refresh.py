@@ -57,6 +57,13 @@ def _counts(store: TableStore, layer: str, names, label: str = "table_name", wit
     return out
 
 
+def stored_tables(store: TableStore) -> DataFrame:
+    """(layer, table_name, row_count) of the bronze table and all silver and gold tables of a store."""
+    layers = (("bronze", ["raw_customers"]), ("silver", SILVER_TABLES), ("gold", GOLD_TABLES))
+    bronze, silver, gold = (_counts(store, layer, names, with_layer=True) for layer, names in layers)
+    return bronze.unionByName(silver).unionByName(gold)
+
+
 def refresh_silver(store: TableStore, silver: Silver) -> DataFrame:
     """Check the key, then replace the four silver tables; raises ``KeyCheckFailed`` on a bad key."""
     check = primary_key_check(silver.cleaned, "silver_cleaned_customers", KEY).first()
