@@ -791,5 +791,5 @@ GOLD_REFRESH = _GOLD_PREFIX + "\n" + "\nUNION ALL\n".join(
 )
 
 
-# The first delivery has unique keys, so its tables stay when the second one is refused.
-SILVER_REFRESH_IN_TURN = SILVER_REFRESH.rsplit("WHERE", 1)[0].replace("raw_customers", "raw_customers_keyed")
+# The tables of the first delivery, if its keys are unique; they stay when the second is refused.
+SILVER_REFRESH_IN_TURN = SILVER_REFRESH.replace("raw_customers", "raw_customers_keyed")

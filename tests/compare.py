@@ -11,6 +11,7 @@ import duckdb
 
 INPUT_TABLES = (
     "raw_customers",
+    "raw_customers_keyed",
     "country_mapping",
     "city_mapping",
     "operator_mapping",
