@@ -26,6 +26,8 @@ END = 1
 SHARD_BYTES = 8 << 20
 QUERY_TERMS = 16
 K1, B = 1.2, 0.75
+#: The vocabulary's special token; a text that spells it out gets this id.
+SPECIAL = {"<|endoftext|>": 50256}
 #: How the vocabulary splits text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -41,11 +43,11 @@ class Tokenizer:
         return {"ranks": self.ranks, "built": None}
 
     def encode(self, text: str) -> np.ndarray:
-        """Token ids; the names of special tokens are ordinary text."""
+        """Token ids, those of special tokens that the text spells out included; none are added."""
         if self.built is None:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self.ranks.splitlines())}
-            self.built = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        return self.built.encode_to_numpy(text, disallowed_special=())
+            self.built = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
+        return self.built.encode_to_numpy(text, allowed_special="all")
 
 
 def default_tokenizer() -> Tokenizer:

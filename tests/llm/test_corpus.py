@@ -10,6 +10,7 @@ import random
 
 import numpy as np
 import pytest
+import tokenizers
 from pyspark.sql import functions as F
 
 from ledgerline.llm import languages, main_text, mixing, nearest_vectors, packing, quality_rules, quality_votes, simhash, substrings, toxicity
@@ -109,6 +110,13 @@ def test_packing_is_a_round_trip(docs, rows):
         assert ids.tolist() == [*tokenizer.encode(texts[doc_id] or "").tolist(), packing.END]
 
 
+def test_token_ids_match_the_vocabulary_file():
+    """Also where a text spells out the special token, or mixes white space, scripts and marks."""
+    reference = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for text in ("", "a<|endoftext|> b", " \t\n x  y\r\n\r\nz ", "don't WE'LL 12345", "\x00\x1c\u3000é\u0301 \U0001f600", "x" * 3000):
+        assert packing.default_tokenizer().encode(text).tolist() == reference.encode(text, add_special_tokens=False).ids
+
+
 def test_nearest_vectors_match_brute_force(spark):
     """Random vectors with copies of one, and rows that take no part."""
     random = np.random.default_rng(4)
