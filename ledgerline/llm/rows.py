@@ -7,13 +7,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: Python functions get whole documents in Arrow batches of about this size, or of one longer document.
+BATCH_BYTES = 4 << 20
+
+
 def named(column: str) -> Column:
     """A column by its exact name, whatever characters the name holds."""
     return F.col("`" + column.replace("`", "``") + "`")
 
 
 def with_documents(docs: DataFrame, carry: list[str] | None = None, **more: Column) -> DataFrame:
-    """``document`` (a struct of the columns ``carry``, all by default), ``text`` as bytes, and ``more``."""
+    """``document`` (a struct of the columns ``carry``, all by default), ``text`` as bytes, and ``more``.
+
+    Limits the Arrow batches of the session to ``BATCH_BYTES``, as an executor holds several of them
+    for each of its tasks, in the JVM and in Python.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     document = F.struct(*(named(c).alias(c) for c in (docs.columns if carry is None else carry)))
     return docs.select(document.alias("document"), F.col("text").cast("binary").alias("text"), *(c.alias(k) for k, c in more.items()))
 

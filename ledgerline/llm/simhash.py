@@ -14,6 +14,7 @@ Equal fingerprints are merged before, so a group of copies counts once however l
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -74,6 +75,7 @@ def code_checks() -> np.ndarray:
     return np.array([*golay, *(i << 11 for i in range(1, 8)), 0, 0], np.int64)
 
 
+@cache
 def neighbour_table(distance: int) -> tuple[np.ndarray, np.ndarray]:
     """For each outcome of the parity checks, the bit changes of at most ``RADIUS + distance`` bits
     that lead to a codeword, fewest bits first: ``changes[first[outcome]:first[outcome + 1]]``."""
