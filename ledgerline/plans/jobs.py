@@ -214,7 +214,7 @@ class CustomerJobs:
         return profiles.row_counts(self.silver(spark, base))
 
     def profile_columns(self, spark, base):
-        return profiles.columns(spark, self.silver(spark, base))
+        return profiles.columns(spark, read_table(spark, base, "raw_customers"), self.silver(spark, base))
 
     def profile_key_completeness(self, spark, base):
         return profiles.key_completeness(self.silver(spark, base))

@@ -32,8 +32,9 @@ def row_counts(s: Silver) -> DataFrame:
     return P.row_count(s.raw, RAW).unionByName(P.row_count(s.cleaned, SILVER))
 
 
-def columns(spark: SparkSession, s: Silver) -> DataFrame:
-    return P.columns_profile(spark, s.raw, RAW).unionByName(P.columns_profile(spark, s.cleaned, SILVER))
+def columns(spark: SparkSession, stored: DataFrame, s: Silver) -> DataFrame:
+    """Columns of the bronze table as its files hold them (``stored``), and of the cleaned table."""
+    return P.columns_profile(spark, stored, RAW).unionByName(P.columns_profile(spark, s.cleaned, SILVER))
 
 
 def key_completeness(s: Silver) -> DataFrame:

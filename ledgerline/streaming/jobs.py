@@ -23,10 +23,11 @@ from pyspark.sql import types as T
 from ledgerline.functions.dates import year_month
 from ledgerline.functions.json import enable_last_duplicate_key_wins
 from ledgerline.functions.numbers import MONEY_SUM
+from ledgerline.operators.records import clean_record_key
 from ledgerline.plans.params import RunParams
 from ledgerline.plans.silver import KEY, SILVER_COLUMNS, cleaned_records, payment_rows
 from ledgerline.sources.bronze import BRONZE_JSON_SCHEMA, bronze_columns
-from ledgerline.sources.tables import RAW_SCHEMA, Lookups
+from ledgerline.sources.tables import RAW_COLUMNS, RAW_SCHEMA, Lookups
 
 
 class UpsertLog:
@@ -172,20 +173,20 @@ def stream_latest_versions(
 ) -> DataFrame:
     """Merge arriving raw records into a unique-key silver table, newer versions replacing older.
 
-    Newer means a later micro-batch, and within a batch a later row in input order. The stored
-    table holds exactly one row, the newest version, per record key.
+    ``raw`` is a stream straight from Parquet files. Newer means a later micro-batch, and within a
+    batch a file modified later, then the later path, then the later row of a file. The newest raw
+    version of each key is chosen first, so only that one is cleaned. The stored table holds
+    exactly one row per record key.
     """
     enable_last_duplicate_key_wins(spark)
-    cleaned = cleaned_records(raw, lookups, params)
-    sample = cleaned.schema
-    schema = T.StructType([sample[c] for c in SILVER_COLUMNS])
-    log = UpsertLog(spark, table, (KEY,), schema)
-    values = [c for c in SILVER_COLUMNS if c != KEY]
+    sample = cleaned_records(raw, lookups, params).schema
+    log = UpsertLog(spark, table, (KEY,), T.StructType([sample[c] for c in SILVER_COLUMNS]))
+    version = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        ordered = batch.withColumn("__seq", F.monotonically_increasing_id())
-        latest = ordered.groupBy(KEY).agg(F.max_by(F.struct(*values), F.col("__seq")).alias("v"))
-        log.write(latest.select(KEY, *[F.col(f"v.{c}").alias(c) for c in values]), batch_id)
+        newest = clean_record_key(batch).groupBy("record_uuid").agg(F.max_by("record", "version").alias("record"))
+        log.write(cleaned_records(newest.select("record.*"), lookups, params), batch_id)
 
-    _run(cleaned.writeStream.foreachBatch(upsert).outputMode("append"), checkpoint)
+    versions = raw.select("record_uuid", F.struct(*RAW_COLUMNS).alias("record"), version.alias("version"))
+    _run(versions.writeStream.foreachBatch(upsert).outputMode("append"), checkpoint)
     return log.current()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from decimal import Decimal
 
 import pytest
@@ -54,3 +55,29 @@ def test_only_a_missing_table_counts_as_empty(spark, tmp_path):
 def test_words_and_amounts_at_the_edges(spark):
     row = spark.range(1).select(title(F.lit("x-𝐚AB")).alias("t"), clean_payment_amount(F.lit("10.00499999999999")).alias("a")).first()
     assert row["t"] == "X-𝐚ab" and row["a"] == Decimal("10.00")
+
+
+def test_a_newer_file_wins_within_a_batch(spark, data_dir, params, tmp_path):
+    """Even where the older file is smaller, or larger, than the newer one."""
+    raw = spark.read.parquet(f"{data_dir}/sf0.001/raw_customers.parquet").limit(40)
+    for key, old, new in (("a", 1, 30), ("b", 30, 1)):
+        for name, rows, age in (("old", old, 100), ("new", new, 1)):
+            folder = tmp_path / f"{key}-{name}"
+            raw.limit(rows).withColumns({"record_uuid": F.lit(key), "operator": F.lit(name)}).coalesce(1).write.parquet(str(folder))
+            (part,) = folder.glob("*.parquet")
+            os.utime(part, (2_000_000_000 - age,) * 2)
+    jobs = CustomerJobs(params, output_root=f"{tmp_path}/out")
+    found = jobs.stream_latest_versions(spark, f"{tmp_path}/[ab]-*", f"{data_dir}/sf0.001")
+    assert sorted((r["cleaned_record_uuid"], r["cleaned_operator"]) for r in found.collect()) == [("a", "New"), ("b", "New")]
+
+
+def test_column_profile_follows_the_stored_file(spark, data_dir, params, tmp_path):
+    base = tmp_path / "tables"
+    base.mkdir()
+    for source in os.listdir(f"{data_dir}/sf0.001"):
+        if source != "raw_customers.parquet":
+            (base / source).symlink_to(f"{data_dir}/sf0.001/{source}")
+    raw = spark.read.parquet(f"{data_dir}/sf0.001/raw_customers.parquet").drop("age").withColumn("extra", F.lit(1))
+    raw.write.parquet(f"{base}/raw_customers.parquet")
+    stored = CustomerJobs(params).profile_columns(spark, str(base)).filter("table_name = 'raw_customers'")
+    assert [r["column_name"] for r in stored.orderBy("ordinal_position").collect()] == raw.columns
