@@ -248,8 +248,8 @@ class CustomerJobs:
 
     def raw_profile_report(self, spark, base):
         """Store every bronze profiling statement; one row per statement with its row count."""
-        s = self.silver(spark, base)
-        return R.store_profiles(self.store(spark, "raw_profile_report"), "bronze_profile", profiles.bronze_statements(spark, s))
+        statements = profiles.bronze_statements(spark, read_table(spark, base, "raw_customers"), self.silver(spark, base))
+        return R.store_profiles(self.store(spark, "raw_profile_report"), "bronze_profile", statements)
 
     def silver_profile_report(self, spark, base):
         """Store every silver profiling statement; one row per statement with its row count."""

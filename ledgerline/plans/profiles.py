@@ -85,12 +85,12 @@ def array_like_text(raw: DataFrame) -> DataFrame:
     return P.array_like_text(raw, "record_uuid", ["payment_history", "contracted_services"])
 
 
-def bronze_statements(spark: SparkSession, s: Silver) -> dict[str, DataFrame]:
-    """The bronze profiling statements, by name."""
+def bronze_statements(spark: SparkSession, stored: DataFrame, s: Silver) -> dict[str, DataFrame]:
+    """The bronze profiling statements, by name; ``stored`` is the bronze table as its files hold it."""
     raw = s.raw
     return {
         "row_count": P.row_count(raw, RAW),
-        "columns": P.columns_profile(spark, raw, RAW),
+        "columns": P.columns_profile(spark, stored, RAW),
         "key_completeness": P.key_completeness(raw, RAW, "record_uuid", "customer_id"),
         "duplicate_record_uuids": P.duplicate_values(raw, ["record_uuid"]),
         "duplicate_customer_ids": P.duplicate_values(raw, ["customer_id"]),

@@ -81,3 +81,11 @@ def test_column_profile_follows_the_stored_file(spark, data_dir, params, tmp_pat
     raw.write.parquet(f"{base}/raw_customers.parquet")
     stored = CustomerJobs(params).profile_columns(spark, str(base)).filter("table_name = 'raw_customers'")
     assert [r["column_name"] for r in stored.orderBy("ordinal_position").collect()] == raw.columns
+
+
+def test_profile_reports_store_every_statement(spark, data_dir, params, tmp_path):
+    jobs = CustomerJobs(params, output_root=f"{tmp_path}/out")
+    for report, layer in ((jobs.raw_profile_report, "bronze_profile"), (jobs.silver_profile_report, "silver_profile")):
+        written = report(spark, f"{data_dir}/sf0.001").collect()
+        assert written
+        assert {p.name for p in (tmp_path / "out" / layer).iterdir()} == {r["statement_name"] for r in written}
