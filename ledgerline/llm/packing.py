@@ -1,7 +1,9 @@
 """Packing documents into training sequences next to their lexical neighbours.
 
-Documents are dealt to shards by id. A shard tokenizes its documents and builds a BM25 inverted
-index over their tokens. A seed document opens a window; the unused documents that BM25 ranks
+Documents are tokenized and laid out by content: those that share a heavy term stand side by
+side, and ranges of that order are the shards. Texts with very many copies are spread over all shards, as copies
+are no use to each other. A shard builds a BM25 inverted index over its documents' tokens, with
+document frequencies counted over all documents. A seed document opens a window; the unused documents that BM25 ranks
 closest to it, exact copies apart, fill the rest, the last one is cut at the window's end, and what is left of it opens
 the next window as its seed. So every window is full, and related documents share one. The tail of
 a shard is cut into sequences whose lengths are powers of two, which need no padding either.
@@ -12,20 +14,28 @@ from __future__ import annotations
 import base64
 import math
 import os
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.llm.rows import schema_with, with_documents
+from ledgerline.sources.store import checkpoint_root
 
 WINDOW = 2048
 END = 1
 SHARD_BYTES = 8 << 20
 QUERY_TERMS = 16
 K1, B = 1.2, 0.75
+#: A text with more copies than this is spread over the shards, to the places of up to ``PLACES`` other documents.
+COPIES = 256
+PLACES = 4096
 #: The vocabulary's special token; a text that spells it out gets this id.
 SPECIAL = {"<|endoftext|>": 50256}
 #: How the vocabulary splits text before merging bytes.
@@ -55,18 +65,45 @@ def default_tokenizer() -> Tokenizer:
     return Tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
+@dataclass
+class Corpus:
+    """How many of all documents hold each term, how many documents there are, and their mean length."""
+
+    held: np.ndarray
+    documents: int
+    length: float
+
+    def weights(self, terms: np.ndarray, counts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+        """BM25 weights of terms that stand ``counts`` times in documents of these lengths."""
+        held = self.held[terms]
+        rarity = np.log1p((self.documents - held + 0.5) / (held + 0.5))
+        return rarity * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths / self.length))
+
+    def place(self, tokens: np.ndarray, least: float) -> int:
+        """The two rarest of the heaviest terms that at least ``least`` documents hold, as one number.
+
+        Which term is heaviest changes from one related document to the next, the rarest of several
+        less so. Every document holds ``END``.
+        """
+        terms, counts = np.unique(tokens, return_counts=True)
+        shared = self.held[terms] >= least
+        terms, counts = terms[shared].astype(np.int64), counts[shared]
+        heaviest = np.sort(terms[np.argsort(-self.weights(terms, counts, len(tokens)), kind="stable")[:QUERY_TERMS]])
+        rarest = heaviest[np.argsort(self.held[heaviest], kind="stable")]
+        return int(rarest[0] << 32 | rarest[min(1, len(rarest) - 1)])
+
+
 class Index:
     """A BM25 inverted index over the token ids of a shard's documents."""
 
-    def __init__(self, documents: list[np.ndarray]):
+    def __init__(self, documents: list[np.ndarray], corpus: Corpus):
         lengths = np.array([len(d) for d in documents])
         owner = np.repeat(np.arange(len(documents)), lengths)
         keys, counts = np.unique((np.concatenate(documents).astype(np.int64) << 32) | owner, return_counts=True)
         terms, self.docs = keys >> 32, (keys & 0xFFFFFFFF).astype(np.int64)
         self.first = np.searchsorted(terms, np.arange(terms[-1] + 2))
         held = np.diff(self.first)
-        rarity = np.log1p((len(documents) - held + 0.5) / (held + 0.5))
-        self.weights = rarity[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[self.docs] / lengths.mean()))
+        self.weights = corpus.weights(terms, counts, lengths[self.docs])
         shared = np.flatnonzero(held[terms] > 1)  # a term of one document leads nowhere
         order = shared[np.lexsort((-self.weights[shared], self.docs[shared]))]
         self.terms, self.of = terms[order], np.searchsorted(self.docs[order], np.arange(len(documents) + 1))
@@ -80,9 +117,9 @@ class Index:
         return np.bincount(np.concatenate([self.docs[s] for s in spans]), np.concatenate([self.weights[s] for s in spans]), len(self.of) - 1)
 
 
-def arranged(documents: list[np.ndarray], window: int) -> list[int]:
+def arranged(documents: list[np.ndarray], window: int, corpus: Corpus) -> list[int]:
     """The order in which the documents fill windows one after another."""
-    index, unused, order, filled, opener = Index(documents), np.ones(len(documents), bool), [], 0, 0
+    index, unused, order, filled, opener = Index(documents, corpus), np.ones(len(documents), bool), [], 0, 0
     copies = np.unique([hash(d.tobytes()) for d in documents], return_inverse=True)[1]
     while len(order) < len(documents):
         if filled % window == 0 or not order:  # nothing is left to open this window: take the next document
@@ -127,6 +164,37 @@ def pieces(lengths: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
     return document, starts - (ends - lengths)[document], stops - starts, sequence, starts - np.concatenate([[0], cuts])[sequence]
 
 
+def token_ids(rows: pa.RecordBatch | pa.Table) -> list[np.ndarray]:
+    """The token ids of stored documents."""
+    return [np.frombuffer(pa.decompress(t, 4 * n, "zstd"), "<u4") for t, n in zip(rows.column("tokens").to_pylist(), rows.column("doc_tokens").to_pylist(), strict=True)]
+
+
+def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many of the documents hold each term."""
+    held = np.zeros(0, np.int64)
+    for batch in batches:
+        found = np.bincount(np.concatenate([np.unique(t) for t in token_ids(batch)]), minlength=len(held))
+        found[: len(held)] += held
+        held = found
+    terms = np.flatnonzero(held)
+    yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(held[terms])], ["term", "held"])
+
+
+def cut(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """Runs of rows of about ``size`` bytes of text, a quarter more at most, or one longer document."""
+    held, most = None, size * 5 // 4
+    for batch in batches:
+        new = pa.Table.from_batches([batch])
+        held = new if held is None else pa.concat_tables([held, new])
+        while (ends := np.cumsum(held.column("size").to_numpy()))[-1] > 2 * most and len(ends) > 1:
+            rows = min(max(1, int(np.searchsorted(ends, size, "right"))), len(ends) - 1)
+            yield held.slice(0, rows)
+            held = held.slice(rows)
+    if held is not None and held.num_rows:
+        rows = min(max(1, int(np.searchsorted(ends, ends[-1] / 2, "right"))), len(ends)) if ends[-1] > most else len(ends)
+        yield from (part for part in (held.slice(0, rows), held.slice(rows)) if part.num_rows)
+
+
 def pack(docs: DataFrame, tokenizer: Tokenizer | None = None, window: int = WINDOW, carry: list[str] | None = None) -> DataFrame:
     """One row for each piece of a document in a sequence of at most ``window`` tokens.
 
@@ -136,22 +204,57 @@ def pack(docs: DataFrame, tokenizer: Tokenizer | None = None, window: int = WIND
     token. Repeated rows are packed each for itself; an empty table gives an empty table.
     """
     tokenizer = tokenizer or default_tokenizer()
-    shards = max(1, math.ceil((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / SHARD_BYTES))
+    checkpoint_root(docs.sparkSession)
     columns = [c for c in docs.columns if c != "text"] if carry is None else carry
-    rows = with_documents(docs, columns, shard=F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
-
-    def packed(shard: pa.Table) -> pa.Table:
-        texts = shard.column("text").cast(pa.string()).to_pylist()
-        tokens = [np.append(tokenizer.encode(text or ""), END).astype("<u4") for text in texts]
-        order = np.array(arranged(tokens, window))
-        document, start, length, sequence, offset = pieces(np.array([len(tokens[i]) for i in order]), window)
-        owner = order[document]
-        ids = [tokens[i][a : a + n].tobytes() for i, a, n in zip(owner.tolist(), start.tolist(), length.tolist(), strict=True)]
-        sizes = np.array([len(t) for t in tokens])[owner]
-        sequence = sequence + (shard.column("shard")[0].as_py() << 32)
-        numbers = [pa.array(x.astype(np.int64)) for x in (start, length, sizes, sequence, offset)]
-        return pa.table([shard.column("document").take(pa.array(owner)), *numbers, pa.array(ids, pa.binary())], names=["document", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
+    rows = with_documents(docs, columns, size=F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"), digest=F.xxhash64("text"))
 
-    schema = schema_with(rows, "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
-    return rows.repartition(shards, "shard").groupBy("shard").applyInArrow(packed, schema)
+    def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens = [np.append(tokenizer.encode(text or ""), END).astype("<u4") for text in batch.column("text").cast(pa.string()).to_pylist()]
+            stored = [pa.array([len(t) for t in tokens], pa.int64()), pa.array([pa.compress(t.tobytes(), "zstd", asbytes=True) for t in tokens], pa.binary())]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("document", "size", "digest")), *stored], ["document", "size", "digest", "doc_tokens", "tokens"])
+
+    stored = rows.mapInArrow(tokenized, schema_with(rows, "size long, digest long, doc_tokens long, tokens binary")).checkpoint()
+    stored = stored.withColumn("row", F.monotonically_increasing_id())
+    total = stored.agg(F.count("*").alias("documents"), F.sum("size").alias("bytes"), F.avg("doc_tokens").alias("length")).first()
+    shards, shard_bytes = max(1, math.ceil((total["bytes"] or 0) / SHARD_BYTES)), SHARD_BYTES
+    terms = stored.select("doc_tokens", "tokens").mapInArrow(holders, "term long, held long").groupBy("term").agg(F.sum("held").alias("held")).toPandas()
+    held = np.zeros(int(terms["term"].max()) + 1 if len(terms) else 0, np.int64)
+    held[terms["term"]] = terms["held"]
+    corpus = Corpus(held, total["documents"], total["length"] or 1.0)
+    least = total["documents"] / shards / 16  # rarer terms bring too few documents together
+    copied = np.sort(stored.groupBy("digest").count().filter(F.col("count") > COPIES).toPandas()["digest"].to_numpy(np.int64))
+    places = np.zeros(0, np.int64)
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spread = np.isin(batch.column("digest").to_numpy(), copied)
+            chosen = np.random.default_rng(batch.column("row")[0].as_py()).integers(0, max(1, len(places)), len(spread))
+            found = [(int(places[k]) if len(places) else 0) if s else corpus.place(t, least) for s, k, t in zip(spread.tolist(), chosen.tolist(), token_ids(batch), strict=True)]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), *batch.columns], ["place", *batch.schema.names])
 
+    def laid_out(part: DataFrame) -> DataFrame:
+        return part.mapInArrow(placed, T.StructType([T.StructField("place", T.LongType()), *part.schema.fields]))
+
+    if len(copied):
+        step = math.ceil(total["documents"] / PLACES)
+        others = laid_out(stored.filter(F.pmod(F.xxhash64("row"), F.lit(step)) == 0)).select("place", "digest").toPandas()
+        places = others["place"].to_numpy(np.int64)[~np.isin(others["digest"], copied)]
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 32
+        for shard in cut(batches, shard_bytes):
+            tokens = token_ids(shard)
+            order = np.array(arranged(tokens, window, corpus))
+            document, start, length, sequence, offset = pieces(np.array([len(tokens[i]) for i in order]), window)
+            owner = order[document]
+            ids = [tokens[i][a : a + n].tobytes() for i, a, n in zip(owner.tolist(), start.tolist(), length.tolist(), strict=True)]
+            sizes = np.array([len(t) for t in tokens])[owner]
+            numbers = [pa.array(x.astype(np.int64)) for x in (start, length, sizes, sequence + first, offset)]
+            first += int(sequence[-1]) + 1
+            found = pa.table([shard.column("document").take(pa.array(owner)), *numbers, pa.array(ids, pa.binary())], names=["document", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
+            yield from found.to_batches(max_chunksize=1024)
+
+    ordered = laid_out(stored).repartitionByRange(shards, "place", "row").sortWithinPartitions("place", "row")
+    schema = schema_with(rows, "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
+    return ordered.select("document", "size", "doc_tokens", "tokens").mapInArrow(packed, schema)

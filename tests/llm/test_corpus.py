@@ -110,6 +110,27 @@ def test_packing_is_a_round_trip(docs, rows):
         assert ids.tolist() == [*tokenizer.encode(texts[doc_id] or "").tolist(), packing.END]
 
 
+def test_related_documents_share_a_shard(spark, monkeypatch):
+    """Documents about one of 20 subjects meet, wherever they stand in the table and whatever their ids."""
+    words = random.Random(8)
+    subjects = [["".join(words.choices("bcdfglmnrst", k=3)) for _ in range(6)] for _ in range(20)]
+    texts = [" ".join(words.choices(subjects[i % 20], k=40) + words.choices(["and", "the", "of", "to"], k=40)) for i in range(400)]
+    monkeypatch.setattr(packing, "SHARD_BYTES", sum(map(len, texts)) // 10)
+    found = packing.pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), window=256).filter("start = 0")
+    shards = found.groupBy((F.col("document.doc_id") % 20).alias("subject"), F.shiftright("sequence_id", 32).alias("shard")).count()
+    largest = shards.groupBy("subject").agg(F.max("count").alias("n")).agg(F.sum("n")).first()[0]
+    assert found.count() == 400 and largest > 240
+
+
+def test_copies_are_spread_over_the_shards(spark, monkeypatch):
+    texts = ["one text that stands here again and again"] * 600 + [f"{i % 9} number {i} of {i * i}" for i in range(900)]
+    monkeypatch.setattr(packing, "SHARD_BYTES", sum(map(len, texts)) // 6)
+    found = packing.pack(spark.createDataFrame([(None, t) for t in texts], "doc_id long, text string"), window=64).filter("start = 0")
+    shards = found.groupBy(F.shiftright("sequence_id", 32)).agg(F.count("*").alias("n"), F.sum((F.col("doc_tokens") == len(packing.default_tokenizer().encode(texts[0])) + 1).cast("int")).alias("copies")).collect()
+    assert sum(r["n"] for r in shards) == 1500 and len(shards) >= 5
+    assert max(r["copies"] for r in shards) < 300
+
+
 def test_token_ids_match_the_vocabulary_file():
     """Also where a text spells out the special token, or mixes white space, scripts and marks."""
     reference = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
