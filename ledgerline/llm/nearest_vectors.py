@@ -5,7 +5,8 @@ several curves with their own directions and shifts make up for places where one
 neighbours. Spark range-partitions each ordering. A query is compared with the vectors that stand
 next to it on every curve; the merged and reranked result gives the distance that its tenth
 neighbour has at most. The ranges of the first curve then act as cells: a query searches exactly
-those cells that could hold a vector closer than that. Clustered vectors leave few such cells;
+those cells that could hold a vector closer than that. Copies of a vector share one place on a curve
+and are split over cells by id. Clustered vectors leave few such cells;
 vectors without structure leave many, and the answer is exact either way.
 """
 
@@ -138,7 +139,7 @@ def search(spark: SparkSession, vectors: DataFrame, every: int = 100, count: int
                 found.append((int(ids[at]), *closest(own[at], own[near][same], ids[near][same], int(ids[at]), count)))
             yield from found_rows(found).to_batches()
 
-    ordered = usable.mapInArrow(keyed, f"curve int, key long, vec_id long, embedding {usable.schema['embedding'].dataType.simpleString()}").repartitionByRange(cells * CURVES, "curve", "key").sortWithinPartitions("curve", "key", "vec_id")
+    ordered = usable.mapInArrow(keyed, f"curve int, key long, vec_id long, embedding {usable.schema['embedding'].dataType.simpleString()}").repartitionByRange(cells * CURVES, "curve", "key", "vec_id").sortWithinPartitions("curve", "key", "vec_id")
     stored = ordered.withColumn("cell", F.spark_partition_id()).checkpoint()
     first = nearest(stored.select("curve", "vec_id", "embedding").mapInArrow(beside, FOUND), count).checkpoint()
 

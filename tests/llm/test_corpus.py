@@ -153,6 +153,19 @@ def test_nearest_vectors_match_brute_force(spark):
     assert found["query_id"].nunique() == 30
 
 
+def test_copies_of_a_vector_are_split_over_cells(spark, monkeypatch):
+    vectors = np.random.default_rng(6).standard_normal((900, 8))
+    vectors[:600] = vectors[0]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    kept, checkpoint = [], type(table).checkpoint
+    monkeypatch.setattr(type(table), "checkpoint", lambda self: kept.append(checkpoint(self)) or kept[-1])
+    monkeypatch.setattr(nearest_vectors, "CELL_ROWS", 100)
+    found = nearest_vectors.search(spark, table, every=300, count=3).orderBy("query_id", "rank").collect()
+    cells = next(t for t in kept if "cell" in t.columns).groupBy("cell").count()
+    assert cells.agg(F.max("count")).first()[0] < 300
+    assert [r["vec_id"] for r in found if r["query_id"] < 600] == [1, 2, 3, 0, 1, 2]
+
+
 def test_classifiers_on_held_out_documents(spark):
     base = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
     docs, labels = spark.read.parquet(f"{base}/documents.parquet"), spark.read.parquet(f"{base}/labels.parquet")
