@@ -373,10 +373,10 @@ class CustomerJobs:
         return R.store_insights(store, Gold(R.materialized(store, self.silver(spark, base))))
 
     # -- file inputs -----------------------------------------------------------------------------
-    def ingest_json(self, spark: SparkSession, raw_path: str, multiline: bool = False) -> DataFrame:
+    def ingest_json(self, spark: SparkSession, raw_path: str) -> DataFrame:
         """Read raw JSON files and replace the stored bronze table with them."""
         store = self.store(spark, "bronze_ingest_json")
-        store.write(B.read_bronze_json(spark, raw_path, multiline), "bronze", "raw_customers")
+        store.write(B.read_bronze_json(spark, raw_path), "bronze", "raw_customers")
         return store.read("bronze", "raw_customers")
 
     def load_lookup_csvs(self, spark: SparkSession, csv_folder: str) -> DataFrame:
@@ -397,11 +397,11 @@ class CustomerJobs:
             out = out.unionByName(p)
         return out
 
-    def full_refresh(self, spark: SparkSession, raw_path: str, lookup_base: str, multiline: bool = False) -> DataFrame:
+    def full_refresh(self, spark: SparkSession, raw_path: str, lookup_base: str) -> DataFrame:
         """Bronze from JSON files, then silver, gold and the check suite, into the output root."""
         store = self.store(spark, "full_refresh")
         lookups = load_lookups(spark, lookup_base)
-        return R.full_refresh(spark, store, lambda: B.read_bronze_json(spark, raw_path, multiline), lookups, self.params)
+        return R.full_refresh(spark, store, lambda: B.read_bronze_json(spark, raw_path), lookups, self.params)
 
     def stream_bronze(self, spark: SparkSession, landing: str) -> DataFrame:
         store = self.store(spark, "bronze_stream_ingest")

@@ -3,12 +3,15 @@
 The JSON reader uses a fixed schema: the 23 scalar fields as strings and the two nested fields as
 ``variant``, re-serialised with ``to_json``. Reading the nested fields as strings would strip the
 quotes of a JSON string (``"[1]"`` would pass for an array); as variant they keep them, and JSON
-null stays the text ``null`` while an absent field stays SQL NULL. Files may hold JSON Lines or
-one top-level array per line; pass ``multiline=True`` for pretty-printed arrays spanning lines.
+null stays the text ``null`` while an absent field stays SQL NULL. A folder may mix files of JSON
+Lines, or of one top-level array per line, with files that hold one array spread over many lines.
 """
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,15 +31,35 @@ def bronze_columns(df: DataFrame) -> DataFrame:
     return df.select(*[F.to_json(c).alias(c) if c in NESTED_COLUMNS else F.col(c) for c in RAW_COLUMNS])
 
 
-def read_bronze_json(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """Raw customer objects from JSON files under ``path``: one row per object, nothing cleaned.
+def spread_files(spark: SparkSession, paths: list[str]) -> set[str]:
+    """The files under ``paths`` that hold one JSON value over several lines: their first line is not whole JSON."""
+    place = F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block")
+    lines = spark.read.text(paths).select("value", *place, F.monotonically_increasing_id().alias("row")).filter(F.col("value").rlike(r"\S"))
+    first = {r["file"]: r["row"] for r in lines.groupBy("file", "block").agg(F.min("row").alias("row")).orderBy(F.desc("block")).collect()}
+    opening = lines.filter(F.col("row").isin(list(first.values())) & F.get_json_object("value", "$").isNull())
+    return {unquote(r["file"]) for r in opening.select("file").collect()}
+
+
+def read_bronze_json(spark: SparkSession, *paths: str) -> DataFrame:
+    """Raw customer objects from JSON files under ``paths``: one row per object, nothing cleaned.
 
     A record that cannot be read as JSON stops the job instead of being stored as a NULL row. Of a
     field that an object repeats, the last value counts.
     """
     enable_last_duplicate_key_wins(spark)
-    reader = spark.read.schema(BRONZE_JSON_SCHEMA).option("mode", "FAILFAST").option("multiLine", multiline)
-    return bronze_columns(reader.json(path))
+    reader = spark.read.schema(BRONZE_JSON_SCHEMA).option("mode", "FAILFAST")
+    spread = spread_files(spark, list(paths))
+    if not spread:
+        return bronze_columns(reader.json(list(paths)))
+    files = {unquote(r["file_path"]) for r in spark.read.format("binaryFile").load(list(paths)).select("_metadata.file_path").collect()}
+    kinds = [(files - spread, False), (spread, True)]
+    parts = [bronze_columns(reader.option("multiLine", several).json([exact_path(f) for f in sorted(own)])) for own, several in kinds if own]
+    return parts[0].unionAll(parts[1]) if len(parts) == 2 else parts[0]
+
+
+def exact_path(file: str) -> str:
+    """A file's path for Spark's readers, which take some characters for patterns."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", file)
 
 
 def read_lookup_csv(spark: SparkSession, path: str, name: str) -> DataFrame:

@@ -26,7 +26,7 @@ from ledgerline.functions.numbers import MONEY_SUM
 from ledgerline.operators.records import clean_record_key
 from ledgerline.plans.params import RunParams
 from ledgerline.plans.silver import KEY, SILVER_COLUMNS, cleaned_records, payment_rows
-from ledgerline.sources.bronze import BRONZE_JSON_SCHEMA, bronze_columns
+from ledgerline.sources.bronze import exact_path, read_bronze_json
 from ledgerline.sources.tables import RAW_COLUMNS, RAW_SCHEMA, Lookups
 
 
@@ -67,17 +67,26 @@ def _run(query_writer, checkpoint: str) -> None:
     q.awaitTermination()
 
 
+#: What Spark tells of a file; its content is only read if asked for.
+FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
+
 def stream_bronze_ingest(spark: SparkSession, landing: str, bronze: str, checkpoint: str, max_files: int = 100) -> DataFrame:
     """Append every JSON file landing under ``landing`` to the Parquet bronze table at ``bronze``.
 
-    A file that cannot be read as JSON stops the stream instead of being stored as NULL rows.
+    The stream follows the files' names; each batch reads its files as the bronze ingest does and
+    replaces a folder of its own, so a repeated batch leaves no row twice. A file that cannot be
+    read as JSON stops the stream instead of being stored as NULL rows.
     """
-    enable_last_duplicate_key_wins(spark)
-    stream = (
-        spark.readStream.schema(BRONZE_JSON_SCHEMA).option("mode", "FAILFAST").option("maxFilesPerTrigger", max_files).json(landing)
-    )
-    _run(bronze_columns(stream).writeStream.format("parquet").option("path", bronze).outputMode("append"), checkpoint)
-    return spark.read.parquet(bronze)
+    found = spark.readStream.format("binaryFile").schema(FILE_SCHEMA).option("maxFilesPerTrigger", max_files).load(landing).select("path")
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        files = sorted(exact_path(r["path"]) for r in batch.collect())
+        if files:
+            read_bronze_json(spark, *files).write.mode("overwrite").parquet(f"{bronze}/batch={batch_id}")
+
+    _run(found.writeStream.foreachBatch(append), checkpoint)
+    return spark.read.parquet(bronze).drop("batch")
 
 
 def raw_stream(spark: SparkSession, landing: str, max_files: int = 100) -> DataFrame:

@@ -38,6 +38,20 @@ def test_unreadable_json_stops_the_job(spark, tmp_path):
         read_bronze_json(spark, str(tmp_path)).collect()
 
 
+def test_a_folder_may_mix_lines_and_spread_arrays(spark, params, tmp_path):
+    raw = tmp_path / "raw"
+    raw.mkdir()
+    (raw / "lines.json").write_text('\n{"record_uuid": "a"}\n{"record_uuid": "b"}\n')
+    (raw / "arrays.json").write_text('[{"record_uuid": "c"}, {"record_uuid": "d"}]\n[{"record_uuid": "e"}]\n')
+    (raw / "spread [1] é.json").write_text('[\n  {"record_uuid": "f",\n   "age": "3"},\n  {"record_uuid": "g"}\n]\n')
+    (raw / "begun.json").write_text('[{"record_uuid": "h", "payment_history": [1]\n}, {"record_uuid": "i"}]')
+    jobs = CustomerJobs(params, output_root=f"{tmp_path}/out")
+    for ingest in (jobs.stream_bronze, jobs.stream_bronze, jobs.ingest_json):
+        found = ingest(spark, str(raw))
+        assert sorted(r["record_uuid"] for r in found.collect()) == list("abcdefghi")
+        assert len(found.columns) == 25
+
+
 def test_lookup_quotes_are_read_as_written(spark, tmp_path):
     (tmp_path / "x.csv").write_text('dirty_value,clean_value\n"a ""b"" c",d\n')
     assert tuple(read_lookup_csv(spark, f"{tmp_path}/x.csv", VALUE_LOOKUPS[0][0]).first()) == ('a "b" c', "d")
