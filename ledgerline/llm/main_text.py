@@ -31,10 +31,14 @@ BLOCKS = frozenset(
 #: What a start tag of these ends if it is still open, up to the nearest of the second set.
 ENDS = {"li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr", "table"), "td": ("td th", "tr table"), "th": ("td th", "tr table")}
 ENDS = {tag: (frozenset(a.split()), frozenset(b.split())) for tag, (a, b) in ENDS.items()}
-#: Elements without readable text.
-SKIPPED = "script|style|template|noscript|iframe|object|svg|math|select|textarea|button|canvas|title"
+#: Elements whose content is no markup; without an end tag they run to the page's end.
+RAW = "script|style|title|textarea|iframe"
+#: Other elements without readable text; without an end tag only their start tag is left out.
+SKIPPED = frozenset("template noscript object svg select button canvas annotation annotation-xml".split())
+#: Those of them that can't hold one of their own kind.
+FLAT = frozenset("noscript select button".split())
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({SKIPPED})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*?)>|<[!?/][^>]*>",
+    rf"<!--.*?(?:-->|\Z)|<({RAW})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*?)>|<[!?/][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
@@ -51,6 +55,22 @@ class Node:
     main: bool = False
 
 
+def skipped(tokens: list[re.Match]) -> dict[int, int]:
+    """Where each element without readable text starts and ends."""
+    opened, found = {tag: [] for tag in SKIPPED}, {}
+    for match in tokens:
+        tag = (match[3] or "").lower()
+        if tag not in SKIPPED or (tag == "svg" and match[4].endswith("/")):
+            continue
+        if not match[2]:
+            if tag in FLAT:
+                opened[tag].clear()
+            opened[tag].append(match.start())
+        elif opened[tag]:
+            found[opened[tag].pop()] = match.end()
+    return found
+
+
 def tree(page: str) -> list[Node]:
     """A page's nodes in document order, parents first; a node of text has the tag ``#text``."""
     nodes, path, links, text = [Node(-1, "#page", [])], [0], 0, None
@@ -66,10 +86,16 @@ def tree(page: str) -> list[Node]:
         nodes[text].parts.append(raw)
         nodes[text].link_chars += len(raw) if links else 0
 
-    for match in TOKEN.finditer(page):
+    tokens = list(TOKEN.finditer(page))
+    without = skipped(tokens)
+    for match in tokens:
+        if match.start() < at:
+            continue
         if match.start() > at:
             write(html.unescape(page[at : match.start()]))
-        at = match.end()
+        at = without.get(match.start(), match.end())
+        if at > match.end():
+            continue
         tag = (match[3] or "").lower()
         if tag == "a":
             links = 0 if match[2] else 1

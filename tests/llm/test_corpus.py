@@ -186,3 +186,12 @@ def test_main_text_of_a_page(spark):
     rows = spark.createDataFrame([(1, "u", page), (2, None, None), (3, "u", ""), (3, "u", "")], "page_id long, url string, html string")
     found = main_text.main_text(rows).select("document.page_id", "text").orderBy("page_id").collect()
     assert [r["text"] for r in found] == ["A & B\nFirst line goes on for a while, as the words of an article do.\nSecond.", "", "", ""]
+
+
+@pytest.mark.parametrize("odd", ["<svg-icon name='x'></svg-icon>", "<button-group>", "<svg/>", "<svg width='1' />", "<button>", "<svg>", "<button><button>x</button>", "<svg><svg></svg>x</svg>", "<script>'<svg>'</script>"])
+def test_odd_elements_leave_the_article_whole(odd):
+    """Also where a later element of the same kind has an end tag."""
+    words = "The words of an article, which go on for a while and say something about <math><mi>x</mi></math> squared."
+    page = f"<body><article><p>{words}</p>{odd}<p>{words}</p><svg><text>no</text></svg><button>no</button><p>{words}</p></article></body>"
+    plain = words.replace("<math><mi>x</mi></math>", "x")
+    assert main_text.extract(page, main_text.train(main_text.pages())) == "\n".join([plain] * 3)
