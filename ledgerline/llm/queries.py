@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import languages, main_text, mixing, nearest_vectors, packing, quality_rules, quality_votes, simhash, substrings, toxicity
+from ledgerline.llm import common_lines, conversation_tree, languages, main_text, mixing, nearest_vectors, packing, quality_rules, quality_votes, simhash, spelling, substrings, toxicity
 from ledgerline.sources.tables import read_table
 
 
@@ -79,3 +79,23 @@ def page_texts(spark: SparkSession, base: str) -> DataFrame:
     """Every web page's main text and its length in characters."""
     found = main_text.main_text(read_table(spark, base, "pages").select("page_id", "url", "html"))
     return found.select("document.page_id", "document.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def common_lines_removed(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's lines, how many of them ten documents or more share, and the digest of the rest."""
+    cut = common_lines.without_common_lines(read_table(spark, base, "documents").select("doc_id", "text"), carry=["doc_id"])
+    return cut.select("document.doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def conversation_starts(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every sequence of first turns that conversations have, with the totals of all that goes on from it.
+
+    ``saved_tokens`` counts the words that need not be stored or read again if each shared turn is kept once.
+    """
+    nodes, ends = conversation_tree.tree(turns, conversations)
+    nodes = nodes.withColumn("n_leaves", (F.col("n_children") == 0).cast("long")).withColumn("saved_tokens", (F.col("n_convs") - 1) * F.col("words")).checkpoint()
+    totals = conversation_tree.subtree_totals(nodes, ["n_leaves", "saved_tokens"])
+    joined = nodes.drop("n_leaves", "saved_tokens").join(totals, "node").join(conversation_tree.joined_ids_sha256(ends), "node", "left")
+    return joined.select(
+        "node.conv_id", "node.depth", F.col("parent.conv_id").alias("parent_conv_id"), "n_convs", "n_children", "n_leaves", "saved_tokens", F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256")
+    )
