@@ -1,49 +1 @@
 """Column-level cleaning rules: text, numbers, dates and JSON."""
-
-from ledgerline.functions.dates import clean_date, parse_iso_date, year_month
-from ledgerline.functions.json import element_text, field_is_number, field_text, is_json_array, json_array
-from ledgerline.functions.numbers import (
-    clean_age,
-    clean_coordinate,
-    clean_customer_id,
-    clean_numeric_default,
-    clean_payment_amount,
-    rounded_mean,
-    rounded_ratio,
-)
-from ledgerline.functions.text import (
-    blank_to_null,
-    capitalize_words,
-    clean_device_model,
-    clean_email,
-    clean_plan_type,
-    normalized_category,
-    title,
-    trim_spaces,
-)
-
-__all__ = [
-    "blank_to_null",
-    "capitalize_words",
-    "clean_age",
-    "clean_coordinate",
-    "clean_customer_id",
-    "clean_date",
-    "clean_device_model",
-    "clean_email",
-    "clean_numeric_default",
-    "clean_payment_amount",
-    "clean_plan_type",
-    "element_text",
-    "field_is_number",
-    "field_text",
-    "is_json_array",
-    "json_array",
-    "normalized_category",
-    "parse_iso_date",
-    "rounded_mean",
-    "rounded_ratio",
-    "title",
-    "trim_spaces",
-    "year_month",
-]

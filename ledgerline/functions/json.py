@@ -33,12 +33,23 @@ def is_json_array(c: Column | str) -> Column:
     return json_array(c).isNotNull()
 
 
+def plain_digits(number: Column) -> Column:
+    """A number spelled with an exponent, such as ``-1.5E-7``, in plain digits: ``-0.00000015``."""
+    digits = F.replace(F.regexp_extract(number, "^-?([0-9.]+)", 1), F.lit("."), F.lit(""))
+    exponent = F.regexp_extract(number, "E(.+)$", 1).try_cast("int")
+    whole = F.rpad(digits, F.greatest(exponent + 1, F.length(digits)), F.lit("0"))
+    large = F.concat(F.left(whole, exponent + 1), F.lit("."), F.substr(whole, exponent + 2))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    return F.concat(F.regexp_extract(number, "^-?", 0), F.when(exponent < 0, small).otherwise(F.rtrim(large, F.lit("."))))
+
+
 def field_text(element: Column, field: str) -> Column:
-    """A field of a JSON object element as text: string content, number or boolean spelling.
+    """A field of a JSON object element as text: string content, number in plain digits, or boolean spelling.
 
     JSON null, an absent field or an element that is not an object give NULL.
     """
-    return F.try_variant_get(element, "$." + field, "string")
+    text = F.try_variant_get(element, "$." + field, "string")
+    return F.when(text.contains("E") & text.rlike("^-?[0-9.]+E-?[0-9]+$") & field_is_number(element, field), plain_digits(text)).otherwise(text)
 
 
 def field_is_number(element: Column, field: str) -> Column:

@@ -27,10 +27,15 @@ def _col(c: Column | str) -> Column:
 
 
 def clean_age(c: Column | str) -> Column:
-    """Unsigned integer or decimal text in 0..120 (tested before rounding), rounded half to even."""
+    """Unsigned integer or decimal text in 0..120 (tested before rounding), rounded half to even.
+
+    The fraction is judged by its digits, so one of any length counts exactly.
+    """
     c = _col(c)
-    value = c.try_cast("double")
-    return F.when(c.rlike(UNSIGNED_DECIMAL) & value.between(0, 120), F.bround(value, 0).cast("int"))
+    whole, fraction = F.split_part(c, F.lit("."), F.lit(1)).try_cast("int"), F.split_part(c, F.lit("."), F.lit(2))
+    in_range = (whole < 120) | ((whole == 120) & ~fraction.rlike("[1-9]"))
+    up = fraction.rlike("^([6-9]|50*[1-9])") | (fraction.rlike("^50*$") & (whole % 2 == 1))
+    return F.when(c.rlike(UNSIGNED_DECIMAL) & in_range, whole + up.cast("int"))
 
 
 def read_number(c: Column | str) -> Column:

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 # Whole words, each with the separator after it, and separators without a word before them.
 _PIECES = r"[\p{L}\p{Nd}]+[^\p{L}\p{Nd}]?|[^\p{L}\p{Nd}]"
-# Text made only of letters, digits and spaces: Spark's initcap gives the same words.
-_WORDS_AND_SPACES = r"\A[\p{L}\p{Nd} ]*\z"
+# Text made only of spaces, digits and letters whose title case is their upper case: Spark's initcap gives the same words.
+_WORDS_AND_SPACES = r"\A[A-Za-z0-9À-ÖØ-Þà-öø-ÿ ]*\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -36,7 +36,7 @@ def capitalize_words(c: Column | str) -> Column:
     """Upper-case the first character of every letter/digit run and lower-case the rest.
 
     No trimming and no blank test: ``''`` stays ``''`` and NULL stays NULL. Text made only of
-    letters, digits and spaces takes the code-generated ``initcap``; other text is cut into
+    common Latin letters, digits and spaces takes the code-generated ``initcap``; other text is cut into
     words and separators, and every piece capitalised with array functions.
     """
     c = _col(c)

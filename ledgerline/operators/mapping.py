@@ -1,6 +1,6 @@
-"""Lookup joins that standardise category values.
+"""The lookup join that corrects countries.
 
-Both operators are left equi-joins to a small lookup, so every input row survives exactly once
+It is a left equi-join to a small lookup, so every input row survives exactly once
 (lookup keys are unique). While a lookup's size estimate stays under the broadcast threshold the
 planner broadcasts it, which keeps the whole cleaning projection in one pipelined stage with no
 shuffle; past the threshold it falls back to a shuffle join.
@@ -11,20 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.text import capitalize_words
-
-
-def map_dirty_values(df: DataFrame, value: str, lookup: DataFrame, out: str) -> DataFrame:
-    """Replace ``value`` by the lookup's clean value on an exact key match, then capitalise again.
-
-    ``value`` should already be title-cased; unmatched values pass through, NULL stays NULL. The
-    result goes to column ``out``; helper columns are dropped.
-    """
-    key, clean = f"__{out}_key", f"__{out}_clean"
-    lk = lookup.select(F.col("dirty_value").alias(key), F.col("clean_value").alias(clean))
-    joined = df.join(lk, F.col(value) == F.col(key), "left")
-    return joined.withColumn(out, capitalize_words(F.coalesce(F.col(clean), F.col(value)))).drop(key, clean)
-
 
 def correct_country_from_city(df: DataFrame, city: str, country: str, lookup: DataFrame, out: str) -> DataFrame:
     """Take the country a known city lies in, else keep ``country``; the lookup value is used as stored."""

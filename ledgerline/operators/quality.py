@@ -50,18 +50,6 @@ def primary_key_check(df: DataFrame, table_name: str, column: str) -> DataFrame:
     )
 
 
-def require_primary_key(df: DataFrame, table_name: str, column: str) -> DataFrame:
-    """Run ``primary_key_check`` and raise ``KeyCheckFailed`` unless it passes; returns the result row."""
-    result = primary_key_check(df, table_name, column)
-    row = result.first()
-    if not row["passed"]:
-        raise KeyCheckFailed(
-            f"{table_name}.{column} is not a primary key: {row['null_keys']} NULL keys, "
-            f"{row['duplicate_keys']} repeated keys"
-        )
-    return result
-
-
 @dataclass(frozen=True)
 class Rule:
     """One assertion: ``not_null`` or ``unique`` on a table's column."""

@@ -53,8 +53,7 @@ def standardize_categories(df: DataFrame, lookups: Lookups) -> DataFrame:
     Adds ``raw_<column>`` for the six categories, ``mapped_country`` (before the city
     correction), ``cleaned_city``, ``cleaned_operator``, ``cleaned_plan_type``,
     ``cleaned_device_brand``, ``cleaned_status`` and ``cleaned_country``. The six lookups are
-    left-joined side by side and the mapped values computed in one projection, which is the
-    plan of six ``map_dirty_values`` calls followed by ``correct_country_from_city``.
+    left-joined side by side and the mapped values computed in one projection.
     """
     out = title_categories(df)
     helpers = []

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.dates import year_month
 from ledgerline.functions.numbers import MONEY_SUM
 from ledgerline.plans.params import RunParams
-from ledgerline.plans.silver import KEY, Silver, payment_summary_columns, version_counts
+from ledgerline.plans.silver import KEY, Silver, payment_summary_columns, repeated, version_counts
 
 SUMMARY_COLUMNS = (
     "cleaned_record_uuid",
@@ -49,14 +49,15 @@ def zero_money():
     return F.lit(Decimal("0.00"))
 
 
-def customer_summary(full: DataFrame) -> DataFrame:
-    """Customer attributes at the joined table's payment grain (no de-duplication)."""
-    return full.select(*SUMMARY_COLUMNS)
+def customer_summary(weighted: DataFrame) -> DataFrame:
+    """Customer attributes at the joined table's payment grain: each record row once per payment of its key."""
+    return repeated(repeated(weighted, "copies"), "weight").select(*SUMMARY_COLUMNS)
 
 
-def services_summary(full: DataFrame) -> DataFrame:
+def services_summary(weighted: DataFrame) -> DataFrame:
     """Record key, customer id and service list of every joined row that has a service list."""
-    return full.filter(F.col("services_list").isNotNull()).select(KEY, "cleaned_customer_id", "services_list")
+    listed = weighted.filter(F.col("key_services").isNotNull())
+    return repeated(repeated(listed, "copies"), "weight").select(KEY, "cleaned_customer_id", F.col("key_services").alias("services_list"))
 
 
 def revenue_summary(weighted: DataFrame) -> DataFrame:
@@ -133,11 +134,11 @@ class Gold:
 
     @cached_property
     def customer_summary(self) -> DataFrame:
-        return customer_summary(self.silver.full)
+        return customer_summary(self.silver.weighted)
 
     @cached_property
     def services_summary(self) -> DataFrame:
-        return services_summary(self.silver.full)
+        return services_summary(self.silver.weighted)
 
     @cached_property
     def revenue_summary(self) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.json import enable_last_duplicate_key_wins
 from ledgerline.operators.quality import KeyCheckFailed, run_suite
-from ledgerline.plans import audits, cleaning_views as views, estimates, identity, insights, models, profiles, records
+from ledgerline.plans import audits, bundles, cleaning_views as views, deliveries, estimates, identity, insights, models, payments, places, profiles, records
 from ledgerline.plans import refresh as R
 from ledgerline.plans.gold import Gold
 from ledgerline.plans.params import RunParams
@@ -24,8 +24,8 @@ from ledgerline.plans.quality_checks import SUITE_RULES, primary_key_checks, raw
 from ledgerline.plans.run import load_gold, load_silver
 from ledgerline.plans.silver import Silver
 from ledgerline.sources import bronze as B
-from ledgerline.sources.store import TableStore, scratch_folder
-from ledgerline.sources.tables import LOOKUP_COLUMNS, LOOKUP_NAMES, RAW_SCHEMA, load_lookups, read_raw, read_table
+from ledgerline.sources.store import TableStore, checkpoint_root, scratch_folder
+from ledgerline.sources.tables import CITY_COUNTRY, LOOKUP_COLUMNS, LOOKUP_NAMES, RAW_SCHEMA, load_lookups, read_raw, read_table
 from ledgerline.streaming import jobs as S
 
 
@@ -300,6 +300,49 @@ class CustomerJobs:
     def operator_share_by_country(self, spark, base):
         return records.operator_share_by_country(self.customer_360(spark, base))
 
+    def revenue_cube(self, spark, base):
+        return records.revenue_cube(self.customer_360(spark, base))
+
+    def payment_anomalies(self, spark, base):
+        return payments.payment_anomalies(self.silver(spark, base).cleaned, self.params)
+
+    def active_customer_sketches(self, spark, base):
+        """Store one sketch of paying customers per month; returns the estimates for all spans of months."""
+        store = self.store(spark, "active_customer_sketches")
+        store.write(payments.monthly_customer_sketches(self.silver(spark, base).cleaned, self.params), "gold", "customer_sketches")
+        return payments.customers_by_span(store.read("gold", "customer_sketches"))
+
+    def service_bundle_rules(self, spark, base):
+        checkpoint_root(spark)
+        return bundles.service_bundle_rules(self.silver(spark, base).cleaned)
+
+    def city_from_coordinates(self, spark, base):
+        s = self.silver(spark, base)
+        return places.city_from_coordinates(s.cleaned, s.lookups.table(CITY_COUNTRY))
+
+    # -- deliveries over time --------------------------------------------------------------------
+    def _deliveries(self, spark: SparkSession, base: str) -> DataFrame:
+        enable_last_duplicate_key_wins(spark)
+        return read_table(spark, base, "raw_customer_versions", deliveries.DELIVERY_SCHEMA)
+
+    def _cleaned_deliveries(self, spark: SparkSession, base: str) -> DataFrame:
+        return deliveries.cleaned_deliveries(self._deliveries(spark, base), load_lookups(spark, base), self.params)
+
+    def customer_360_history(self, spark, base):
+        return deliveries.version_history(self._cleaned_deliveries(spark, base), self.params)
+
+    def subscriber_movements(self, spark, base):
+        last = self._deliveries(spark, base).agg(F.max("delivered_on")).first()[0]
+        return deliveries.subscriber_movements(self.customer_360_history(spark, base), last or self.params.as_of)
+
+    def plan_at_payment(self, spark, base):
+        return deliveries.plan_at_payment(self._cleaned_deliveries(spark, base), self.params)
+
+    def incremental_refresh(self, spark, base):
+        """Bring the stored silver and gold tables up to date with all deliveries; returns the delivery log."""
+        store = self.store(spark, "incremental_refresh")
+        return deliveries.apply_deliveries(store, self._deliveries(spark, base), load_lookups(spark, base), self.params)
+
     # -- audits --------------------------------------------------------------------------------
     def unmapped_category_values(self, spark, base):
         s = self.silver(spark, base)

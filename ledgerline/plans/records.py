@@ -68,13 +68,31 @@ def quarantined(cleaned: DataFrame) -> DataFrame:
 PAYMENT_SUMMARY_COLUMNS = ("payments", "pending_payments", "problem_payments", "total_paid", "last_payment")
 
 
+def summarized(cleaned: DataFrame, params: RunParams, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Each cleaned row's attributes, its service list and its payment summary, and the columns ``keep``."""
+    rows = payment_summary_columns(with_row_service_list(cleaned), "payment_history", params)
+    return rows.select(*CUSTOMER_360_ATTRIBUTES, F.col("__row_services").alias("services_list"), *PAYMENT_SUMMARY_COLUMNS, *keep)
+
+
 def customer_360(cleaned: DataFrame, params: RunParams) -> DataFrame:
     """One row per kept record key: attributes, its service list and its payment summary."""
-    kept = with_row_service_list(deduplicated(cleaned))
-    summarized = payment_summary_columns(kept, "payment_history", params)
-    return summarized.select(
-        *CUSTOMER_360_ATTRIBUTES, F.col("__row_services").alias("services_list"), *PAYMENT_SUMMARY_COLUMNS
+    return summarized(deduplicated(cleaned), params)
+
+
+def revenue_cube(c360: DataFrame) -> DataFrame:
+    """Records, customers and revenue for every way to group by country, operator and plan, in one aggregation.
+
+    ``grouped_by`` names the columns in use, which tells a subtotal from a group without a value.
+    """
+    columns = {"country": "cleaned_country", "operator": "cleaned_operator", "plan": "cleaned_plan_type"}
+    used = F.concat_ws(", ", *(F.when(F.grouping(c) == 0, F.lit(name)) for name, c in columns.items()))
+    cube = c360.cube(*columns.values()).agg(
+        used.alias("grouped_by"),
+        F.count("*").alias("records"),
+        F.count_distinct("cleaned_customer_id").alias("customers"),
+        F.sum("total_paid").cast(MONEY_SUM).alias("total_revenue"),
     )
+    return cube.select("grouped_by", *columns.values(), "records", "customers", "total_revenue")
 
 
 def segment_revenue_record_grain(c360: DataFrame) -> DataFrame:

@@ -64,33 +64,46 @@ def stored_tables(store: TableStore) -> DataFrame:
     return bronze.unionByName(silver).unionByName(gold)
 
 
+def stage_silver(store: TableStore, cleaned: DataFrame, params: RunParams) -> Silver:
+    """Write the next versions of the four silver tables from the cleaned records; returns them read back."""
+    stored = store.stage(cleaned, "silver", "silver_cleaned_customers")
+    payments = store.stage(payment_rows(stored, params), "silver", "silver_exploded_payment_history")
+    services = store.stage(service_lists(stored), "silver", "silver_services_list")
+    full = store.stage(customers_full(version_counts(stored), params), "silver", "silver_customers_full")
+    return StoredSilver(params, stored, payments, services, full)
+
+
+def stage_gold(store: TableStore, gold: Gold) -> None:
+    """Write the next versions of the six gold tables."""
+    for name in GOLD_TABLES:
+        store.stage(getattr(gold, name.removeprefix("gold_")), "gold", name)
+
+
 def refresh_silver(store: TableStore, silver: Silver) -> DataFrame:
-    """Check the key, then replace the four silver tables; raises ``KeyCheckFailed`` on a bad key."""
+    """Check the key, then replace the four silver tables at once; raises ``KeyCheckFailed`` on a bad key."""
     check = primary_key_check(silver.cleaned, "silver_cleaned_customers", KEY).first()
     if not check["passed"]:
         raise KeyCheckFailed(
             f"cleaned_record_uuid is not a primary key: {check['null_keys']} NULL keys, "
             f"{check['duplicate_keys']} repeated keys; silver tables left unchanged"
         )
-    store.write(silver.cleaned, "silver", "silver_cleaned_customers")
-    stored = store.read("silver", "silver_cleaned_customers")
-    store.write(payment_rows(stored, silver.params), "silver", "silver_exploded_payment_history")
-    store.write(service_lists(stored), "silver", "silver_services_list")
-    store.write(customers_full(version_counts(stored), silver.params), "silver", "silver_customers_full")
+    stage_silver(store, silver.cleaned, silver.params)
+    store.commit()
     return _counts(store, "silver", SILVER_TABLES)
 
 
 class StoredSilver(Silver):
     """Silver tables read back from a store instead of being rebuilt."""
 
-    def __init__(self, store: TableStore, params: RunParams):
-        self.store = store
+    def __init__(self, params: RunParams, cleaned: DataFrame, payments: DataFrame, services: DataFrame, full: DataFrame):
         self.params = params
-        self.__dict__["cleaned"] = store.read("silver", "silver_cleaned_customers")
-        self.__dict__["keyed"] = self.cleaned.select(KEY, "payment_history", "contracted_services")
-        self.__dict__["payments"] = store.read("silver", "silver_exploded_payment_history")
-        self.__dict__["services"] = store.read("silver", "silver_services_list")
-        self.__dict__["full"] = store.read("silver", "silver_customers_full")
+        keyed = cleaned.select(KEY, "payment_history", "contracted_services")
+        self.__dict__.update({"cleaned": cleaned, "keyed": keyed, "payments": payments, "services": services, "full": full})
+
+
+def stored_silver(store: TableStore, params: RunParams) -> Silver:
+    """The current silver tables of a store."""
+    return StoredSilver(params, *(store.read("silver", name) for name in SILVER_TABLES))
 
 
 def materialized(store: TableStore, silver: Silver) -> Silver:
@@ -111,23 +124,25 @@ def materialized(store: TableStore, silver: Silver) -> Silver:
 
 
 def refresh_gold(store: TableStore, gold: Gold) -> DataFrame:
-    """Replace the six gold tables built from ``gold``'s silver tables."""
-    for name in GOLD_TABLES:
-        store.write(getattr(gold, name.removeprefix("gold_")), "gold", name)
+    """Replace the six gold tables built from ``gold``'s silver tables, all at once."""
+    stage_gold(store, gold)
+    store.commit()
     return _counts(store, "gold", GOLD_TABLES)
 
 
 def store_insights(store: TableStore, gold: Gold) -> DataFrame:
     """Answer and store all 23 business statements; one row per statement with its row count."""
     for name, fn in insights.STATEMENTS.items():
-        store.write(fn(gold), "insights", name)
+        store.stage(fn(gold), "insights", name)
+    store.commit()
     return _counts(store, "insights", insights.STATEMENTS, label="statement_name")
 
 
 def store_profiles(store: TableStore, layer: str, statements: dict[str, DataFrame]) -> DataFrame:
     """Store each profiling statement under ``layer``; one row per statement with its row count."""
     for name, df in statements.items():
-        store.write(df, layer, name)
+        store.stage(df, layer, name)
+    store.commit()
     return _counts(store, layer, statements, label="statement_name")
 
 
@@ -158,7 +173,7 @@ def full_refresh(
         silver_counts = refresh_silver(store, silver)
     except KeyCheckFailed:
         return written
-    gold = Gold(StoredSilver(store, params))
+    gold = Gold(stored_silver(store, params))
     gold_counts = refresh_gold(store, gold)
     store_quality_report(store, gold)
     return (

@@ -106,10 +106,10 @@ def keyed_records(raw: DataFrame) -> DataFrame:
     return clean_record_key(raw, "record_uuid", KEY)
 
 
-def clean_keyed(keyed: DataFrame, lookups: Lookups, params: RunParams) -> DataFrame:
-    """The 23 silver columns of bronze rows whose key is already filtered and renamed."""
+def clean_keyed(keyed: DataFrame, lookups: Lookups, params: RunParams, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The 23 silver columns, and those in ``keep``, of bronze rows whose key is already filtered and renamed."""
     cleaned = standardize_categories(clean_scalar_columns(keyed, params), lookups)
-    return add_audit_columns(cleaned, params).select(*SILVER_COLUMNS)
+    return add_audit_columns(cleaned, params).select(*SILVER_COLUMNS, *keep)
 
 
 def cleaned_records(raw: DataFrame, lookups: Lookups, params: RunParams) -> DataFrame:
@@ -158,6 +158,11 @@ def version_counts(rows: DataFrame, columns: tuple[str, ...] = SILVER_COLUMNS) -
     return rows.groupBy(*columns).agg(F.count("*").alias("copies"))
 
 
+def version_counts_of(versions: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """``version_counts`` over fewer columns, from versions that are already counted."""
+    return versions.groupBy(*columns).agg(F.sum("copies").alias("copies"))
+
+
 def _lists_with_copies(lists: Column) -> Column:
     """Expand collected (list, copies) pairs into the multiset of per-row service lists."""
     return F.flatten(F.transform(lists, lambda p: F.array_repeat(p["list"], p["copies"].cast("int"))))
@@ -213,39 +218,41 @@ def _key_service_lists(rows: DataFrame) -> DataFrame:
     )
 
 
+def spread_join(rows: DataFrame, facts: DataFrame, key: str, most: int = 50_000) -> DataFrame:
+    """Left join on ``key`` in which the ``rows`` of a key go to several tasks, about ``most`` to each.
+
+    Keys above ``most`` rows, of which there are few, are dealt to parts, and their facts sent to each.
+    """
+    hot = rows.groupBy(key).agg(F.count("*").alias("__rows")).filter(F.col("__rows") > most)
+    hot = hot.select(key, F.ceil(F.col("__rows") / most).alias("__parts"))
+    parts = F.coalesce("__parts", F.lit(1))
+    dealt = rows.join(hot, key, "left").withColumn("__part", F.pmod(F.xxhash64(*rows.columns), parts)).drop("__parts")
+    sent = facts.join(hot, key, "left").withColumn("__part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))).drop("__parts")
+    return dealt.join(sent, [key, "__part"], "left").drop("__part")
+
+
+def repeated(rows: DataFrame, times: str) -> DataFrame:
+    """Every row as often as its column ``times`` says."""
+    return rows.withColumn("__again", F.explode(F.array_repeat(F.lit(True), F.col(times).cast("int")))).drop("__again")
+
+
 def customers_full(versions: DataFrame, params: RunParams) -> DataFrame:
     """Every record row with every payment of its key (one row per payment, or one NULL-payment
     row), and its key's service list.
 
-    This is the left join of the records to their payments and service lists on the record key.
-    Each key's distinct payment histories and service lists are aggregated by key with their copy
-    counts (bounded by the key's distinct texts, not its rows) and joined back to the version
-    rows; each version then generates its key's payments and is repeated once per copy.
+    This is the left join of the records to their payments and service lists on the record key,
+    made with the key's distinct payment histories instead of its payments: a joined row holds one
+    history, and its payments and the copies of both sides are generated from there.
     """
-    rows = with_row_service_list(versions)
-    per_history = rows.groupBy(KEY, "payment_history").agg(F.sum("copies").alias("__copies"))
-    histories = per_history.groupBy(KEY).agg(
-        F.collect_list(F.struct(F.col("payment_history").alias("h"), F.col("__copies").alias("copies"))).alias(
-            "__histories"
-        )
-    )
-    gathered = rows.join(histories, KEY).join(_key_service_lists(rows), KEY, "left")
-    elements = F.flatten(
-        F.transform(
-            "__histories",
-            lambda p: F.flatten(
-                F.array_repeat(F.coalesce(json_array(p["h"]), F.array().cast("array<variant>")), p["copies"].cast("int"))
-            ),
-        )
-    )
-    lists = F.coalesce(_lists_with_copies(F.col("__lists")), F.array())
-    exploded = gathered.select(
-        *SILVER_COLUMNS,
-        _joined_service_lists(lists).alias("services_list"),
-        F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))).alias("__copy"),
-        elements.alias("__elements"),
-    ).select(*SILVER_COLUMNS, "services_list", F.explode_outer("__elements").alias("__e"))
-    full = payment_fields(exploded, (*SILVER_COLUMNS, "services_list"), params)
+    paid = versions.groupBy(KEY, F.col("payment_history").alias("__history")).agg(F.sum("copies").alias("__histories"))
+    paid = paid.filter(F.size(json_array("__history")) > 0)
+    lists = _key_service_lists(with_row_service_list(version_counts_of(versions, (KEY, "contracted_services"))))
+    lists = lists.select(KEY, _joined_service_lists(_lists_with_copies(F.col("__lists"))).alias("services_list"))
+    joined = spread_join(versions, paid.join(lists, KEY, "full"), KEY)
+    element = F.explode_outer(json_array("__history")).alias("__e")
+    kept = (*SILVER_COLUMNS, "services_list")
+    payments = joined.select(*kept, "copies", F.coalesce("__histories", F.lit(1)).alias("__histories"), element)
+    full = payment_fields(repeated(repeated(payments, "copies"), "__histories"), kept, params)
     return full.select(*SILVER_COLUMNS, *PAYMENT_COLUMNS, "services_list")
 
 

@@ -1,8 +1,12 @@
-"""Stored tables: Parquet folders laid out as ``<root>/<layer>/<table>``.
+"""Stored tables: versions of Parquet tables and a log that says which ones are current.
 
-A layer folder plays the role of a schema namespace; writing a table creates it when absent.
-Every write replaces the table in full (``mode("overwrite")``), so rerunning a job, or restarting
-one that stopped part-way, ends with the same stored tables as a single clean run.
+Writing a table makes a new folder ``<root>/<layer>/<table>/<version>``. Readers see it when the
+store commits: one small file, which appears in the log ``<root>/_tables`` in a single step, names the new versions of
+any number of tables. So tables that belong together change together, and a job that
+stops halfway leaves the earlier versions as they were. Running it again starts afresh. Earlier versions stay on
+disk for readers that still use them.
+
+A store has one writer at a time.
 
 Scratch output for jobs that are not given a location goes under the cluster's shared checkpoint
 folder (``spark.checkpoint.dir``), never a machine-local folder; only a local session without
@@ -14,6 +18,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -42,22 +47,51 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 class TableStore:
     """Parquet tables under one root folder, addressed by layer and table name."""
 
+    LOG = "commit long, layer string, name string, path string"
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.staged: dict[tuple[str, str], str] = {}
+        self.commits, self.current = self._logged()
+
+    def _logged(self) -> tuple[int, dict[tuple[str, str], str]]:
+        """The number of the last commit, and each table's current version."""
+        try:
+            rows = self.spark.read.schema(self.LOG).json(f"{self.root}/_tables").collect()
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return 0, {}
+        rows.sort(key=lambda r: r["commit"])
+        return max((r["commit"] for r in rows), default=0), {(r["layer"], r["name"]): r["path"] for r in rows}
 
     def path(self, layer: str, name: str) -> str:
+        """The folder of a table that a stream appends to; such tables have no versions."""
         return f"{self.root}/{layer}/{name}"
 
-    def write(self, df: DataFrame, layer: str, name: str) -> str:
-        """Replace the stored table with ``df``; returns its path."""
-        path = self.path(layer, name)
-        df.write.mode("overwrite").parquet(path)
-        return path
+    def stage(self, df: DataFrame, layer: str, name: str) -> DataFrame:
+        """Write a table's next version and return it read back; readers see it after ``commit``."""
+        version = f"{layer}/{name}/{uuid.uuid4().hex}"
+        df.write.parquet(f"{self.root}/{version}")
+        self.staged[layer, name] = version
+        return self.spark.read.schema(df.schema).parquet(f"{self.root}/{version}")
 
-    def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, name))
+    def commit(self) -> None:
+        """Make all staged versions current at once."""
+        rows = [(self.commits + 1, layer, name, path) for (layer, name), path in self.staged.items()]
+        self.spark.createDataFrame(rows, self.LOG).coalesce(1).write.mode("append").json(f"{self.root}/_tables")
+        self.current |= self.staged
+        self.staged, self.commits = {}, self.commits + 1
 
-    def row_count(self, layer: str, name: str) -> int:
-        """Rows of a stored table, read back from its files' metadata."""
-        return self.read(layer, name).count()
+    def write(self, df: DataFrame, layer: str, name: str) -> None:
+        """Replace one stored table with ``df``."""
+        self.stage(df, layer, name)
+        self.commit()
+
+    def holds(self, layer: str, name: str) -> bool:
+        return (layer, name) in self.current
+
+    def read(self, layer: str, name: str) -> DataFrame:
+        """The current version of a stored table."""
+        return self.spark.read.parquet(f"{self.root}/{self.current[layer, name]}")

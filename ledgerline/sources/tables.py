@@ -9,7 +9,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The 25 bronze columns in stored order.
@@ -102,15 +101,6 @@ class Lookups:
         raise KeyError(column)
 
 
-def lookups_from_frames(frames: dict[str, DataFrame]) -> Lookups:
-    """Wrap lookup DataFrames, keeping only their key and value columns as text."""
-    tables = {}
-    for name in LOOKUP_NAMES:
-        key, value = LOOKUP_COLUMNS[name]
-        tables[name] = frames[name].select(F.col(key).cast("string").alias(key), F.col(value).cast("string").alias(value))
-    return Lookups(tables)
-
-
 def load_lookups(spark: SparkSession, base: str) -> Lookups:
     """The seven lookups of a dataset folder."""
     return Lookups({name: read_table(spark, base, name, lookup_schema(name)) for name in LOOKUP_NAMES})

@@ -27,6 +27,14 @@ def test_payment_elements_read_fields_as_text(spark):
     assert rows[2].amount_text == "3"
 
 
+def test_numbers_are_spelled_in_plain_digits(spark):
+    """Only numbers: a string keeps its content."""
+    spelled = {"1e10": "10000000000", "2.5e-7": "0.00000025", "1.5e15": "1500000000000000", "-1.25e1": "-12.5", "1e300": "1" + "0" * 300, '"1E5"': "1E5", "12.50": "12.5", "0": "0"}
+    df = spark.createDataFrame([(i, f'[{{"amount": {t}}}]') for i, t in enumerate(spelled)], "key int, ph string")
+    found = [r["amount_text"] for r in explode_payment_objects(df, "ph", keep=("key",)).orderBy("key").collect()]
+    assert [t.rstrip("0").rstrip(".") if "." in t else t for t in found] == list(spelled.values())
+
+
 def test_service_names_strip_quotes_and_blanks(spark):
     text = '[" DATA ", "\\"sms\\"", " ", null, "voice", "voice", 5]'
     df = spark.createDataFrame([("k", text), ("s", '"voice,sms"')], "key string, cs string")

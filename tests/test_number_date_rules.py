@@ -30,6 +30,11 @@ def test_age_rounds_half_to_even_within_range(spark):
     assert _apply(spark, clean_age, values) == expected
 
 
+def test_age_is_judged_by_all_its_digits(spark):
+    values = ["120.00000000000000000001", "120.000", "30.50000000000000000001", "30.500", "31.500", "30.4999999999999999999", "9" * 40, "0" * 40 + "7.0"]
+    assert _apply(spark, clean_age, values) == [None, 120, 31, 30, 32, 30, None, 7]
+
+
 def test_numeric_default_reads_numbers_else_zero(spark):
     values = ["-35", "612.5", "n/a", "1e3", "", None, " 12 ", ".5", "1.5d", "0x10"]
     expected = [-35.0, 612.5, 0.0, 1000.0, 0.0, 0.0, 12.0, 0.5, 0.0, 0.0]

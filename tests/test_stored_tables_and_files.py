@@ -12,6 +12,7 @@ from ledgerline.functions.numbers import clean_payment_amount
 from ledgerline.functions.text import title
 from ledgerline.plans.jobs import CustomerJobs
 from ledgerline.sources.bronze import read_bronze_json, read_lookup_csv
+from ledgerline.sources.store import TableStore
 from ledgerline.sources.tables import VALUE_LOOKUPS
 from ledgerline.streaming.jobs import UpsertLog
 
@@ -26,10 +27,25 @@ def test_full_refresh_reaches_gold_and_later_jobs_leave_silver_alone(spark, data
     written = {(r["layer"], r["table_name"]): r["row_count"] for r in jobs.full_refresh(spark, f"{tmp_path}/raw", base).collect()}
     assert len(written) == 11 and all(written.values())
     jobs.gold_refresh(spark, base)  # its records repeat keys, which the silver check refuses
-    stored = spark.read.parquet(f"{tmp_path}/out/silver/silver_cleaned_customers")
+    stored = TableStore(spark, f"{tmp_path}/out").read("silver", "silver_cleaned_customers")
     assert stored.count() == written["silver", "silver_cleaned_customers"]
 
 
+def test_readers_see_a_commit_or_nothing_of_it(spark, tmp_path):
+    """A job that stops before it commits leaves all tables as they were."""
+    store = TableStore(spark, f"{tmp_path}")
+    one, two, three = (spark.range(n).coalesce(1) for n in (1, 2, 3))
+    store.stage(one, "a", "x")
+    store.stage(one, "a", "y")
+    assert not TableStore(spark, f"{tmp_path}").holds("a", "x")
+    store.commit()
+    store.stage(two, "a", "x")
+    stopped = TableStore(spark, f"{tmp_path}")
+    assert [stopped.read("a", t).count() for t in "xy"] == [1, 1]
+    stopped.write(three, "a", "y")
+    assert [TableStore(spark, f"{tmp_path}").read("a", t).count() for t in "xy"] == [1, 3]
+
+
 def test_unreadable_json_stops_the_job(spark, tmp_path):
     (tmp_path / "good.json").write_text('{"record_uuid": "a", "payment_history": [{"amount": 1, "amount": 2}]}\n')
     assert read_bronze_json(spark, str(tmp_path)).first()["payment_history"] == '[{"amount":2}]'

@@ -53,3 +53,8 @@ def test_email_trimmed_not_validated(spark):
     # Addresses made up for the test.
     values = [" A@Example.test", "   ", None, "no-at-sign "]
     assert _apply(spark, clean_email, values) == ["A@Example.test", None, None, "no-at-sign"]
+
+
+def test_every_word_starts_with_an_upper_case_letter(spark):
+    """Also where Unicode has a title case of its own, whatever else the text holds."""
+    assert _apply(spark, capitalize_words, ["ǆabc x", "ǆabc-x", "ǅABC X"]) == ["Ǆabc X", "Ǆabc-X", "Ǆabc X"]
