@@ -13,8 +13,8 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -37,8 +37,9 @@ RAW = "script|style|title|textarea|iframe"
 SKIPPED = frozenset("template noscript object svg select button canvas annotation annotation-xml".split())
 #: Those of them that can't hold one of their own kind.
 FLAT = frozenset("noscript select button".split())
+#: A value in quotes may hold any character. A tag or comment that the page breaks off ends with the page.
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({RAW})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*?)>|<[!?/][^>]*>",
+    rf"<!--.*?(?:-->|\Z)|<({RAW})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:=\s*+(?:\"[^\"]*\"|'[^']*')|[^>])*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
@@ -74,8 +75,16 @@ def skipped(tokens: list[re.Match]) -> dict[int, int]:
 def tree(page: str) -> list[Node]:
     """A page's nodes in document order, parents first; a node of text has the tag ``#text``."""
     nodes, path, links, text = [Node(-1, "#page", [])], [0], 0, None
+    opened = defaultdict(list)  # where in the path the open elements of each tag stand
     at = 0
 
+    def nearest(tags: Iterable[str]) -> int:
+        return max((opened[t][-1] for t in tags if opened[t]), default=0)
+
+    def close(depth: int) -> None:
+        while len(path) > depth:
+            opened[nodes[path.pop()].tag].pop()
+
     def write(raw: str) -> None:
         nonlocal text
         if text is None and raw.isspace():
@@ -104,23 +113,18 @@ def tree(page: str) -> list[Node]:
         elif tag in BLOCKS:
             text = None
             if match[2]:
-                for depth in range(len(path) - 1, 0, -1):
-                    if nodes[path[depth]].tag == tag:
-                        del path[depth:]
-                        break
+                if depth := nearest([tag]):
+                    close(depth)
                 continue
             if nodes[path[-1]].tag == "p":  # a paragraph ends where any block begins
-                path.pop()
+                close(len(path) - 1)
             ended, within = ENDS.get(tag, ((), ()))
-            for depth in range(len(path) - 1, 0, -1):
-                if nodes[path[depth]].tag in ended:
-                    del path[depth:]
-                    break
-                if nodes[path[depth]].tag in within:
-                    break
+            if (depth := nearest(ended)) > nearest(within):
+                close(depth)
             words = {w for m in NAMES.finditer(match[4]) for w in PART.findall((m[1] or m[2] or m[3] or "").lower())} if "=" in match[4] else ()
             nodes.append(Node(path[-1], tag, sorted(words), main="data-main" in match[4] or (nodes[path[-1]].main and "data-other" not in match[4])))
             if tag != "hr":
+                opened[tag].append(len(path))
                 path.append(len(nodes) - 1)
     if at < len(page):
         write(html.unescape(page[at:]))

@@ -2,8 +2,8 @@
 
 Every source has a target of words. Its documents are dealt to blocks of about ``BLOCK_WORDS``
 words; passes over the blocks, each in a new random order, are drawn until the target is reached,
-so a target beyond the source's size repeats documents evenly. The last block, and in it the last
-document, is taken in part, which meets the target to the word.
+so a target beyond the source's size repeats documents evenly. The last block is taken in part. Of the
+document that meets the target there, all or nothing is taken, whichever ends nearer to it.
 
 The blocks drawn are spread over the shards by a splitting tree. A node has a number of blocks of
 each source; it sends half of its room to the left, and how many blocks of each source go there
@@ -101,8 +101,7 @@ def mix(spark: SparkSession, docs: DataFrame, weights: tuple[int, ...] = (5, 2,
 
     ``size`` counts words (null text: 0), ``target`` is the source's, ``taken`` the words the mix
     takes of the document, repeats counted. ``draws`` has an entry for each time it is taken:
-    ``shard``, ``place`` (sorting a shard by it shuffles the shard) and ``words``, which is under
-    ``size`` for the one document that completes a target. Null sources form one source; repeated
+    ``shard`` and ``place`` (sorting a shard by it shuffles the shard). Null sources form one source; repeated
     rows are documents of their own; an empty table gives an empty table.
     """
     checkpoint_root(spark)
@@ -138,23 +137,14 @@ def mix(spark: SparkSession, docs: DataFrame, weights: tuple[int, ...] = (5, 2,
     in_block = Window.partitionBy("source_no", "block").orderBy(F.xxhash64(F.lit("document"), "doc_id"), "doc_id", "size")
     placed = in_blocks(rows).withColumn("offset", F.sum("size").over(in_block.rowsBetween(Window.unboundedPreceding, -1))).join(by_block, ["source_no", "block"], "left")
     before = F.coalesce("offset", F.lit(0))
-    draws = F.transform(
-        F.coalesce("block_draws", F.array().cast("array<struct<draw:long,shard:long,words:long>>")),
-        lambda d: F.struct(d["shard"].alias("shard"), F.xxhash64(F.lit("place"), "doc_id", before, d["draw"]).alias("place"), F.least(F.col("size"), d["words"] - before).alias("words")),
-    )
-    result = placed.withColumn("draws", F.filter(draws, lambda d: d["words"] > 0))
-    taken = F.aggregate("draws", F.lit(0).cast("long"), lambda a, d: a + d["words"])
-    return result.select("document", "size", "source_size", "target", taken.alias("taken"), "draws")
+    drawn_blocks = F.coalesce("block_draws", F.array().cast("array<struct<draw:long,shard:long,words:long>>"))
+    taken = F.filter(drawn_blocks, lambda d: (F.col("size") > 0) & (2 * (d["words"] - before) >= F.col("size")))
+    draws = F.transform(taken, lambda d: F.struct(d["shard"].alias("shard"), F.xxhash64(F.lit("place"), "doc_id", before, d["draw"]).alias("place")))
+    result = placed.withColumn("draws", draws)
+    return result.select("document", "size", "source_size", "target", (F.col("size") * F.size("draws")).alias("taken"), "draws")
 
 
 def mixed_documents(mixed: DataFrame, shuffled: bool = True) -> DataFrame:
-    """The mix as documents: one row each time one is taken, in shards and shuffled within each.
-
-    A document taken in part keeps its first words, joined by one space.
-    """
-    rows = mixed.select("document", "size", F.explode("draws").alias("d"))
-    words = F.regexp_extract_all(F.col("document.text"), F.lit(WORD), F.lit(0))
-    text = F.when(F.col("d.words") < F.col("size"), F.array_join(F.slice(words, 1, F.col("d.words").cast("int")), " ")).otherwise(F.col("document.text"))
-    if shuffled:
-        rows = rows.repartition("d.shard").sortWithinPartitions("d.shard", "d.place")
-    return documents_of(rows, text=text)
+    """The mix as documents: one row each time one is taken, in shards and shuffled within each."""
+    rows = mixed.select("document", F.explode("draws").alias("d"))
+    return documents_of(rows.repartition("d.shard").sortWithinPartitions("d.shard", "d.place") if shuffled else rows)

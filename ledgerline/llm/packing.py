@@ -20,6 +20,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,26 +44,34 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 
 class Tokenizer:
-    """A byte-level BPE given by its rank file. The file's content travels to the workers, which build it on first use."""
+    """A byte-level BPE given by its rank file and, for texts that the fast encoder refuses, the full vocabulary file.
 
-    def __init__(self, path: str):
-        with open(path, "rb") as f:
-            self.ranks, self.built = f.read(), None
+    The files' content travels to the workers, which build the encoders on first use.
+    """
+
+    def __init__(self, ranks: str, vocabulary: str):
+        with open(ranks, "rb") as f, open(vocabulary, "rb") as g:
+            self.ranks, self.vocabulary = f.read(), g.read()
+        self.fast = self.full = None
 
     def __getstate__(self) -> dict:
-        return {"ranks": self.ranks, "built": None}
+        return {"ranks": self.ranks, "vocabulary": self.vocabulary, "fast": None, "full": None}
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids, those of special tokens that the text spells out included; none are added."""
-        if self.built is None:
+        if self.fast is None:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self.ranks.splitlines())}
-            self.built = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
-        return self.built.encode_to_numpy(text, allowed_special="all")
+            self.fast = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # very long runs of white space exceed the stack of its pattern matcher
+            self.full = self.full or tokenizers.Tokenizer.from_buffer(self.vocabulary)
+            return np.array(self.full.encode(text, add_special_tokens=False).ids, np.uint32)
 
 
 def default_tokenizer() -> Tokenizer:
     """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
-    return Tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return Tokenizer(*(os.path.join(os.environ["TOKENIZER_DIR"], f"byte_bpe_50k.{kind}") for kind in ("tiktoken", "json")))
 
 
 @dataclass
@@ -80,7 +89,7 @@ class Corpus:
         return rarity * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths / self.length))
 
     def place(self, tokens: np.ndarray, least: float) -> int:
-        """The two rarest of the heaviest terms that at least ``least`` documents hold, as one number.
+        """The two rarest of the heaviest terms that at least ``least`` documents hold, as the upper bits of one number.
 
         Which term is heaviest changes from one related document to the next, the rarest of several
         less so. Every document holds ``END``.
@@ -90,7 +99,7 @@ class Corpus:
         terms, counts = terms[shared].astype(np.int64), counts[shared]
         heaviest = np.sort(terms[np.argsort(-self.weights(terms, counts, len(tokens)), kind="stable")[:QUERY_TERMS]])
         rarest = heaviest[np.argsort(self.held[heaviest], kind="stable")]
-        return int(rarest[0] << 32 | rarest[min(1, len(rarest) - 1)])
+        return int(rarest[0] << 42 | rarest[min(1, len(rarest) - 1)] << 21)
 
 
 class Index:
@@ -108,9 +117,10 @@ class Index:
         order = shared[np.lexsort((-self.weights[shared], self.docs[shared]))]
         self.terms, self.of = terms[order], np.searchsorted(self.docs[order], np.arange(len(documents) + 1))
 
-    def scores(self, seed: int) -> np.ndarray:
-        """Every document's score for the seed's ``QUERY_TERMS`` heaviest terms."""
-        terms = self.terms[self.of[seed] : min(self.of[seed + 1], self.of[seed] + QUERY_TERMS)]
+    def scores(self, seed: int, lighter: bool = False) -> np.ndarray:
+        """Every document's score for the seed's ``QUERY_TERMS`` heaviest terms, or for its ``lighter`` ones."""
+        heavy = min(self.of[seed + 1], self.of[seed] + QUERY_TERMS)
+        terms = self.terms[heavy : self.of[seed + 1]] if lighter else self.terms[self.of[seed] : heavy]
         spans = [slice(self.first[t], self.first[t + 1]) for t in terms.tolist()]
         if not spans:
             return np.zeros(len(self.of) - 1)
@@ -134,9 +144,12 @@ def arranged(documents: list[np.ndarray], window: int, corpus: Corpus) -> list[i
         end = -(-filled // window) * window
         if filled == end:
             continue
-        scores = np.where(unused & (copies != copies[seed]), index.scores(seed), 0)
+        scores, lighter = np.where(unused & (copies != copies[seed]), index.scores(seed), 0), False
         while filled < end and len(order) < len(documents):
             best = int(scores.argmax())
+            if scores[best] <= 0 and not lighter:  # all that share a heavy term are used
+                scores, lighter = np.where(unused & (copies != copies[seed]), index.scores(seed, lighter=True), 0), True
+                continue
             if scores[best] <= 0:
                 while not unused[opener]:
                     opener += 1
@@ -224,22 +237,28 @@ def pack(docs: DataFrame, tokenizer: Tokenizer | None = None, window: int = WIND
     corpus = Corpus(held, total["documents"], total["length"] or 1.0)
     least = total["documents"] / shards / 16  # rarer terms bring too few documents together
     copied = np.sort(stored.groupBy("digest").count().filter(F.col("count") > COPIES).toPandas()["digest"].to_numpy(np.int64))
-    places = np.zeros(0, np.int64)
+    quantiles = np.zeros(0)
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each document with its place in the order of content, equal ones in random order, and its shard."""
+        bounds = np.interp(np.arange(1, shards) / shards, np.linspace(0, 1, len(quantiles)), quantiles) if len(quantiles) else np.zeros(0)
         for batch in batches:
             spread = np.isin(batch.column("digest").to_numpy(), copied)
-            chosen = np.random.default_rng(batch.column("row")[0].as_py()).integers(0, max(1, len(places)), len(spread))
-            found = [(int(places[k]) if len(places) else 0) if s else corpus.place(t, least) for s, k, t in zip(spread.tolist(), chosen.tolist(), token_ids(batch), strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), *batch.columns], ["place", *batch.schema.names])
+            random = np.random.default_rng(batch.column("row")[0].as_py())
+            chosen = random.integers(0, max(1, len(quantiles)), len(spread))
+            known = quantiles.astype(np.int64) if len(quantiles) else np.full(1, -1)
+            found = [int(known[k]) if s else corpus.place(t, least) | r for s, k, t, r in zip(spread.tolist(), chosen.tolist(), token_ids(batch), random.integers(0, 1 << 21, len(spread)).tolist(), strict=True)]
+            place = np.array(found, np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(np.searchsorted(bounds, place, "right").astype(np.int32)), *batch.columns], ["place", "shard", *batch.schema.names])
 
     def laid_out(part: DataFrame) -> DataFrame:
-        return part.mapInArrow(placed, T.StructType([T.StructField("place", T.LongType()), *part.schema.fields]))
+        return part.mapInArrow(placed, T.StructType([T.StructField("place", T.LongType()), T.StructField("shard", T.IntegerType()), *part.schema.fields]))
 
-    if len(copied):
-        step = math.ceil(total["documents"] / PLACES)
-        others = laid_out(stored.filter(F.pmod(F.xxhash64("row"), F.lit(step)) == 0)).select("place", "digest").toPandas()
-        places = others["place"].to_numpy(np.int64)[~np.isin(others["digest"], copied)]
+    # The shards' bounds come from a sample of fixed size, so that each place is worked out once. Copies
+    # take the places of others and leave the bounds as they are.
+    step = max(1, total["documents"] // (4 * PLACES))
+    sampled = laid_out(stored.filter(F.pmod(F.xxhash64("row"), F.lit(step)) == 0)).filter("place >= 0")
+    quantiles = np.array(sampled.agg(F.percentile_approx("place", [i / PLACES for i in range(PLACES + 1)], 4 * PLACES)).first()[0] or [], float)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
@@ -255,6 +274,6 @@ def pack(docs: DataFrame, tokenizer: Tokenizer | None = None, window: int = WIND
             found = pa.table([shard.column("document").take(pa.array(owner)), *numbers, pa.array(ids, pa.binary())], names=["document", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
             yield from found.to_batches(max_chunksize=1024)
 
-    ordered = laid_out(stored).repartitionByRange(shards, "place", "row").sortWithinPartitions("place", "row")
+    ordered = laid_out(stored).repartitionById(shards, "shard").sortWithinPartitions("place", "row")
     schema = schema_with(rows, "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
     return ordered.select("document", "size", "doc_tokens", "tokens").mapInArrow(packed, schema)

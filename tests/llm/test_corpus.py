@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -91,8 +92,9 @@ def test_covering_code_misses_no_pair():
 
 def test_mix_meets_its_targets(spark, docs):
     mixed = mixing.mix(spark, docs)
-    found = mixed.groupBy("document.source").agg(F.sum("taken").alias("taken"), F.max("target").alias("target"), F.max("source_size").alias("size")).collect()
-    assert all(abs(r["taken"] - r["target"]) <= 0.5 + 1e-6 and r["target"] <= 3 * r["size"] + 1e-6 for r in found)
+    found = mixed.groupBy("document.source").agg(F.sum("taken").alias("taken"), F.max("target").alias("target"), F.max("source_size").alias("size"), F.max("size").alias("longest")).collect()
+    assert all(abs(r["taken"] - r["target"]) <= r["longest"] / 2 + 1 and r["target"] <= 3 * r["size"] + 1e-6 for r in found)
+    assert mixed.filter("taken % greatest(size, 1) > 0").count() == 0
     assert mixed.filter("taken > 3 * size").count() == 0
     assert sum(r["target"] for r in found) == pytest.approx(sum(r["size"] for r in found))
     words = mixing.mixed_documents(mixed).agg(F.sum(mixing.word_count(F.col("text")))).first()[0]
@@ -134,7 +136,7 @@ def test_copies_are_spread_over_the_shards(spark, monkeypatch):
 def test_token_ids_match_the_vocabulary_file():
     """Also where a text spells out the special token, or mixes white space, scripts and marks."""
     reference = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    for text in ("", "a<|endoftext|> b", " \t\n x  y\r\n\r\nz ", "don't WE'LL 12345", "\x00\x1c\u3000é\u0301 \U0001f600", "x" * 3000):
+    for text in ("", "a<|endoftext|> b", " \t\n x  y\r\n\r\nz ", "don't WE'LL 12345", "\x00\x1c\u3000é\u0301 \U0001f600", "x" * 3000, " " * 1_000_000 + "a"):
         assert packing.default_tokenizer().encode(text).tolist() == reference.encode(text, add_special_tokens=False).ids
 
 
@@ -188,6 +190,23 @@ def test_main_text_of_a_page(spark):
     assert [r["text"] for r in found] == ["A & B\nFirst line goes on for a while, as the words of an article do.\nSecond.", "", "", ""]
 
 
+@pytest.mark.parametrize(
+    "tail",
+    [
+        "<p " + " ".join(f'a{i}="{i}"' for i in range(20_000)) + " b='",
+        "<div>" * 100_000 + "</p>" * 100_000,
+        "<li><ul>" + "<div>" * 50_000 + "<li></li>" * 50_000,
+        "</x" * 50_000,
+    ],
+)
+def test_broken_pages_take_no_longer_than_others(tail):
+    """Pages cut off within a tag, deep nesting and stray end tags."""
+    words = "The words of an article, which go on for a while and say something about the weather in the hills."
+    model, start = main_text.train(main_text.pages()), time.perf_counter()
+    found = main_text.extract(f"<body><article><p title='a > b'>{words}</p><p>{words}</p></article>{tail}", model)
+    assert found == f"{words}\n{words}" and time.perf_counter() - start < 30
+
+
 @pytest.mark.parametrize("odd", ["<svg-icon name='x'></svg-icon>", "<button-group>", "<svg/>", "<svg width='1' />", "<button>", "<svg>", "<button><button>x</button>", "<svg><svg></svg>x</svg>", "<script>'<svg>'</script>"])
 def test_odd_elements_leave_the_article_whole(odd):
     """Also where a later element of the same kind has an end tag."""
