@@ -306,6 +306,9 @@ class CustomerJobs:
     def payment_anomalies(self, spark, base):
         return payments.payment_anomalies(self.silver(spark, base).cleaned, self.params)
 
+    def payment_status_mix_by_operator(self, spark, base):
+        return payments.payment_status_mix(self.silver(spark, base).cleaned)
+
     def active_customer_sketches(self, spark, base):
         """Store one sketch of paying customers per month; returns the estimates for all spans of months."""
         store = self.store(spark, "active_customer_sketches")

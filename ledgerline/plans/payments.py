@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import year_month
+from ledgerline.functions.json import field_text, json_array
+from ledgerline.functions.numbers import rounded_ratio
+from ledgerline.functions.text import title
 from ledgerline.plans.params import RunParams
 from ledgerline.plans.records import deduplicated
 from ledgerline.plans.silver import KEY, payment_rows
@@ -31,6 +34,19 @@ def payment_anomalies(cleaned: DataFrame, params: RunParams) -> DataFrame:
     return judged.filter(odd).select(KEY, "element_index", "payment_date", "payment_amount", count.cast("long").alias("earlier_payments"), "usual_amount")
 
 
+def payment_status_mix(cleaned: DataFrame) -> DataFrame:
+    """How many payments each operator has in each status, and their share of all its payments.
+
+    A payment belongs to the operator of the record row that holds it, so a repeated key moves none.
+    """
+    versions = cleaned.groupBy("cleaned_operator", "payment_history").agg(F.count("*").alias("copies"))
+    elements = versions.select("cleaned_operator", "copies", F.explode(json_array("payment_history")).alias("element"))
+    status = title(field_text(F.col("element"), "status")).alias("payment_status")
+    counts = elements.select("cleaned_operator", "copies", status).groupBy("cleaned_operator", "payment_status").agg(F.sum("copies").alias("payments"))
+    total = F.sum("payments").over(Window.partitionBy("cleaned_operator"))
+    return counts.withColumn("share_pct", rounded_ratio(F.col("payments") * 100, total, 2, "decimal(5,2)"))
+
+
 def monthly_customer_sketches(cleaned: DataFrame, params: RunParams) -> DataFrame:
     """(month, sketch): a summary of fixed size of the customers who paid something in each month."""
     known = cleaned.filter("cleaned_customer_id is not null").select(F.col("cleaned_customer_id").cast("string").alias(KEY), "payment_history").distinct()

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections import Counter, defaultdict
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 from itertools import combinations
 from statistics import median
 
@@ -90,6 +91,17 @@ def test_odd_payments_match_brute_force(spark, jobs, given, params):
     assert len(found) == len(set(found)) and set(found) == expected
 
 
+def test_status_mix_follows_the_rows_that_hold_the_payments(spark, jobs, given, params):
+    base, cleaned, _ = given
+    held = cleaned.select(F.to_json(F.struct("cleaned_operator")).alias(KEY), "payment_history")
+    counts = Counter((json.loads(r[KEY]).get("cleaned_operator"), r["payment_status"]) for r in payment_rows(held, params).collect())
+    totals = Counter()
+    for (operator, _), n in counts.items():
+        totals[operator] += n
+    expected = {k: (n, (Decimal(100 * n) / totals[k[0]]).quantize(Decimal("0.01"), ROUND_HALF_UP)) for k, n in counts.items()}
+    assert {(r[0], r[1]): (r[2], r[3]) for r in jobs.payment_status_mix_by_operator(spark, base).collect()} == expected
+
+
 def test_cube_has_every_subtotal(spark, jobs, given):
     base, *_ = given
     records = jobs.customer_360(spark, base).collect()
