@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import common_lines, conversation_tree, languages, main_text, mixing, nearest_vectors, packing, quality_rules, quality_votes, simhash, spelling, substrings, toxicity
+from ledgerline.llm import common_lines, conversation_tree, languages, main_text, mixing, nearest_vectors, packing, quality_rules, quality_votes, simhash, substrings, toxicity
 from ledgerline.sources.tables import read_table
 
 
