@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from ledgerline.functions.json import enable_last_duplicate_key_wins, is_json_array
 from ledgerline.operators.nested import explode_payment_objects, explode_service_names, join_strings_by_key
 
