@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.json import enable_last_duplicate_key_wins
 from ledgerline.operators.quality import KeyCheckFailed, run_suite
-from ledgerline.plans import audits, bundles, cleaning_views as views, deliveries, estimates, identity, insights, models, payments, places, profiles, records
+from ledgerline.operators.records import clean_record_key
+from ledgerline.plans import audits, bundles, cleaning_views as views, deliveries, drift, estimates, identity, insights, models, payments, places, profiles, records
 from ledgerline.plans import refresh as R
 from ledgerline.plans.gold import Gold
 from ledgerline.plans.params import RunParams
 from ledgerline.plans.quality_checks import SUITE_RULES, primary_key_checks, raw_null_counts, suite_tables, unique_checks
 from ledgerline.plans.run import load_gold, load_silver
-from ledgerline.plans.silver import Silver
+from ledgerline.plans.silver import KEY, Silver, clean_keyed
 from ledgerline.sources import bronze as B
 from ledgerline.sources.store import TableStore, checkpoint_root, scratch_folder
 from ledgerline.sources.tables import CITY_COUNTRY, LOOKUP_COLUMNS, LOOKUP_NAMES, RAW_SCHEMA, load_lookups, read_raw, read_table
@@ -346,6 +347,10 @@ class CustomerJobs:
         store = self.store(spark, "incremental_refresh")
         return deliveries.apply_deliveries(store, self._deliveries(spark, base), load_lookups(spark, base), self.params)
 
+    def delivery_drift_report(self, spark, base):
+        keyed = clean_record_key(self._deliveries(spark, base), "record_uuid", KEY)
+        return drift.delivery_drift(clean_keyed(keyed, load_lookups(spark, base), self.params, keep=("delivered_on",)), "delivered_on")
+
     # -- audits --------------------------------------------------------------------------------
     def unmapped_category_values(self, spark, base):
         s = self.silver(spark, base)
@@ -377,6 +382,10 @@ class CustomerJobs:
     def customer_entity_resolution(self, spark, base):
         return identity.customer_entity_resolution(spark, self._raw(spark, base))
 
+    def customer_master(self, spark, base):
+        s = self.silver(spark, base)
+        return identity.customer_master(self.customer_entity_resolution(spark, base), s.raw, s.lookups, self.customer_360(spark, base))
+
     def payment_problem_model(self, spark, base):
         return models.payment_problem_model(self.customer_360(spark, base), self.params)
 
@@ -477,3 +486,7 @@ class CustomerJobs:
             store.path("silver", "latest_versions"), store.path("_checkpoints", "latest_versions"),
         )
 
+    def stream_overdue_payments(self, spark: SparkSession, landing: str, max_files: int = 100) -> DataFrame:
+        store = self.store(spark, "overdue_payment_alerts")
+        raw = S.raw_stream(spark, landing, max_files, deliveries.DELIVERY_SCHEMA)
+        return S.stream_overdue_payments(spark, raw, self.params, store.path("gold", "unpaid_payments"), store.path("_checkpoints", "unpaid_payments"))

@@ -89,9 +89,9 @@ def stream_bronze_ingest(spark: SparkSession, landing: str, bronze: str, checkpo
     return spark.read.parquet(bronze).drop("batch")
 
 
-def raw_stream(spark: SparkSession, landing: str, max_files: int = 100) -> DataFrame:
-    """Bronze records landing as Parquet files, read as a stream with the fixed all-text schema."""
-    return spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", max_files).parquet(landing)
+def raw_stream(spark: SparkSession, landing: str, max_files: int = 100, schema: T.StructType = RAW_SCHEMA) -> DataFrame:
+    """Bronze records landing as Parquet files, read as a stream with a fixed schema."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(landing)
 
 
 ACQUISITION_SCHEMA = T.StructType(
@@ -199,3 +199,52 @@ def stream_latest_versions(
     versions = raw.select("record_uuid", F.struct(*RAW_COLUMNS).alias("record"), version.alias("version"))
     _run(versions.writeStream.foreachBatch(upsert).outputMode("append"), checkpoint)
     return log.current()
+
+
+#: A pending payment is overdue when no paid one follows within this many days.
+DAYS_TO_PAY = 30
+UNPAID_SCHEMA = T.StructType(
+    [
+        T.StructField(KEY, T.StringType()),
+        T.StructField("period", T.LongType()),
+        T.StructField("unpaid", T.ArrayType(T.StructType([T.StructField("payment_date", T.DateType()), T.StructField("payment_amount", T.DecimalType(18, 2))]))),
+        T.StructField("latest", T.DateType()),
+    ]
+)
+
+
+def overdue_payments(log: UpsertLog, before: int | None = None) -> DataFrame:
+    """The alerts that stand after the batches before ``before`` (all batches by default)."""
+    current = log.current(before)
+    latest = current.agg(F.max("latest")).first()[0]
+    since = F.date_add("payment_date", DAYS_TO_PAY + 1)
+    return current.select(KEY, F.inline("unpaid")).withColumn("overdue_since", since).filter(F.col("overdue_since") <= F.lit(latest).cast("date"))
+
+
+def stream_overdue_payments(spark: SparkSession, raw: DataFrame, params: RunParams, table: str, checkpoint: str) -> DataFrame:
+    """Keep alerts on pending payments that no paid one followed within 30 days, from a stream of deliveries.
+
+    ``raw`` has the columns of a delivery. Time is the latest ``delivered_on`` read. The state holds a key's
+    pending payments by periods of 30 days, each with the dates paid in it and in the next one, which
+    are all that matter to it. So a state is small however many payments a key has, a late row finds
+    the state it changes, and an alert goes away when its payment turns up. Whether a payment's days
+    are over is decided on reading the table, so a batch raises alerts of records that it doesn't hold.
+    """
+    enable_last_duplicate_key_wins(spark)
+    log = UpsertLog(spark, table, (KEY, "period"), UNPAID_SCHEMA)
+    keyed = clean_record_key(raw, "record_uuid", KEY).select(KEY, "payment_history")
+    payments = payment_rows(keyed, params).filter("payment_date is not null and payment_status in ('Pending', 'Paid')")
+    period = F.floor(F.unix_date("payment_date") / DAYS_TO_PAY)
+    paid = F.col("payment_status") == "Paid"
+    periods = F.explode(F.when(paid, F.array(period - 1, period)).otherwise(F.array(period))).alias("period")
+    asked = F.when(~paid, F.struct("payment_date", "payment_amount")).alias("asked")
+    facts = payments.select(KEY, periods, asked, F.when(paid, F.col("payment_date")).alias("paid_on"), F.lit(None).cast("date").alias("day"))
+    clock = raw.select(*(F.lit(None).cast(facts.schema[c].dataType).alias(c) for c in facts.columns[:-1]), F.col("delivered_on").alias("day"))
+    states = facts.union(clock).groupBy(KEY, "period").agg(F.collect_set("asked").alias("asked"), F.collect_set("paid_on").alias("paid_on"), F.max("day").alias("latest"))
+
+    def settled(asked: Column) -> Column:
+        return F.exists("paid_on", lambda day: (day > asked["payment_date"]) & (day <= F.date_add(asked["payment_date"], DAYS_TO_PAY)))
+
+    unpaid = states.select(KEY, "period", F.filter("asked", lambda a: ~settled(a)).alias("unpaid"), "latest")
+    _run(unpaid.writeStream.foreachBatch(log.write).outputMode("update"), checkpoint)
+    return overdue_payments(log)
