@@ -15,6 +15,7 @@ All randomness is a hash of names and numbers, so reruns agree.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ from ledgerline.sources.store import checkpoint_root
 BLOCK_WORDS = 1 << 16
 SHARD_WORDS = 1 << 22
 MOST_PASSES = 3
+#: A source's blocks are put in order by these many bits of a hash first, then within each value of them.
+ORDER_BITS = 14
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -60,21 +63,60 @@ def chance(*parts: Column) -> Column:
     return F.pmod(F.xxhash64(*parts), F.lit(1 << 40)) / float(1 << 40)
 
 
+def named_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def log_factorial(n: Column) -> Column:
+    """The logarithm of n!, by Stirling's series for n + 8."""
+    above = n + 8.0
+    steps = math.prod((n + float(i) for i in range(2, 9)), start=n + 1.0)
+    return (above + 0.5) * F.log(above) - above + math.log(2 * math.pi) / 2 + 1 / (12 * above) - 1 / (360 * above * above * above) - F.log(steps)
+
+
+def hypergeometric(total: Column, quota: Column, room: Column, level: Column) -> Column:
+    """How many of ``quota`` special ones are among ``room`` drawn from ``total``, at ``level`` from 0 up to 1.
+
+    Equal steps of ``level`` give each count as often as its probability says. Counts are tried from the
+    likeliest one outwards, as far as 12 standard deviations, so the work grows with the square root of ``total``.
+    """
+    n, k, r = (c.cast("double") for c in (total, quota, room))
+    middle = F.floor((r + 1) * (k + 1) / (n + 2)).cast("double")
+
+    def walk(given: Column) -> Column:
+        n, k, r, m = (given[c] for c in "nkrm")
+        ways = [(k, m), (n - k, r - m)]
+        likeliest = F.exp(sum((log_factorial(a) - log_factorial(b) - log_factorial(a - b) for a, b in ways), log_factorial(r) + log_factorial(n - r) - log_factorial(n)))
+        width = F.ceil(12 * F.sqrt(r * k / F.greatest(n, F.lit(1.0)) * (n - k) / F.greatest(n, F.lit(1.0)))) + 12
+        start = named_once(
+            likeliest,
+            lambda p: F.struct((level - p).alias("rest"), m.alias("up"), p.alias("p_up"), m.alias("down"), p.alias("p_down"), F.when(level < p, m).alias("found")),
+        )
+
+        def outwards(state: Column, _: Column) -> Column:
+            up, down, rest = state["up"], state["down"], state["rest"]
+            p_up = state["p_up"] * (k - up) * (r - up) / ((up + 1) * (n - k - r + up + 1))
+            p_down = state["p_down"] * down * (n - k - r + down) / ((k - down + 1) * (r - down + 1))
+            found = F.coalesce(state["found"], F.when(rest < p_up, up + 1), F.when(rest < p_up + p_down, down - 1))
+            return F.struct((rest - p_up - p_down).alias("rest"), (up + 1).alias("up"), p_up.alias("p_up"), (down - 1).alias("down"), p_down.alias("p_down"), found.alias("found"))
+
+        return F.aggregate(F.sequence(F.lit(1).cast("long"), width), start, outwards, lambda state: F.coalesce(state["found"], m).cast("long"))
+
+    return named_once(F.struct(n.alias("n"), k.alias("k"), r.alias("r"), middle.alias("m")), walk)
+
+
 def to_the_left(quotas: Column, room: Column, low: Column, high: Column) -> Column:
     """How many blocks of each source go to the left child, which has room for ``room`` of them."""
-    start = F.struct(
-        F.aggregate(quotas, F.lit(0).cast("long"), lambda a, q: a + q).alias("left_over"), room.alias("room"), F.lit(0).cast("long").alias("taken"), F.array().cast("array<long>").alias("counts")
-    )
-
-    def one_block(state: Column, _: Column) -> Column:
-        goes = (chance(F.lit("split"), low, high, state["left_over"]) * state["left_over"] < state["room"]).cast("long")
-        return F.struct((state["left_over"] - 1).alias("left_over"), (state["room"] - goes).alias("room"), (state["taken"] + goes).alias("taken"), state["counts"].alias("counts"))
+    total = F.aggregate(quotas, F.lit(0).cast("long"), lambda a, q: a + q)
+    start = F.struct(total.alias("left_over"), room.alias("room"), F.array().cast("array<long>").alias("counts"))
 
     def one_source(state: Column, quota: Column) -> Column:
-        blocks = F.when(quota > 0, F.sequence(F.lit(1).cast("long"), quota)).otherwise(F.array().cast("array<long>"))
-        done = F.aggregate(blocks, state, one_block)
-        counts = F.concat(state["counts"], F.array(done["taken"]))
-        return F.struct(done["left_over"].alias("left_over"), done["room"].alias("room"), F.lit(0).cast("long").alias("taken"), counts.alias("counts"))
+        level = chance(F.lit("split"), low, high, F.size(state["counts"]))
+        return named_once(
+            hypergeometric(state["left_over"], quota, state["room"], level),
+            lambda goes: F.struct((state["left_over"] - quota).alias("left_over"), (state["room"] - goes).alias("room"), F.concat(state["counts"], F.array(goes)).alias("counts")),
+        )
 
     return F.aggregate(quotas, start, one_source, lambda state: state["counts"])
 
@@ -113,17 +155,21 @@ def mix(spark: SparkSession, docs: DataFrame, weights: tuple[int, ...] = (5, 2,
         block = F.pmod(F.xxhash64(F.lit("block"), "doc_id"), F.col("block_count"))
         return rows.join(known.withColumnRenamed("source", "own"), F.col("source").eqNullSafe(F.col("own"))).withColumn("block", block)
 
-    blocks = in_blocks(sizes).groupBy("source_no", "block").agg(F.sum("size").alias("block_size"), F.first("source_size").alias("source_size"), F.first("target").alias("target"))
+    blocks = in_blocks(sizes).groupBy("source_no", "block").agg(F.sum("size").alias("block_size"), F.first("target").alias("target"))
+    order = F.xxhash64(F.lit("order"), "source_no", "pass", "block")
     passes = F.explode(F.sequence(F.lit(0), F.lit(MOST_PASSES - 1))).alias("pass")
-    in_pass = Window.partitionBy("source_no", "pass").orderBy(F.xxhash64(F.lit("order"), "source_no", "pass", "block"), "block")
-    offset = F.sum("block_size").over(in_pass) - F.col("block_size") + F.col("pass") * F.col("source_size")
-    rank = Window.partitionBy("source_no").orderBy("offset", "block")
+    in_turn = blocks.filter("block_size > 0").select("*", passes).withColumn("order", order).withColumn("step", F.shiftright("order", 64 - ORDER_BITS))
+    # Running totals over the blocks in their random order: of whole steps of it first, then within each step.
+    before = Window.partitionBy("source_no").orderBy("pass", "step").rowsBetween(Window.unboundedPreceding, -1)
+    steps = in_turn.groupBy("source_no", "pass", "step").agg(F.sum("block_size").alias("words"), F.count("*").alias("blocks"))
+    steps = steps.select("source_no", "pass", "step", *(F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_before") for c in ("words", "blocks")))
+    inside = Window.partitionBy("source_no", "pass", "step").orderBy("order", "block")
+    offset = F.col("words_before") + F.sum("block_size").over(inside) - F.col("block_size")
     drawn = (
-        blocks.select("*", passes)
-        .withColumn("offset", offset)
+        in_turn.join(steps, ["source_no", "pass", "step"])
+        .withColumns({"offset": offset, "draw": F.col("blocks_before") + F.row_number().over(inside)})
         .withColumn("words", F.least("block_size", F.round("target").cast("long") - F.col("offset")))
         .filter("words > 0")
-        .withColumn("draw", F.row_number().over(rank).cast("long"))
         .select("source_no", "block", "draw", "words")
         .checkpoint()
     )

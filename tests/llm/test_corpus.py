@@ -5,13 +5,18 @@ The texts are made up for the tests: random words, copies and deliberate odditie
 
 from __future__ import annotations
 
+import math
 import os
 import random
+import re
 import time
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
 import tokenizers
+import xxhash
 from pyspark.sql import functions as F
 
 from ledgerline.llm import languages, main_text, mixing, nearest_vectors, packing, quality_rules, quality_votes, simhash, substrings, toxicity
@@ -90,6 +95,53 @@ def test_covering_code_misses_no_pair():
     assert {i for _, i in homes & set(zip(others.tolist(), other.tolist(), strict=True))} == set(range(200))
 
 
+def test_groups_match_brute_force(spark, docs, rows):
+    """Fingerprints bit by bit, and groups by comparing every pair of them."""
+    lines = ["the old mill stands by the river", "and nobody has lived there since the flood of that year"]
+    near = " ".join(lines * 40)
+    added = [(1000 + i, f"{near} {'word ' * i}".strip(), None, None, None, None, None) for i in range(6)]
+    prints = []
+    for i, text, *_ in [*rows, *added]:
+        words = (text or "").encode().lower().split()
+        shingles = [b" ".join(words[k : k + 4]) for k in range(max(1, len(words) - 3))] if words else []
+        hashes = [xxhash.xxh64_intdigest(s, 42) for s in shingles]
+        prints.append((i, sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))))
+    group = {p: p for _, p in prints}
+
+    def top(p: int) -> int:
+        return p if group[p] == p else top(group[p])
+
+    for a, b in combinations(group, 2):
+        if (a ^ b).bit_count() <= 4:
+            group[top(a)] = top(b)
+    smallest: dict = {}
+    for i, p in prints:
+        smallest[top(p)] = min(smallest.get(top(p), float("inf")), float("inf") if i is None else i)
+    expected = Counter((i, p, smallest[top(p)]) for i, p in prints)
+    found = simhash.near_duplicates(spark, docs.union(spark.createDataFrame(added, SCHEMA))).select("document.doc_id", "fingerprint", "component_id").collect()
+    assert Counter((i, p % (1 << 64), c) for i, p, c in found) == expected
+    assert len({top(p) for p in group}) < len(group)
+
+
+def test_quality_counts_match_brute_force(spark, rows, docs, labels):
+    odd = [(2000, "# a|b\n\n# a|b\n \n \n# a|b \u3000é"), (2001, "x y z x y z x y z x y z"), (2002, "one two three four five " * 2 + "six"), (2003, "a\x0bb\rc " * 9)]
+    table = docs.select("doc_id", "text").union(spark.createDataFrame(odd, "doc_id long, text string"))
+    expected = Counter()
+    for i, text, *_ in [*rows, *odd]:
+        text = text or ""
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        windows = [tuple(words[k : k + 5]) for k in range(len(words) - 4)]
+        often = Counter(windows)
+        repeated = len({p for k, w in enumerate(windows) if often[w] > 1 for p in range(k, k + 5)})
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        failed = len(words) < 10 or 100 * repeated > 20 * len(words)
+        expected[i, len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), repeated, failed] += 1
+    judged = quality_rules.judge(table, quality_rules.fit(table, labels))
+    found = judged.select("document.doc_id", *quality_rules.COUNTS, "base_failed").collect()
+    assert Counter(tuple(r) for r in found) == expected
+    assert judged.filter("base_failed and kept").count() == 0
+
+
 def test_mix_meets_its_targets(spark, docs):
     mixed = mixing.mix(spark, docs)
     found = mixed.groupBy("document.source").agg(F.sum("taken").alias("taken"), F.max("target").alias("target"), F.max("source_size").alias("size"), F.max("size").alias("longest")).collect()
@@ -101,6 +153,43 @@ def test_mix_meets_its_targets(spark, docs):
     assert words == sum(r["taken"] for r in found)
 
 
+def brute_force_targets(sizes: dict, weights=(5, 2, 1)) -> dict:
+    """Targets by filling up the sources that reach their limit, again and again."""
+    weight = {s: weights[i % len(weights)] for i, s in enumerate(sorted(sizes, key=lambda s: (s is None, s or "")))}
+    full: dict = {}
+    while True:
+        rest, share = sum(sizes.values()) - sum(full.values()), sum(w for s, w in weight.items() if s not in full)
+        target = full | {s: rest * w / share for s, w in weight.items() if s not in full}
+        over = {s: 3 * sizes[s] for s in target if s not in full and target[s] > 3 * sizes[s]}
+        if not over:
+            return target
+        full |= over
+
+
+def test_targets_match_brute_force(spark):
+    for sizes in ({"a": 10, "b": 1000, "c": 5, None: 300}, {"a": 7}, {"b": 100, "é": 1, "Z": 40, "": 3, None: 0}, {str(i): i * i for i in range(12)}):
+        found = mixing.source_targets(spark.createDataFrame(list(sizes.items()), "source string, source_size long"), (5, 2, 1)).collect()
+        assert {r["source"]: r["target"] for r in found} == pytest.approx(brute_force_targets(sizes))
+
+
+@pytest.mark.parametrize(("total", "quota", "room"), [(20, 8, 10), (7, 7, 3), (9, 0, 4), (50, 3, 49), (400, 90, 200), (1, 1, 1), (0, 0, 0)])
+def test_draws_follow_the_hypergeometric_distribution(spark, total, quota, room):
+    levels = 20_000
+    drawn = mixing.hypergeometric(F.lit(total), F.lit(quota), F.lit(room), (F.col("id") + 0.5) / levels)
+    found = {r[0]: r[1] / levels for r in spark.range(levels).select(drawn.alias("n")).groupBy("n").count().collect()}
+    expected = {n: math.comb(quota, n) * math.comb(total - quota, room - n) / math.comb(total, room) for n in range(max(0, quota + room - total), min(quota, room) + 1)}
+    assert found.keys() <= expected.keys() and all(abs(found.get(n, 0) - p) < 2 / levels for n, p in expected.items())
+
+
+def test_splitting_many_blocks_adds_up(spark):
+    """Hundreds of millions of blocks are split without visiting each."""
+    blocks = [(0, 200_000_000), (1, 3), (2, 41_000_000)]
+    found = mixing.shard_quotas(spark.createDataFrame(blocks, "source_no int, blocks long"), 5).collect()
+    assert all(sum(r["quota"] for r in found if r["source_no"] == s) == n for s, n in blocks)
+    sizes = [sum(r["quota"] for r in found if r["shard"] == shard) for shard in range(5)]
+    assert max(sizes) - min(sizes) <= 3 and all(abs(r["quota"] - 40_000_000) < 40_000 for r in found if r["source_no"] == 0)
+
+
 def test_packing_is_a_round_trip(docs, rows):
     pieces = packing.pack(docs.filter("doc_id not in (2, 45)"), window=64).toPandas()
     pieces["doc_id"] = [d["doc_id"] for d in pieces["document"]]
@@ -175,6 +264,9 @@ def test_classifiers_on_held_out_documents(spark):
     voted = quality_votes.score(docs, quality_votes.fit(docs, labels.filter(~held)), carry=["doc_id"]).select("document.doc_id", "score")
     right = voted.join(labels.filter(held), "doc_id").agg(F.avg(((F.col("score") >= 0.5) == (F.col("quality") == 1)).cast("int"))).first()[0]
     assert right > 0.97
+    apart = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    named = languages.identify(docs, languages.fit(docs.filter(~apart)), ["doc_id", "lang"]).select("document.*", "lang_pred")
+    assert named.filter(apart & F.col("lang").isNotNull() & (F.col("lang_pred") != "und")).agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.99
     toxic = toxicity.score(docs, toxicity.fit(spark, docs, labels.filter(~held)), ["doc_id"]).select("document.doc_id", "score")
     found = toxic.join(labels.filter(held), "doc_id").groupBy("toxic").agg(F.avg((F.col("score") >= 0.7).cast("int")).alias("share")).collect()
     shares = {r["toxic"]: r["share"] for r in found}
