@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.json import enable_last_duplicate_key_wins
 from ledgerline.operators.quality import KeyCheckFailed, run_suite
 from ledgerline.operators.records import clean_record_key
-from ledgerline.plans import audits, bundles, cleaning_views as views, deliveries, drift, estimates, identity, insights, models, payments, places, profiles, records
+from ledgerline.plans import audits, bundles, cleaning_views as views, deliveries, drift, estimates, forecasts, identity, insights, models, payments, places, profiles, records, releases
 from ledgerline.plans import refresh as R
 from ledgerline.plans.gold import Gold
 from ledgerline.plans.params import RunParams
@@ -378,6 +378,9 @@ class CustomerJobs:
     def approx_top_device_models(self, spark, base):
         return estimates.approx_top_device_models(self.silver(spark, base).cleaned)
 
+    def acquisition_forecast(self, spark, base):
+        return forecasts.acquisition_forecast(self.gold(spark, base).acquisition_trends, self.params.as_of)
+
     # -- identity and models ---------------------------------------------------------------------
     def customer_entity_resolution(self, spark, base):
         return identity.customer_entity_resolution(spark, self._raw(spark, base))
@@ -427,6 +430,12 @@ class CustomerJobs:
         store = self.store(spark, "insights_report")
         return R.store_insights(store, Gold(R.materialized(store, self.silver(spark, base))))
 
+    def mapping_release(self, spark, base):
+        """Publish the tables under lookups extended by the suggested corrections; returns what changed."""
+        enable_last_duplicate_key_wins(spark)
+        store, lookups = self.store(spark, "mapping_release"), load_lookups(spark, base)
+        return releases.release_lookups(store, self._raw(spark, base), lookups, self.suggest_mapping_candidates(spark, base), self.params)
+
     # -- file inputs -----------------------------------------------------------------------------
     def ingest_json(self, spark: SparkSession, raw_path: str) -> DataFrame:
         """Read raw JSON files and replace the stored bronze table with them."""

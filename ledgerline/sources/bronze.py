@@ -35,8 +35,8 @@ def spread_files(spark: SparkSession, paths: list[str]) -> set[str]:
     """The files under ``paths`` that hold one JSON value over several lines: their first line is not whole JSON."""
     place = F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block")
     lines = spark.read.text(paths).select("value", *place, F.monotonically_increasing_id().alias("row")).filter(F.col("value").rlike(r"\S"))
-    first = {r["file"]: r["row"] for r in lines.groupBy("file", "block").agg(F.min("row").alias("row")).orderBy(F.desc("block")).collect()}
-    opening = lines.filter(F.col("row").isin(list(first.values())) & F.get_json_object("value", "$").isNull())
+    first = lines.groupBy("file", "block").agg(F.min("row").alias("row")).groupBy("file").agg(F.min_by("row", "block").alias("row"))
+    opening = lines.join(first.select("row"), "row", "left_semi").filter(F.get_json_object("value", "$").isNull())
     return {unquote(r["file"]) for r in opening.select("file").collect()}
 
 

@@ -19,7 +19,7 @@ import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -55,15 +55,19 @@ class TableStore:
         self.staged: dict[tuple[str, str], str] = {}
         self.commits, self.current = self._logged()
 
-    def _logged(self) -> tuple[int, dict[tuple[str, str], str]]:
-        """The number of the last commit, and each table's current version."""
+    def _rows(self) -> list[Row]:
+        """The log, oldest commit first."""
         try:
             rows = self.spark.read.schema(self.LOG).json(f"{self.root}/_tables").collect()
         except AnalysisException as missing:
             if missing.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return 0, {}
-        rows.sort(key=lambda r: r["commit"])
+            return []
+        return sorted(rows, key=lambda r: r["commit"])
+
+    def _logged(self) -> tuple[int, dict[tuple[str, str], str]]:
+        """The number of the last commit, and each table's current version."""
+        rows = self._rows()
         return max((r["commit"] for r in rows), default=0), {(r["layer"], r["name"]): r["path"] for r in rows}
 
     def path(self, layer: str, name: str) -> str:
@@ -84,6 +88,18 @@ class TableStore:
         self.current |= self.staged
         self.staged, self.commits = {}, self.commits + 1
 
+    def roll_back(self) -> None:
+        """Make the versions current that the last commit replaced, all at once; tables that it made first stay."""
+        rows = self._rows()
+        changed = {(r["layer"], r["name"]) for r in rows if r["commit"] == self.commits}
+        self.staged = {(r["layer"], r["name"]): r["path"] for r in rows if r["commit"] < self.commits and (r["layer"], r["name"]) in changed}
+        if self.staged:
+            self.commit()
+
+    def read_staged(self, layer: str, name: str) -> DataFrame:
+        """A table's next version, before readers see it."""
+        return self.spark.read.parquet(f"{self.root}/{self.staged[layer, name]}")
+
     def write(self, df: DataFrame, layer: str, name: str) -> None:
         """Replace one stored table with ``df``."""
         self.stage(df, layer, name)

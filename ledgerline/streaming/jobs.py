@@ -27,11 +27,18 @@ from ledgerline.operators.records import clean_record_key
 from ledgerline.plans.params import RunParams
 from ledgerline.plans.silver import KEY, SILVER_COLUMNS, cleaned_records, payment_rows
 from ledgerline.sources.bronze import exact_path, read_bronze_json
+from ledgerline.sources.store import TableStore
 from ledgerline.sources.tables import RAW_COLUMNS, RAW_SCHEMA, Lookups
 
 
 class UpsertLog:
-    """A keyed table stored as per-batch change sets and read as the newest row per key."""
+    """A keyed table stored as per-batch change sets and read as the newest row per key.
+
+    Every ``SUMMED_UP_EVERY`` batches the newest rows so far are stored together, so that readers and later batches
+    need only these and the change sets since.
+    """
+
+    SUMMED_UP_EVERY = 20
 
     def __init__(self, spark: SparkSession, path: str, keys: tuple[str, ...], schema: T.StructType):
         self.spark = spark
@@ -40,6 +47,8 @@ class UpsertLog:
         self.schema = schema
 
     def write(self, df: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % self.SUMMED_UP_EVERY == 0:
+            TableStore(self.spark, f"{self.path}/_summed_up").write(self._newest(self._changes(batch_id)), "before", str(batch_id))
         df.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
 
     def _changes(self, before: int | None = None) -> DataFrame:
@@ -50,16 +59,23 @@ class UpsertLog:
             if e.getCondition() != "PATH_NOT_FOUND":
                 raise
             return self.spark.createDataFrame([], schema)
-        return changes if before is None else changes.filter(F.col("batch") < before)
+        if before is not None:
+            changes = changes.filter(F.col("batch") < before)
+        summed_up = TableStore(self.spark, f"{self.path}/_summed_up")
+        known = [int(name) for _, name in summed_up.current if before is None or int(name) <= before]
+        if not known:
+            return changes
+        return changes.filter(F.col("batch") >= max(known)).unionByName(summed_up.read("before", str(max(known))))
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        """The newest row of every key, with its batch."""
+        values = [f.name for f in self.schema.fields if f.name not in self.keys]
+        latest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*values, "batch"), F.col("batch")).alias("v"))
+        return latest.select(*self.keys, *[F.col(f"v.{c}").alias(c) for c in [*values, "batch"]])
 
     def current(self, before: int | None = None) -> DataFrame:
         """The newest row of every key among batches before ``before`` (all batches by default)."""
-        values = [f.name for f in self.schema.fields if f.name not in self.keys]
-        changes = self._changes(before)
-        latest = changes.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values), F.col("batch")).alias("v")
-        )
-        return latest.select(*self.keys, *[F.col(f"v.{c}").alias(c) for c in values])
+        return self._newest(self._changes(before)).drop("batch")
 
 
 def _run(query_writer, checkpoint: str) -> None:
