@@ -32,12 +32,21 @@ def bronze_columns(df: DataFrame) -> DataFrame:
 
 
 def spread_files(spark: SparkSession, paths: list[str]) -> set[str]:
-    """The files under ``paths`` that hold one JSON value over several lines: their first line is not whole JSON."""
+    """The files under ``paths`` that hold one JSON value over several lines.
+
+    Their first line is not whole JSON, but all their text is. A file with several such values is
+    not among them: read line by line, it stops the job, where a reader of one value would skip the rest.
+    """
     place = F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block")
     lines = spark.read.text(paths).select("value", *place, F.monotonically_increasing_id().alias("row")).filter(F.col("value").rlike(r"\S"))
     first = lines.groupBy("file", "block").agg(F.min("row").alias("row")).groupBy("file").agg(F.min_by("row", "block").alias("row"))
     opening = lines.join(first.select("row"), "row", "left_semi").filter(F.get_json_object("value", "$").isNull())
-    return {unquote(r["file"]) for r in opening.select("file").collect()}
+    begun = sorted(unquote(r["file"]) for r in opening.select("file").collect())
+    if not begun:
+        return set()
+    texts = spark.read.text([exact_path(f) for f in begun], wholetext=True)
+    whole = texts.filter(F.json_array_length(F.concat(F.lit("["), "value", F.lit("]"))) == 1)
+    return {unquote(r["file"]) for r in whole.select(place[0]).collect()}
 
 
 def read_bronze_json(spark: SparkSession, *paths: str) -> DataFrame:

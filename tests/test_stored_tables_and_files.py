@@ -54,6 +54,13 @@ def test_unreadable_json_stops_the_job(spark, tmp_path):
         read_bronze_json(spark, str(tmp_path)).collect()
 
 
+def test_several_spread_values_in_a_file_stop_the_job(spark, tmp_path):
+    """Made-up records. Reading only the first value would lose the second without a word."""
+    (tmp_path / "two.json").write_text('{"record_uuid": "a",\n "age": "3"}\n{"record_uuid": "b",\n "age": "4"}\n')
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_bronze_json(spark, str(tmp_path)).collect()
+
+
 def test_a_folder_may_mix_lines_and_spread_arrays(spark, params, tmp_path):
     raw = tmp_path / "raw"
     raw.mkdir()
