@@ -20,7 +20,6 @@ from ledgerline.sources.store import checkpoint_root
 
 SIZES = (4, 5, 6)
 BITS = 18
-FEATURES = 2048
 
 
 def present(texts: list[str | None]) -> Iterator[np.ndarray]:
@@ -37,11 +36,11 @@ def present(texts: list[str | None]) -> Iterator[np.ndarray]:
             yield own[last[own] == places[: len(own)]]  # each feature counts where it stands last
 
 
-def telling_features(yes: np.ndarray, no: np.ndarray, toxic: int, others: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``FEATURES`` features whose shares of toxic and other documents lie furthest apart, and their log ratios."""
+def telling_features(yes: np.ndarray, no: np.ndarray, toxic: int, others: int, features: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``features`` features whose shares of toxic and other documents lie furthest apart, and their log ratios."""
     a, b = (yes + 0.5) / (toxic + 1), (no + 0.5) / (others + 1)
     ratio = np.log(a / b)
-    chosen = np.sort(np.argsort(-(a - b) * ratio, kind="stable")[:FEATURES])
+    chosen = np.sort(np.argsort(-(a - b) * ratio, kind="stable")[:features])
     return chosen, ratio[chosen].astype(np.float32)
 
 
@@ -65,11 +64,12 @@ def train(x: np.ndarray, labels: np.ndarray, steps: int = 400, penalty: float =
     return w, intercept
 
 
-def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, sample: int = 8_000) -> tuple[np.ndarray, float]:
+def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, sample: int = 8_000, features: int = 2048) -> tuple[np.ndarray, float]:
     """A weight for every feature and the intercept, from at most ``sample`` documents that ``labels`` (doc_id, toxic) covers.
 
     The tasks that hold the sample count how many documents of each kind have a feature; only the
-    features chosen by these counts come back for each document.
+    ``features`` that these counts tell apart best come back for each document. Rare n-grams let a model
+    learn its few toxic documents by heart: with weights for all n-grams it finds far fewer new ones.
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,7 +90,7 @@ def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, sample: int = 8
     weights = np.zeros(1 << BITS, np.float32)
     if not toxic or not others:
         return weights, float(np.log((toxic + 1) / (others + 1)))
-    chosen, ratio = telling_features(yes, no, toxic, others)
+    chosen, ratio = telling_features(yes, no, toxic, others, features)
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
