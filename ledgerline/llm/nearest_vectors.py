@@ -86,6 +86,29 @@ def found_rows(found: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.Table:
     return pa.table([pa.array(queries), pa.array(ids.astype(np.int64)), pa.array(scores.astype(float))], names=["query_id", "vec_id", "score"])
 
 
+def extent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The centre of a task's only cell, and the distance of the vector farthest from it."""
+    rows = pa.Table.from_batches(batches) if (batches := list(batches)) else None
+    if rows is not None and rows.num_rows:
+        own = matrix(rows.column("embedding"))
+        centre = own.mean(0)
+        radius = np.sqrt(((own - centre) ** 2).sum(1).max())
+        yield pa.RecordBatch.from_arrays([rows.column("cell")[:1].combine_chunks(), pa.array([centre.tolist()]), pa.array([radius])], ["cell", "centre", "radius"])
+
+
+def within_reach(queries: pa.Table, cells: pa.Table) -> pa.Table:
+    """The pairs of a query and a cell that could hold a vector within the query's ``reach``."""
+    found = [np.zeros((2, 0), np.int64)]
+    if queries.num_rows and cells.num_rows:
+        asking, centres, radius = matrix(queries.column("query")), matrix(cells.column("centre")), cells.column("radius").to_numpy()
+        ids, numbers, reach = queries.column("query_id").to_numpy(), cells.column("cell").to_numpy(), queries.column("reach").to_numpy()
+        for at, query in enumerate(asking):
+            near = numbers[np.sqrt(((centres - query) ** 2).sum(1)) - radius <= reach[at] + 1e-9]
+            found.append(np.stack([np.full(len(near), ids[at]), near]))
+    query_ids, near = np.concatenate(found, axis=1)
+    return pa.table([pa.array(query_ids), pa.array(near.astype(np.int32))], names=["query_id", "cell"])
+
+
 def nearest(found: DataFrame, count: int) -> DataFrame:
     """The ``count`` best distinct rows of each query, with their ``rank`` from 1."""
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
@@ -148,21 +171,22 @@ def search(spark: SparkSession, vectors: DataFrame, every: int = 100, count: int
     asked = one_curve.filter(F.col("vec_id") % every == 0).select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query")).dropDuplicates(["query_id"]).join(reach, "query_id", "left")
     asked = asked.withColumn("reach", F.coalesce("reach", F.lit(float("inf"))))
     blocks = math.ceil(max(1, asked.count()) / QUERY_BLOCK)
-    last = one_curve.agg(F.max("cell")).first()[0]  # the first curve's ranges come first
-    asked = asked.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks))).withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(last))))
-    searched = one_curve.select("cell", "vec_id", "embedding").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
+    asked = asked.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)))
+
+    # A query is first compared with the cells' centres, and travels only to cells that could hold a nearer vector.
+    centres = one_curve.select("cell", "embedding").mapInArrow(extent, "cell int, centre array<double>, radius double").checkpoint()
+    groups = math.ceil(cells / QUERY_BLOCK)
+    compared = centres.withColumn("part", F.pmod("cell", F.lit(groups))).withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
+    asking = asked.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    pairs = asking.groupBy("part", "block").cogroup(compared.groupBy("part", "block")).applyInArrow(within_reach, "query_id long, cell int")
+    visits = pairs.join(asked.select("query_id", "query", "block"), "query_id").checkpoint()
+    searched = one_curve.select("cell", "vec_id", "embedding").join(visits.select("cell", F.col("block").alias("asked_by")).distinct(), "cell")
 
     def in_cell(cell: pa.Table, queries: pa.Table) -> pa.Table:
-        found = []
-        if cell.num_rows and queries.num_rows:
-            ids, own, asking = cell.column("vec_id").to_numpy(), matrix(cell.column("embedding")), matrix(queries.column("query"))
-            centre = own.mean(0)
-            radius = np.sqrt(((own - centre) ** 2).sum(1).max())
-            apart = np.sqrt(((asking - centre) ** 2).sum(1)) - radius
-            for at in np.flatnonzero(apart <= queries.column("reach").to_numpy() + 1e-9).tolist():
-                query = queries.column("query_id")[at].as_py()
-                found.append((query, *closest(asking[at], own, ids, query, count)))
-        return found_rows(found)
-
-    rest = searched.groupBy("cell", "block").cogroup(asked.groupBy("cell", "block")).applyInArrow(in_cell, FOUND)
+        if not cell.num_rows or not queries.num_rows:
+            return found_rows([])
+        ids, own, asking = cell.column("vec_id").to_numpy(), matrix(cell.column("embedding")), matrix(queries.column("query"))
+        return found_rows([(q, *closest(asking[at], own, ids, q, count)) for at, q in enumerate(queries.column("query_id").to_pylist())])
+
+    rest = searched.groupBy("cell", "asked_by").cogroup(visits.groupBy("cell", "block")).applyInArrow(in_cell, FOUND)
     return nearest(first.select("query_id", "vec_id", "score").union(rest), count).select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
