@@ -49,7 +49,8 @@ def fit(docs: DataFrame, sample: int = 4_000, centroids: int = 4) -> Centroids:
     """
     known = docs.select("doc_id", "text", "lang").dropna(subset=["text", "lang"])
     counts = known.groupBy("lang").count().withColumn("languages", F.expr("count(*) over ()")).withColumnRenamed("lang", "own")
-    wanted = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) * F.col("count") <= F.lit(float(sample)) / F.col("languages") * (1 << 30)
+    place = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))  # rows without an id are told apart by text
+    wanted = F.pmod(place, F.lit(1 << 30)) * F.col("count") <= F.lit(float(sample)) / F.col("languages") * (1 << 30)
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

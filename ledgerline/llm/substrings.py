@@ -193,7 +193,8 @@ def without_repeats(docs: DataFrame, window: int = 50, carry: list[str] | None =
     block = window // 2
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunks = max(1, math.ceil(size / CHUNK_BYTES))
-    number = F.pmod(F.xxhash64("doc_id"), F.lit(chunks)).cast("int")
+    place = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))  # rows without an id are spread by text
+    number = F.pmod(place, F.lit(chunks)).cast("int")
     texts = with_documents(docs, carry, id=F.col("doc_id").cast("long"), chunk=number).repartition(chunks, "chunk")
     by_chunk = texts.groupBy("chunk")
     blocks = (
