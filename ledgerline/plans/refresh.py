@@ -24,7 +24,7 @@ from ledgerline.plans import insights
 from ledgerline.plans.gold import Gold
 from ledgerline.plans.params import RunParams
 from ledgerline.plans.quality_checks import SUITE_RULES, suite_tables
-from ledgerline.plans.silver import KEY, Silver, customers_full, payment_rows, service_lists, version_counts
+from ledgerline.plans.silver import KEY, Silver, by_frequency, customers_full, payment_rows, service_lists
 from ledgerline.sources.store import TableStore
 
 SILVER_TABLES = (
@@ -69,7 +69,7 @@ def stage_silver(store: TableStore, cleaned: DataFrame, params: RunParams) -> Si
     stored = store.stage(cleaned, "silver", "silver_cleaned_customers")
     payments = store.stage(payment_rows(stored, params), "silver", "silver_exploded_payment_history")
     services = store.stage(service_lists(stored), "silver", "silver_services_list")
-    full = store.stage(customers_full(version_counts(stored), params), "silver", "silver_customers_full")
+    full = store.stage(customers_full(stored, params), "silver", "silver_customers_full")
     return StoredSilver(params, stored, payments, services, full)
 
 
@@ -98,7 +98,7 @@ class StoredSilver(Silver):
     def __init__(self, params: RunParams, cleaned: DataFrame, payments: DataFrame, services: DataFrame, full: DataFrame):
         self.params = params
         keyed = cleaned.select(KEY, "payment_history", "contracted_services")
-        self.__dict__.update({"cleaned": cleaned, "keyed": keyed, "payments": payments, "services": services, "full": full})
+        self.__dict__.update({"cleaned": cleaned, "parts": by_frequency(cleaned), "keyed": keyed, "payments": payments, "services": services, "full": full})
 
 
 def stored_silver(store: TableStore, params: RunParams) -> Silver:
@@ -117,12 +117,18 @@ def materialized(store: TableStore, silver: Silver) -> Silver:
     store.write(silver.cleaned, "working", "cleaned_records")
     cleaned = store.read("working", "cleaned_records")
     base = Silver(silver.raw, silver.lookups, silver.params)
-    base.__dict__.update({"cleaned": cleaned, "keyed": cleaned.select(KEY, "payment_history", "contracted_services")})
+    base.__dict__.update({"cleaned": cleaned, "parts": by_frequency(cleaned), "keyed": cleaned.select(KEY, "payment_history", "contracted_services")})
     store.write(base.weighted, "working", "weighted_records")
     base.__dict__["weighted"] = store.read("working", "weighted_records")
     return base
 
 
+def with_stored_weights(store: TableStore, silver: Silver) -> Silver:
+    """``silver`` with its weighted record rows stored, as three gold tables read them."""
+    silver.__dict__["weighted"] = store.stage(silver.weighted, "working", "weighted_records")
+    return silver
+
+
 def refresh_gold(store: TableStore, gold: Gold) -> DataFrame:
     """Replace the six gold tables built from ``gold``'s silver tables, all at once."""
     stage_gold(store, gold)
@@ -173,7 +179,7 @@ def full_refresh(
         silver_counts = refresh_silver(store, silver)
     except KeyCheckFailed:
         return written
-    gold = Gold(stored_silver(store, params))
+    gold = Gold(with_stored_weights(store, stored_silver(store, params)))
     gold_counts = refresh_gold(store, gold)
     store_quality_report(store, gold)
     return (

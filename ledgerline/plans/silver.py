@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from decimal import Decimal
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import clean_date
@@ -218,13 +218,35 @@ def _key_service_lists(rows: DataFrame) -> DataFrame:
     )
 
 
+#: A key with more rows than this is frequent: its rows are never brought together in one task.
+MOST_ROWS = 2_000
+
+
+#: Rows by how frequent their key is: those of usual keys and those of frequent ones (see ``by_frequency``).
+Parts = tuple[DataFrame, DataFrame]
+
+
+def by_frequency(rows: DataFrame | Parts, most: int = MOST_ROWS) -> Parts:
+    """The rows of usual keys, brought together by key, and those of keys with more than ``most`` rows, left where they are.
+
+    Rows travel once, and what is grouped or compared within a usual key afterwards needs no further exchange.
+    There is at most one frequent key to ``most`` rows, so the list of them goes to every task. Rows that
+    come in two parts already stay as they are.
+    """
+    if isinstance(rows, tuple):
+        return rows
+    counts = rows.groupBy(KEY).agg(F.count("*").alias("__rows"))
+    frequent = F.broadcast(counts.filter(F.col("__rows") > most).select(KEY))
+    return rows.join(frequent, KEY, "left_anti").repartition(KEY), rows.join(frequent, KEY, "left_semi")
+
+
 def spread_join(rows: DataFrame, facts: DataFrame, key: str, most: int = 50_000) -> DataFrame:
     """Left join on ``key`` in which the ``rows`` of a key go to several tasks, about ``most`` to each.
 
     Keys above ``most`` rows, of which there are few, are dealt to parts, and their facts sent to each.
     """
     hot = rows.groupBy(key).agg(F.count("*").alias("__rows")).filter(F.col("__rows") > most)
-    hot = hot.select(key, F.ceil(F.col("__rows") / most).alias("__parts"))
+    hot = F.broadcast(hot.select(key, F.ceil(F.col("__rows") / most).alias("__parts")))
     parts = F.coalesce("__parts", F.lit(1))
     dealt = rows.join(hot, key, "left").withColumn("__part", F.pmod(F.xxhash64(*rows.columns), parts)).drop("__parts")
     sent = facts.join(hot, key, "left").withColumn("__part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))).drop("__parts")
@@ -236,12 +258,36 @@ def repeated(rows: DataFrame, times: str) -> DataFrame:
     return rows.withColumn("__again", F.explode(F.array_repeat(F.lit(True), F.col(times).cast("int")))).drop("__again")
 
 
-def customers_full(versions: DataFrame, params: RunParams) -> DataFrame:
+def customers_full(cleaned: DataFrame | Parts, params: RunParams, most: int = MOST_ROWS) -> DataFrame:
     """Every record row with every payment of its key (one row per payment, or one NULL-payment
     row), and its key's service list.
 
-    This is the left join of the records to their payments and service lists on the record key,
-    made with the key's distinct payment histories instead of its payments: a joined row holds one
+    This is the left join of the records to their payments and service lists on the record key.
+    The rows of a key with up to ``most`` of them are brought together once and see each other's payment
+    histories and services there. Frequent keys are joined to their distinct histories.
+    """
+    usual, frequent = by_frequency(cleaned, most)
+    return _full_within_keys(version_counts(usual), params).unionAll(_full_by_join(version_counts(frequent), params))
+
+
+def _full_within_keys(versions: DataFrame, params: RunParams) -> DataFrame:
+    """``customers_full`` of versions that lie together by key."""
+    of_key = Window.partitionBy(KEY)
+    history = F.when(F.col("payment_history").isNotNull(), F.struct("payment_history", "copies"))
+    services = F.when(F.col("__row_services").isNotNull(), F.struct(F.col("__row_services").alias("list"), "copies"))
+    seen = with_row_service_list(versions).withColumns({"__histories": F.collect_list(history).over(of_key), "__lists": F.collect_list(services).over(of_key)})
+    none = F.array().cast("array<variant>")
+    payments = F.flatten(F.transform("__histories", lambda h: F.flatten(F.array_repeat(F.coalesce(json_array(h["payment_history"]), none), h["copies"].cast("int")))))
+    listed = seen.withColumn("services_list", _joined_service_lists(_lists_with_copies(F.col("__lists"))))
+    kept = (*SILVER_COLUMNS, "services_list")
+    paid = listed.select(*kept, "copies", F.explode_outer(payments).alias("__e"))
+    return payment_fields(repeated(paid, "copies"), kept, params).select(*SILVER_COLUMNS, *PAYMENT_COLUMNS, "services_list")
+
+
+def _full_by_join(versions: DataFrame, params: RunParams) -> DataFrame:
+    """``customers_full`` of keys with many versions.
+
+    The join is made with the key's distinct payment histories instead of its payments: a joined row holds one
     history, and its payments and the copies of both sides are generated from there.
     """
     paid = versions.groupBy(KEY, F.col("payment_history").alias("__history")).agg(F.sum("copies").alias("__histories"))
@@ -375,12 +421,14 @@ class Silver:
         return clean_keyed(self.keyed, self.lookups, self.params)
 
     @cached_property
-    def payments(self) -> DataFrame:
-        return payment_rows(self.keyed, self.params)
+    def parts(self) -> Parts:
+        """The cleaned rows of usual and of frequent keys, parted before they are cleaned, so that each is cleaned once."""
+        usual, frequent = by_frequency(self.keyed)
+        return clean_keyed(usual, self.lookups, self.params), clean_keyed(frequent, self.lookups, self.params)
 
     @cached_property
-    def versions(self) -> DataFrame:
-        return version_counts(self.cleaned)
+    def payments(self) -> DataFrame:
+        return payment_rows(self.keyed, self.params)
 
     @cached_property
     def services(self) -> DataFrame:
@@ -388,7 +436,7 @@ class Silver:
 
     @cached_property
     def full(self) -> DataFrame:
-        return customers_full(self.versions, self.params)
+        return customers_full(self.parts, self.params)
 
     @cached_property
     def weighted(self) -> DataFrame:
