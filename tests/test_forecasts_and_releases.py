@@ -83,3 +83,24 @@ def test_change_sets_are_summed_up(spark, tmp_path, monkeypatch):
             assert {r["k"]: r["v"] for r in log.current(before=batch).collect()} == expected
         expected = expected | {k: batch for k in (None, 1, 2, 3) if (k or 0) <= batch % 4}
         assert {r["k"]: r["v"] for r in log.current().collect()} == expected
+
+
+def test_changes_are_counted_without_sending_texts(spark, capsys):
+    schema = "a string, b string, n double"
+    before = spark.createDataFrame([("x", None, 1.0), ("x", None, 1.0), (None, "x", 1.0), ("ab", "c", None)], schema)
+    after = spark.createDataFrame([("x", None, 1.0), (None, "x", 1.0), (None, "x", 1.0), ("a", "bc", None), (None, None, None)], schema)
+    changes = releases.row_changes(before, after)
+    assert [tuple(r) for r in changes.collect()] == [(4, 5, 2, 3)]
+    capsys.readouterr()
+    changes.explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(__digest" in plan and "hashpartitioning(a#" not in plan
+
+
+def test_stored_tables_keep_repeated_texts_small(spark, tmp_path):
+    """Long texts that come once per payment, as in the joined silver table."""
+    texts = spark.range(3000).select(F.explode(F.array_repeat(F.concat(*(F.sha2(F.concat("id", F.lit(i)), 256) for i in range(8))), 10)).alias("t"))
+    TableStore(spark, f"{tmp_path}/kept").write(texts, "silver", "t")
+    texts.write.option("compression", "snappy").parquet(f"{tmp_path}/plain")
+    kept, plain = (sum(f.stat().st_size for f in (tmp_path / d).rglob("*.parquet")) for d in ("kept", "plain"))
+    assert kept < 0.75 * plain
