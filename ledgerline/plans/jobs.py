@@ -287,7 +287,7 @@ class CustomerJobs:
         return records.dedupe_outcomes(cleaned)
 
     def customer_360(self, spark, base):
-        return records.customer_360(self.silver(spark, base).cleaned, self.params)
+        return records.customer_360(self.silver(spark, base).parts, self.params)
 
     def segment_revenue_record_grain(self, spark, base):
         return records.segment_revenue_record_grain(self.customer_360(spark, base))
@@ -305,7 +305,7 @@ class CustomerJobs:
         return records.revenue_cube(self.customer_360(spark, base))
 
     def payment_anomalies(self, spark, base):
-        return payments.payment_anomalies(self.silver(spark, base).cleaned, self.params)
+        return payments.payment_anomalies(self.silver(spark, base).parts, self.params)
 
     def payment_status_mix_by_operator(self, spark, base):
         return payments.payment_status_mix(self.silver(spark, base).cleaned)

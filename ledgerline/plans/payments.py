@@ -11,12 +11,12 @@ from ledgerline.functions.numbers import rounded_ratio
 from ledgerline.functions.text import title
 from ledgerline.plans.params import RunParams
 from ledgerline.plans.records import deduplicated
-from ledgerline.plans.silver import KEY, payment_rows
+from ledgerline.plans.silver import KEY, Parts, payment_rows
 
 LOG_SKETCH_SIZE = 14
 
 
-def payment_anomalies(cleaned: DataFrame, params: RunParams) -> DataFrame:
+def payment_anomalies(cleaned: DataFrame | Parts, params: RunParams) -> DataFrame:
     """Payments above twice or below half of the median of what the record paid in the six months before.
 
     Payments of 0 and those without a date don't count, nor do those of records with conflicting versions. At
