@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.json import enable_last_duplicate_key_wins
 from ledgerline.functions.text import title
 from ledgerline.operators.records import clean_record_key, standardize_categories
+from ledgerline.operators.graph import connected_components
 from ledgerline.plans import deliveries, drift, identity
 from ledgerline.plans.jobs import CustomerJobs
 from ledgerline.plans.silver import KEY, clean_keyed, payment_rows
@@ -98,3 +99,10 @@ def test_alerts_after_each_batch_match_brute_force(spark, params, base, tmp_path
     first = raw.filter(F.col("delivered_on").isin(days[4:6]))
     rows = payment_rows(clean_record_key(first, "record_uuid", KEY).select(KEY, "payment_history"), params).filter("payment_date is not null").collect()
     assert {tuple(r) for r in streams.overdue_payments(log, before=1).collect()} == overdue(rows, days[5])
+
+
+def test_links_of_one_node_take_no_part(spark):
+    """Their nodes still get a component of their own."""
+    nodes = spark.createDataFrame([(n,) for n in "abcde"], "node string")
+    edges = spark.createDataFrame([("a", "1"), ("b", "1"), ("b", "2"), ("c", "2"), ("d", "3"), ("d", "3")], "node string, link string")
+    assert dict(map(tuple, connected_components(spark, nodes, edges).collect())) == {"a": "a", "b": "a", "c": "a", "d": "d", "e": "e"}
