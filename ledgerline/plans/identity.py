@@ -71,7 +71,7 @@ def customer_master(entities: DataFrame, raw: DataFrame, lookups: Lookups, c360:
     }
     none = F.lit(None).cast("string")
     groups = F.array(*(F.struct(F.lit(g).alias("part"), said[c[0]].alias("first"), (said[c[1]] if len(c) > 1 else none).alias("second")) for g, c in MASTER_GROUPS.items()))
-    owned = rows.select(KEY, F.inline(groups)).join(entities.select(KEY, "entity_id"), KEY)
+    owned = rows.select(KEY, groups.alias("groups")).join(entities.select(KEY, "entity_id"), KEY).select("entity_id", F.inline("groups"))
     counts = owned.groupBy("entity_id", "part", "first", "second").agg(F.count("*").alias("rows"))
     pairs = F.col("part").isin([g for g, c in MASTER_GROUPS.items() if len(c) > 1])
     incomplete = F.col("first").isNull() | (pairs & F.col("second").isNull())
