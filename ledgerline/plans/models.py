@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.dates import as_of_literal
 from ledgerline.plans.params import RunParams
 from ledgerline.plans.silver import KEY
-from ledgerline.sources.store import checkpoint_root
+from ledgerline.sources.store import checkpoint_root, set_aside
 
 SEED = 42
 TEST_SHARE = 0.2
@@ -84,6 +84,12 @@ def _classifier(label: str, extra: tuple[str, ...] = ()) -> Pipeline:
     )
 
 
+def _inputs(engineered: DataFrame, label: str) -> DataFrame:
+    """The key, the features and the label, stored: training and scoring read them dozens of times."""
+    features = [c for c in engineered.columns if c.startswith("f_")]
+    return with_test_split(set_aside(engineered.select(KEY, label, *features), "model_inputs"))
+
+
 def _score(df: DataFrame, pipeline: Pipeline, label: str, out: str) -> DataFrame:
     train = df.filter(~F.col("in_test"))
     model = pipeline.fit(train)
@@ -98,7 +104,7 @@ def payment_problem_model(c360: DataFrame, params: RunParams) -> DataFrame:
     rows = c360.filter(F.col("payments") > 0).withColumn(
         "has_problem_label", (F.col("problem_payments") > 0).cast("double")
     )
-    rows = with_test_split(_engineered(rows, params))
+    rows = _inputs(_engineered(rows, params), "has_problem_label")
     pipeline = _classifier("has_problem_label")
     return _score(rows, pipeline, "has_problem_label", "problem_probability")
 
