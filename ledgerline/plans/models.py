@@ -125,7 +125,7 @@ def churn_status_model(c360: DataFrame, params: RunParams) -> DataFrame:
             ),
         }
     )
-    rows = with_test_split(rows)
+    rows = _inputs(rows, "churned_label")
     extra = ("f_payments", "f_pending", "f_problems", "f_paid", "f_since_payment")
     pipeline = _classifier("churned_label", extra)
     return _score(rows, pipeline, "churned_label", "churn_probability")
