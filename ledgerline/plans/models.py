@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.dates import as_of_literal
 from ledgerline.plans.params import RunParams
 from ledgerline.plans.silver import KEY
-from ledgerline.sources.store import checkpoint_root, set_aside
+from ledgerline.sources.store import set_aside
 
 SEED = 42
 TEST_SHARE = 0.2
@@ -133,14 +133,8 @@ def churn_status_model(c360: DataFrame, params: RunParams) -> DataFrame:
 
 def _nearest(features: list[Column], centroids: list[list[float]]) -> Column:
     """Index of the nearest centroid (squared Euclidean distance; ties to the lower index)."""
-    dists = [sum(((f - F.lit(c)) * (f - F.lit(c)) for f, c in zip(features, cen)), F.lit(0.0)) for cen in centroids]
-    best = F.lit(0)
-    best_d = dists[0]
-    for i in range(1, len(dists)):
-        closer = dists[i] < best_d
-        best = F.when(closer, F.lit(i)).otherwise(best)
-        best_d = F.when(closer, dists[i]).otherwise(best_d)
-    return best
+    dists = F.array(*(sum(((f - F.lit(c)) * (f - F.lit(c)) for f, c in zip(features, cen)), F.lit(0.0)) for cen in centroids))
+    return (F.array_position(dists, F.array_min(dists)) - 1).cast("int")
 
 
 def customer_segments(c360: DataFrame, k: int = 5) -> DataFrame:
@@ -150,8 +144,8 @@ def customer_segments(c360: DataFrame, k: int = 5) -> DataFrame:
     k-means; Lloyd steps then run until no record changes segment, so every record is nearest
     to the mean of its own segment (a fixed point of the nearest-centroid rule).
     """
-    checkpoint_root(c360.sparkSession)
-    moments = c360.agg(
+    usage = set_aside(c360.select(KEY, *SEGMENT_FEATURES), "segment_features")
+    moments = usage.agg(
         *[F.avg(c).alias(f"m{i}") for i, c in enumerate(SEGMENT_FEATURES)],
         *[F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(SEGMENT_FEATURES)],
     ).first()
@@ -159,18 +153,18 @@ def customer_segments(c360: DataFrame, k: int = 5) -> DataFrame:
     for i, c in enumerate(SEGMENT_FEATURES):
         sd = moments[f"s{i}"] or 0.0
         z[f"z{i}"] = (F.col(c) - F.lit(moments[f"m{i}"] or 0.0)) / F.lit(sd) if sd > 0 else F.lit(0.0)
-    std = c360.select(KEY, *[e.alias(n) for n, e in z.items()]).checkpoint()
+    std = set_aside(usage.select(KEY, *[e.alias(n) for n, e in z.items()]), "segment_features")
     names = list(z)
     vec = VectorAssembler(inputCols=names, outputCol="features").transform(std)
     km = KMeans(k=k, seed=SEED, maxIter=50, featuresCol="features", predictionCol="segment").fit(vec)
-    centroids = [list(map(float, c)) for c in km.clusterCenters()]
     feats = [F.col(n) for n in names]
-    assigned = std.withColumn("segment", _nearest(feats, centroids)).checkpoint()
-    while True:
-        means = assigned.groupBy("segment").agg(*[F.avg(n).alias(n) for n in names]).collect()
+    centroids, moved = [list(map(float, c)) for c in km.clusterCenters()], None
+    segment = _nearest(feats, centroids)
+    while moved != 0:
+        means = std.groupBy(segment.alias("segment")).agg(*[F.avg(n).alias(n) for n in names]).collect()
         by_seg = {r["segment"]: [r[n] for n in names] for r in means}
         centroids = [by_seg.get(i, centroids[i]) for i in range(len(centroids))]
-        moved = assigned.withColumn("next", _nearest(feats, centroids)).checkpoint()
-        if moved.filter(F.col("next") != F.col("segment")).limit(1).count() == 0:
-            return moved.select(KEY, F.col("segment").cast("int").alias("segment"))
-        assigned = moved.select(KEY, *names, F.col("next").alias("segment"))
+        following = _nearest(feats, centroids)
+        moved = std.filter(following != segment).limit(1).count()
+        segment = following
+    return std.select(KEY, segment.alias("segment"))
