@@ -99,7 +99,7 @@ def stream_bronze_ingest(spark: SparkSession, landing: str, bronze: str, checkpo
     def append(batch: DataFrame, batch_id: int) -> None:
         files = sorted(exact_path(r["path"]) for r in batch.collect())
         if files:
-            read_bronze_json(spark, *files).write.mode("overwrite").parquet(f"{bronze}/batch={batch_id}")
+            read_bronze_json(spark, *files).write.mode("overwrite").option("compression", "zstd").parquet(f"{bronze}/batch={batch_id}")
 
     _run(found.writeStream.foreachBatch(append), checkpoint)
     return spark.read.parquet(bronze).drop("batch")
