@@ -15,6 +15,7 @@ most expensive step; the gold tables are derived from the stored silver tables.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,7 @@ GOLD_TABLES = (
     "gold_acquisition_trends",
     "gold_customer_distribution_location",
 )
+STATEMENTS_AT_ONCE = 4
 
 
 def _counts(store: TableStore, layer: str, names, label: str = "table_name", with_layer: bool = False) -> DataFrame:
@@ -136,10 +138,21 @@ def refresh_gold(store: TableStore, gold: Gold) -> DataFrame:
     return _counts(store, "gold", GOLD_TABLES)
 
 
+def with_stored_summaries(store: TableStore, gold: Gold) -> Gold:
+    """``gold`` with those tables stored that several business statements read, so that each is built once."""
+    for name in ("revenue_summary", "payment_behavior", "acquisition_trends"):
+        gold.__dict__[name] = store.stage(getattr(gold, name), "working", name)
+    return gold
+
+
 def store_insights(store: TableStore, gold: Gold) -> DataFrame:
-    """Answer and store all 23 business statements; one row per statement with its row count."""
-    for name, fn in insights.STATEMENTS.items():
-        store.stage(fn(gold), "insights", name)
+    """Answer and store all 23 business statements; one row per statement with its row count.
+
+    Statements don't depend on each other, so some run side by side and fill the cores that others leave idle.
+    """
+    gold = with_stored_summaries(store, gold)
+    with ThreadPoolExecutor(STATEMENTS_AT_ONCE) as pool:
+        list(pool.map(lambda name: store.stage(insights.STATEMENTS[name](gold), "insights", name), insights.STATEMENTS))
     store.commit()
     return _counts(store, "insights", insights.STATEMENTS, label="statement_name")
 

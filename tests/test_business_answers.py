@@ -8,13 +8,16 @@ Summaries count a record once per payment, so sums over them weigh u1 three time
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal
 
 import pytest
 
 from ledgerline.plans import insights
 from ledgerline.plans.gold import Gold
+from ledgerline.plans.refresh import store_insights
 from ledgerline.plans.silver import Silver, spread_join
+from ledgerline.sources.store import TableStore
 from ledgerline.sources.tables import LOOKUP_NAMES, RAW_SCHEMA, Lookups, lookup_schema
 
 LOOKUPS = {
@@ -105,3 +108,12 @@ def test_a_hot_key_is_joined_in_parts(spark):
     facts = spark.createDataFrame([("hot", "a"), ("hot", "b"), ("cold", "c"), ("other", "d")], "k string, fact string")
     joined = spread_join(rows, facts, "k", most=4)
     assert sorted(map(str, joined.collect())) == sorted(map(str, rows.join(facts, "k", "left").collect()))
+
+
+def test_summaries_of_several_statements_are_built_once(spark, gold, tmp_path):
+    report = store_insights(TableStore(spark, str(tmp_path)), own := Gold(gold.silver))
+    assert {r.statement_name for r in report.collect()} == set(insights.STATEMENTS)
+    for name in ("revenue_summary", "payment_behavior", "acquisition_trends"):
+        stored = getattr(own, name)
+        assert all(f"{tmp_path}/working/{name}/" in file for file in stored.inputFiles())
+        assert Counter(map(tuple, stored.collect())) == Counter(map(tuple, getattr(gold, name).collect()))
