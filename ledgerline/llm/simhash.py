@@ -29,7 +29,7 @@ from ledgerline.sources.store import checkpoint_root
 SEED = 42
 HALF = 32
 RADIUS = 4
-PAIRS_AT_ONCE = 2 << 20
+PAIRS_AT_ONCE = 1 << 18
 
 
 def fingerprint(text: bytes, shingle: int) -> int:
@@ -124,10 +124,32 @@ def smallest_linked(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarra
         label = new
 
 
+def links_at_anchors(anchor: np.ndarray, node: np.ndarray, home: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each visitor that a near one is linked to, and the smallest fingerprint that links connect it to.
+
+    Rows are sorted by anchor. Pairs are made and merged ``PAIRS_AT_ONCE`` at a time, so that a dense group of
+    near fingerprints takes no more memory than others.
+    """
+    homes = np.flatnonzero(home)
+    low, high = np.searchsorted(anchor, anchor[homes], "left"), np.searchsorted(anchor, anchor[homes], "right")
+    done = np.cumsum(high - low)
+    begin, found = 0, (np.zeros(0, np.uint64), np.zeros(0, np.uint64))
+    while begin < len(homes):
+        end = max(begin + 1, int(np.searchsorted(done, (done[begin - 1] if begin else 0) + PAIRS_AT_ONCE, "right")))
+        sizes = (high - low)[begin:end]
+        x = np.repeat(node[homes[begin:end]], sizes)
+        y = node[np.repeat(low[begin:end] - (np.cumsum(sizes) - sizes), sizes) + np.arange(len(x))]
+        near = (np.bitwise_count(x ^ y) <= distance) & (x != y)
+        if near.any():
+            found = smallest_linked(*(np.concatenate(ends) for ends in zip(found, (x[near], y[near]), strict=True)))
+        begin = end
+    return found
+
+
 def linked(distinct: DataFrame, distance: int, partitions: int) -> DataFrame:
     """(node, link) rows that connect fingerprints at most ``distance`` bits apart.
 
-    All nodes with one link belong together. An anchor gives a row for each linked visitor, not
+    All nodes with one link belong together. Anchors give a row for each linked visitor, not
     for each pair, so a dense group does not multiply.
     """
 
@@ -139,21 +161,10 @@ def linked(distinct: DataFrame, distance: int, partitions: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(values[low + index].view(np.int64)), pa.array(home)], ["anchor", "node", "home"])
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for anchor, node, home in whole_anchors(batches):
-            homes = np.flatnonzero(home)
-            low, high = np.searchsorted(anchor, anchor[homes], "left"), np.searchsorted(anchor, anchor[homes], "right")
-            done = np.cumsum(high - low)
-            begin = 0
-            while begin < len(homes):
-                end = max(begin + 1, int(np.searchsorted(done, (done[begin - 1] if begin else 0) + PAIRS_AT_ONCE, "right")))
-                sizes = (high - low)[begin:end]
-                x = np.repeat(node[homes[begin:end]], sizes)
-                y = node[np.repeat(low[begin:end] - (np.cumsum(sizes) - sizes), sizes) + np.arange(len(x))]
-                near = (np.bitwise_count(x ^ y) <= distance) & (x != y)
-                if near.any():
-                    values, label = smallest_linked(x[near], y[near])
-                    yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(label.view(np.int64))], ["node", "link"])
-                begin = end
+        for rows in whole_anchors(batches):
+            found = links_at_anchors(*rows, distance)
+            if len(found[0]):
+                yield pa.RecordBatch.from_arrays([pa.array(ends.view(np.int64)) for ends in found], ["node", "link"])
 
     return (
         distinct.repartition(partitions, "node")

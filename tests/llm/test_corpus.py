@@ -10,6 +10,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
@@ -306,3 +307,13 @@ def test_odd_elements_leave_the_article_whole(odd):
     page = f"<body><article><p>{words}</p>{odd}<p>{words}</p><svg><text>no</text></svg><button>no</button><p>{words}</p></article></body>"
     plain = words.replace("<math><mi>x</mi></math>", "x")
     assert main_text.extract(page, main_text.train(main_text.pages())) == "\n".join([plain] * 3)
+
+
+def test_a_dense_group_of_near_fingerprints_takes_little_memory():
+    near = np.array(sorted({1 << i | 1 << j | 1 << k for i in range(24) for j in range(24) for k in range(24)}), np.uint64)[:2300]
+    tracemalloc.start()
+    nodes, links = simhash.links_at_anchors(np.zeros(len(near), np.int64), near, np.ones(len(near), bool), 4)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert nodes.tolist() == near.tolist() and set(links.tolist()) == {int(near[0])}
+    assert most < 40 << 20
