@@ -16,6 +16,7 @@ import math
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,8 @@ PLACES = 4096
 SPECIAL = {"<|endoftext|>": 50256}
 #: How the vocabulary splits text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Stored documents are unpacked in groups of about this many tokens, or of one longer document.
+GROUP_TOKENS = 1 << 20
 
 
 class Tokenizer:
@@ -74,6 +77,24 @@ def default_tokenizer() -> Tokenizer:
     return Tokenizer(*(os.path.join(os.environ["TOKENIZER_DIR"], f"byte_bpe_50k.{kind}") for kind in ("tiktoken", "json")))
 
 
+def counted_pairs(first: np.ndarray, second: np.ndarray, bound: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs in ascending order, and how often each stands there; ``second`` is below ``bound``."""
+    pairs = first.astype(np.uint32 if (int(first.max()) + 1) * bound < 1 << 32 else np.uint64)
+    pairs *= pairs.dtype.type(bound)
+    pairs += second.astype(pairs.dtype, copy=False)
+    pairs.sort()
+    starts = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]]))
+    counts, pairs = np.diff(starts, append=len(pairs)), pairs[starts]
+    found = pairs // pairs.dtype.type(bound)
+    return found.astype(np.int64), (pairs - found * pairs.dtype.type(bound)).astype(np.int64), counts
+
+
+def owners(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The documents' lengths, and for each of all their tokens the document that it belongs to."""
+    lengths = np.array([len(d) for d in documents])
+    return lengths, np.repeat(np.arange(len(documents), dtype=np.uint32), lengths)
+
+
 @dataclass
 class Corpus:
     """How many of all documents hold each term, how many documents there are, and their mean length."""
@@ -88,39 +109,42 @@ class Corpus:
         rarity = np.log1p((self.documents - held + 0.5) / (held + 0.5))
         return rarity * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths / self.length))
 
-    def place(self, tokens: np.ndarray, least: float) -> int:
-        """The two rarest of the heaviest terms that at least ``least`` documents hold, as the upper bits of one number.
+    def places(self, documents: list[np.ndarray], least: float) -> list[int]:
+        """For each document, the two rarest of the heaviest terms that at least ``least`` documents hold, as the upper bits of one number.
 
         Which term is heaviest changes from one related document to the next, the rarest of several
         less so. Every document holds ``END``.
         """
-        terms, counts = np.unique(tokens, return_counts=True)
+        lengths, owner = owners(documents)
+        owner, terms, counts = counted_pairs(owner, np.concatenate(documents), len(self.held))
         shared = self.held[terms] >= least
-        terms, counts = terms[shared].astype(np.int64), counts[shared]
-        heaviest = np.sort(terms[np.argsort(-self.weights(terms, counts, len(tokens)), kind="stable")[:QUERY_TERMS]])
-        rarest = heaviest[np.argsort(self.held[heaviest], kind="stable")]
-        return int(rarest[0] << 42 | rarest[min(1, len(rarest) - 1)] << 21)
+        owner, terms, counts = owner[shared], terms[shared], counts[shared]
+        weights, found = -self.weights(terms, counts, lengths[owner]), []
+        rarity = self.held[terms] << 21 | terms
+        for a, b in pairwise(np.searchsorted(owner, np.arange(len(documents) + 1)).tolist()):
+            rarest = np.sort(rarity[a:b][np.argsort(weights[a:b], kind="stable")[:QUERY_TERMS]])[:2] & (1 << 21) - 1
+            found.append(int(rarest[0]) << 42 | int(rarest[-1]) << 21)
+        return found
 
 
 class Index:
     """A BM25 inverted index over the token ids of a shard's documents."""
 
     def __init__(self, documents: list[np.ndarray], corpus: Corpus):
-        lengths = np.array([len(d) for d in documents])
-        owner = np.repeat(np.arange(len(documents)), lengths)
-        keys, counts = np.unique((np.concatenate(documents).astype(np.int64) << 32) | owner, return_counts=True)
-        terms, self.docs = keys >> 32, (keys & 0xFFFFFFFF).astype(np.int64)
+        lengths, owner = owners(documents)
+        terms, self.docs, counts = counted_pairs(np.concatenate(documents), owner, len(documents))
         self.first = np.searchsorted(terms, np.arange(terms[-1] + 2))
-        held = np.diff(self.first)
         self.weights = corpus.weights(terms, counts, lengths[self.docs])
-        shared = np.flatnonzero(held[terms] > 1)  # a term of one document leads nowhere
-        order = shared[np.lexsort((-self.weights[shared], self.docs[shared]))]
-        self.terms, self.of = terms[order], np.searchsorted(self.docs[order], np.arange(len(documents) + 1))
+        shared = np.flatnonzero(np.diff(self.first)[terms] > 1)  # a term of one document leads nowhere
+        holder = self.docs[shared].astype(np.min_scalar_type(len(documents)))
+        self.held = shared[np.argsort(holder, kind="stable")]
+        self.terms, self.of = terms[self.held], np.searchsorted(self.docs[self.held], np.arange(len(documents) + 1))
 
     def scores(self, seed: int, lighter: bool = False) -> np.ndarray:
         """Every document's score for the seed's ``QUERY_TERMS`` heaviest terms, or for its ``lighter`` ones."""
-        heavy = min(self.of[seed + 1], self.of[seed] + QUERY_TERMS)
-        terms = self.terms[heavy : self.of[seed + 1]] if lighter else self.terms[self.of[seed] : heavy]
+        own = slice(self.of[seed], self.of[seed + 1])
+        terms = self.terms[own][np.argsort(-self.weights[self.held[own]], kind="stable")]
+        terms = terms[QUERY_TERMS:] if lighter else terms[:QUERY_TERMS]
         spans = [slice(self.first[t], self.first[t + 1]) for t in terms.tolist()]
         if not spans:
             return np.zeros(len(self.of) - 1)
@@ -182,11 +206,18 @@ def token_ids(rows: pa.RecordBatch | pa.Table) -> list[np.ndarray]:
     return [np.frombuffer(pa.decompress(t, 4 * n, "zstd"), "<u4") for t, n in zip(rows.column("tokens").to_pylist(), rows.column("doc_tokens").to_pylist(), strict=True)]
 
 
+def token_groups(batch: pa.RecordBatch) -> Iterator[list[np.ndarray]]:
+    """The token ids of stored documents in turn, ``GROUP_TOKENS`` or so at a time, however well they are compressed."""
+    group = np.cumsum(batch.column("doc_tokens").to_numpy()) // GROUP_TOKENS
+    for a, b in pairwise([0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(group)]):
+        yield token_ids(batch.slice(a, b - a))
+
+
 def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many of the documents hold each term."""
     held = np.zeros(0, np.int64)
-    for batch in batches:
-        found = np.bincount(np.concatenate([np.unique(t) for t in token_ids(batch)]), minlength=len(held))
+    for documents in (group for batch in batches if batch.num_rows for group in token_groups(batch)):
+        found = np.bincount(counted_pairs(np.concatenate(documents), owners(documents)[1], len(documents))[0], minlength=len(held))
         found[: len(held)] += held
         held = found
     terms = np.flatnonzero(held)
@@ -247,8 +278,8 @@ def pack(docs: DataFrame, tokenizer: Tokenizer | None = None, window: int = WIND
             random = np.random.default_rng(batch.column("row")[0].as_py())
             chosen = random.integers(0, max(1, len(quantiles)), len(spread))
             known = quantiles.astype(np.int64) if len(quantiles) else np.full(1, -1)
-            found = [int(known[k]) if s else corpus.place(t, least) | r for s, k, t, r in zip(spread.tolist(), chosen.tolist(), token_ids(batch), random.integers(0, 1 << 21, len(spread)).tolist(), strict=True)]
-            place = np.array(found, np.int64)
+            own = [place for group in token_groups(batch) for place in corpus.places(group, least)]
+            place = np.where(spread, known[chosen], np.array(own, np.int64) | random.integers(0, 1 << 21, len(spread)))
             yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(np.searchsorted(bounds, place, "right").astype(np.int32)), *batch.columns], ["place", "shard", *batch.schema.names])
 
     def laid_out(part: DataFrame) -> DataFrame:

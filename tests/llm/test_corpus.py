@@ -191,6 +191,18 @@ def test_splitting_many_blocks_adds_up(spark):
     assert max(sizes) - min(sizes) <= 3 and all(abs(r["quota"] - 40_000_000) < 40_000 for r in found if r["source_no"] == 0)
 
 
+def test_counting_a_shards_terms_takes_little_memory():
+    """An executor runs several workers, each with the tokens of a shard."""
+    chance = np.random.default_rng(5)
+    documents = [np.minimum(chance.zipf(1.3, 500), 50_000).astype("<u4") for _ in range(2000)]
+    corpus = packing.Corpus(np.full(50_001, 7), 2000, 500.0)
+    tracemalloc.start()
+    packing.Index(documents, corpus)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 32 * 2000 * 500
+
+
 def test_packing_is_a_round_trip(docs, rows):
     pieces = packing.pack(docs.filter("doc_id not in (2, 45)"), window=64).toPandas()
     pieces["doc_id"] = [d["doc_id"] for d in pieces["document"]]
