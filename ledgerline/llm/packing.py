@@ -40,8 +40,8 @@ COPIES = 256
 PLACES = 4096
 #: The vocabulary's special token; a text that spells it out gets this id.
 SPECIAL = {"<|endoftext|>": 50256}
-#: How the vocabulary splits text before merging bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: How the vocabulary splits text before merging bytes; possessive runs find the same parts sooner.
+SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 #: Stored documents are unpacked in groups of about this many tokens, or of one longer document.
 GROUP_TOKENS = 1 << 20
 

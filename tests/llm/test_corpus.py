@@ -203,6 +203,12 @@ def test_counting_a_shards_terms_takes_little_memory():
     assert peak < 32 * 2000 * 500
 
 
+def test_white_space_at_the_end_of_a_text_needs_no_second_encoder():
+    tokenizer = packing.default_tokenizer()
+    tokenizer.encode("word" + " " * 3_000_000)
+    assert tokenizer.full is None
+
+
 def test_packing_is_a_round_trip(docs, rows):
     pieces = packing.pack(docs.filter("doc_id not in (2, 45)"), window=64).toPandas()
     pieces["doc_id"] = [d["doc_id"] for d in pieces["document"]]
